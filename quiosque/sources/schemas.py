@@ -7,6 +7,8 @@ time zone.  The menu document arrives as JSON text and is parsed on load.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql.types import StructType
 
 RAW_SCHEMAS: dict[str, str] = {
@@ -72,3 +74,13 @@ def schema_of(table: str) -> StructType:
     if ddl is None:
         raise KeyError(f"no declared schema for table {table!r}")
     return StructType.fromDDL(ddl)
+
+
+def declared_columns(table: str) -> list[tuple[str, str]]:
+    """(name, type) pairs of a declared schema, without needing a session."""
+    ddl = RAW_SCHEMAS.get(table) or SIDE_SCHEMAS.get(table)
+    if ddl is None:
+        raise KeyError(f"no declared schema for table {table!r}")
+    # split on commas that are not inside a type's parentheses, e.g. decimal(38,4)
+    parts = re.split(r",\s*(?![^()]*\))", ddl)
+    return [tuple(p.strip().split(" ", 1)) for p in parts]
