@@ -1,37 +1,33 @@
 """Join helpers.
 
-Dimension tables are broadcast only after a bounded count proves they are
-small: ``limit(max_rows + 1).count()`` stops reading once the bound is passed,
-so the check costs a few row groups even on a huge table.  Past the bound the
-join is left to Spark (sort-merge, or a broadcast adaptive execution picks at
-runtime from measured sizes).
+Small dimensions are broadcast by Spark's own size check rather than by
+hint: the planner broadcasts a side only when its estimated size is under
+``spark.sql.autoBroadcastJoinThreshold`` and otherwise plans a sort-merge
+join, and adaptive execution re-checks with the sizes measured at runtime
+(``spark.sql.adaptive.autoBroadcastJoinThreshold``).  A size-checked hint is
+available for sides whose estimate Spark cannot see (derived frames):
+:func:`bounded_broadcast` proves the bound with a row count that stops once
+the bound is passed.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A dimension with at most this many rows is broadcast: a few MB of rows that
+# A side with at most this many rows may be broadcast: a few MB of rows that
 # every executor can hold next to its task memory.
 BROADCAST_MAX_ROWS = 200_000
 
 
-def within_rows(frames: list[DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -> list[bool]:
-    """For each frame, whether it has at most ``max_rows`` rows (one small job)."""
-    if not frames:
-        return []
-    probes = [f.limit(max_rows + 1).select(F.lit(i).alias("_frame")) for i, f in enumerate(frames)]
-    counts = {r["_frame"]: r["count"] for r in
-              reduce(DataFrame.unionAll, probes).groupBy("_frame").count().collect()}
-    return [counts.get(i, 0) <= max_rows for i in range(len(frames))]
+def within_rows(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows; reads no more than needed."""
+    return df.limit(max_rows + 1).count() <= max_rows
 
 
-def bounded_broadcast(frames: list[DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -> list[DataFrame]:
-    """Mark each frame for broadcast when its row count is proven below the bound."""
-    return [F.broadcast(f) if small else f for f, small in zip(frames, within_rows(frames, max_rows))]
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Hint a broadcast only once the row bound is proven; else leave it to Spark."""
+    return F.broadcast(df) if within_rows(df, max_rows) else df
 
 
 def semi_join(left: DataFrame, right: DataFrame, on: str | list[str] | Column) -> DataFrame:

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from quiosque.operators.joins import bounded_broadcast
 
 EXEMPT_ROLES = ("SYSADMIN", "ACCOUNTADMIN")
 
@@ -95,11 +94,11 @@ def rows_for_role(df: DataFrame, role: str, role_city_map: DataFrame,
 
     Exempt roles see every row.  A semi-join never repeats rows for repeated
     mappings, NULL cities never match, and an unmapped role sees nothing.
-    The role's cities are broadcast once proven small.
+    The role's cities are a small side Spark broadcasts by size.
     """
     if is_exempt(role):
         return df
-    (cities,) = bounded_broadcast([cities_for_role(role_city_map, role)])
+    cities = cities_for_role(role_city_map, role)
     return df.join(cities, df[city_column] == cities["city"], "left_semi")
 
 

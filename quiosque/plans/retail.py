@@ -12,8 +12,8 @@ Plan notes, for data far larger than memory:
 * order lines are the largest table.  They are hash-partitioned once on
   ``order_id``; de-duplication, the per-order aggregate and the join with
   order headers all reuse that partitioning, so lines cross the network once.
-* the fixed dimensions (truck, franchise, location, menu) are broadcast
-  behind a bounded row check; they never shuffle the fact tables.
+* the fixed dimensions (truck, franchise, location, menu) are broadcast by
+  Spark's size check (sort-merge beyond it); they never shuffle the facts.
 * customer activity is heavily skewed and most orders are anonymous, so the
   per-customer measures are pre-aggregated (partial aggregation runs before
   the shuffle) and only then joined to members, one row per side per key.
@@ -24,7 +24,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quiosque.operators.joins import bounded_broadcast
 from quiosque.sources.tables import Tables
 
 WIDE_COLUMNS = (
@@ -57,13 +56,13 @@ def distinct_lines(order_detail: DataFrame) -> DataFrame:
 
 def _dimensions(truck: DataFrame, franchise: DataFrame, pos_location: DataFrame,
                 menu: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    truck_d, franchise_d, location_d, menu_d = bounded_broadcast([
-        truck,
-        franchise.dropDuplicates(["franchise_id"]),
-        pos_location.dropDuplicates(["location_id"]),
-        menu.dropDuplicates(["menu_item_id"]),
-    ])
-    return truck_d, franchise_d, location_d, menu_d
+    """The four fixed dimensions, one row per key.
+
+    They are joined without hints: Spark broadcasts them from their measured
+    size and would fall back to a sort-merge join if they ever grew.
+    """
+    return (truck, franchise.dropDuplicates(["franchise_id"]),
+            pos_location.dropDuplicates(["location_id"]), menu.dropDuplicates(["menu_item_id"]))
 
 
 def _location_match(header: DataFrame, location: DataFrame):
@@ -133,17 +132,18 @@ def customer_ranking(order_detail: DataFrame, order_header: DataFrame, truck: Da
     (partial aggregation absorbs hot customers), and joins members last, one
     row per customer on each side.
     """
-    truck_d, franchise_d, location_d, menu_d = _dimensions(truck, franchise, pos_location, menu)
-    trucks_ok = truck_d.select("truck_id", "franchise_id").join(
-        franchise_d.select("franchise_id"), "franchise_id", "left_semi").select("truck_id")
-    loc = location_d.select(F.col("location_id").cast("double").alias("loc_key"))
+    # Existence checks only: semi-joins never repeat rows, so the dimensions
+    # need no de-duplication here.
+    trucks_ok = truck.select("truck_id", "franchise_id").join(
+        franchise.select("franchise_id"), "franchise_id", "left_semi").select("truck_id")
+    loc = pos_location.select(F.col("location_id").cast("double").alias("loc_key"))
     headers = (order_header.select("order_id", "customer_id", "truck_id", "location_id")
                .where(F.col("customer_id").isNotNull())
                .join(trucks_ok, "truck_id", "left_semi")
                .join(loc, F.col("location_id") == F.col("loc_key"), "left_semi"))
     headers = distinct_orders(headers).select("order_id", "customer_id")
     lines = order_detail.select("order_id", "order_detail_id", "menu_item_id", "price").join(
-        menu_d.select("menu_item_id"), "menu_item_id", "left_semi")
+        menu.select("menu_item_id"), "menu_item_id", "left_semi")
     per_order = distinct_lines(lines).groupBy("order_id").agg(F.sum("price").alias("order_sales"))
     per_customer = (per_order.join(headers, "order_id")
                     .groupBy("customer_id")

@@ -67,11 +67,17 @@ def same_rows(spark_rows: list[tuple], duck_rows: list[tuple], ordered: bool = F
     return a == b
 
 
-def assert_same(df, sql: str, folder: str, ordered: bool = False) -> None:
+def assert_same(df, sql: str, folder: str, ordered: bool = False,
+                order_key: tuple[int, ...] | None = None) -> None:
+    """Same rows as the SQL; with ``ordered``, also the same order of the sort
+    key (all columns unless ``order_key`` names the key's positions)."""
     got = rows_of(df)
     want = [norm(tuple(r)) for r in duck(sql, folder)]
-    if not ordered:
-        got, want = sorted(got, key=repr), sorted(want, key=repr)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
+    if ordered:
+        def key(r):
+            return r if order_key is None else tuple(r[i] for i in order_key)
+        assert [key(r) for r in got] == [key(r) for r in want], "order differs"
+    got, want = sorted(got, key=repr), sorted(want, key=repr)
     for i, (g, w) in enumerate(zip(got, want)):
         assert g == w, f"row {i}: {g} != {w}"

@@ -25,7 +25,7 @@ FOLDERS = ["sf001", "odd"]
     (gov.min_group_sales_job, gov.MIN_GROUP_SALES_SQL, False),
     (gov.governed_postcode_report_job, gov.GOVERNED_POSTCODE_REPORT_SQL, False),
     (gov.restricted_projection_job, gov.RESTRICTED_PROJECTION_SQL, False),
-    (gov.statement_search_job, gov.STATEMENT_SEARCH_SQL, True),
+    (gov.statement_search_job, gov.STATEMENT_SEARCH_SQL, True),  # unique key: total order
     (gov.latest_bad_statement_job, gov.LATEST_BAD_STATEMENT_SQL, True),
     (gov.placekey_matches_job, gov.PLACEKEY_MATCHES_SQL, False),
 ])

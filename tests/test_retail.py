@@ -7,7 +7,8 @@ from tests.helpers import assert_same, rows_of
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_customer_ranking_matches_sql(spark, folder, request):
     d = request.getfixturevalue(folder)
-    assert_same(retail.customer_ranking_job(spark, d), retail.CUSTOMER_RANKING_SQL, d, ordered=True)
+    assert_same(retail.customer_ranking_job(spark, d), retail.CUSTOMER_RANKING_SQL, d,
+                ordered=True, order_key=(2, 0))
 
 
 def test_ranking_equals_literal_view_join(spark, odd):
@@ -37,7 +38,7 @@ def test_loyalty_metrics_matches_sql(spark, folder, request):
 def test_sales_by_postcode_matches_sql(spark, folder, request):
     d = request.getfixturevalue(folder)
     assert_same(retail.sales_by_postcode_job(spark, d), retail.SALES_BY_POSTCODE_SQL, d,
-                ordered=True)
+                ordered=True, order_key=(3, 0, 1))
 
 
 def test_sales_by_postcode_city_filter_is_exact(spark, odd):
