@@ -1,0 +1,91 @@
+"""Keyed tables that micro-batches merge into, rewriting only touched buckets.
+
+Rows are spread over a fixed number of hash buckets of the key and stored
+partitioned by bucket.  A merge reads only the buckets its delta touches
+(partition pruning), combines them with the delta, stages the result under
+the batch id, and replaces exactly those bucket partitions with Spark's
+dynamic partition overwrite.  The cost of a batch follows the buckets it
+touches, not the size of the table.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quiosque.sources.store import read_back
+
+
+def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Replace only the partitions present in ``df`` (dynamic overwrite)."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by).parquet(path))
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:
+        return False
+
+
+class BucketedTable:
+    """A table keyed by ``key`` and partitioned into ``buckets`` hash buckets."""
+
+    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int = 32):
+        self.spark, self.path, self.key, self.buckets = spark, path.rstrip("/"), key, buckets
+
+    def bucket_of(self, column: str | None = None) -> Column:
+        return F.pmod(F.xxhash64(F.col(column or self.key)), F.lit(self.buckets)).cast("int")
+
+    def exists(self) -> bool:
+        return exists(self.spark, self.path)
+
+    def initialize(self, df: DataFrame) -> None:
+        """Write the starting rows (replacing any earlier table)."""
+        (df.withColumn("bucket", self.bucket_of()).write.mode("overwrite")
+         .partitionBy("bucket").parquet(self.path))
+
+    def read(self) -> DataFrame:
+        return read_back(self.spark, self.path)
+
+    def merge(self, delta: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame],
+              staging: str) -> int:
+        """Merge ``delta`` (one row per key) into the table; returns buckets touched.
+
+        ``combine(current, delta)`` receives the touched buckets' rows and the
+        delta, both with a ``bucket`` column, and returns the buckets' new
+        rows (with ``bucket``).
+        """
+        delta = delta.withColumn("bucket", self.bucket_of())
+        touched = [r.bucket for r in delta.select("bucket").distinct().collect()]
+        if not touched:
+            return 0
+        if self.exists():
+            current = self.read().where(F.col("bucket").isin(touched))
+        else:
+            current = self.spark.createDataFrame([], delta.schema).limit(0)
+        merged = combine(current, delta)
+        merged.write.mode("overwrite").partitionBy("bucket").parquet(staging)
+        write_partitions(read_back(self.spark, staging), self.path, ["bucket"])
+        return len(touched)
+
+
+def run_available(stream: DataFrame, process: Callable[[DataFrame, int], None],
+                  checkpoint: str, processing_time: str | None = None):
+    """Run ``process`` over every new input batch.
+
+    Without ``processing_time`` the query drains what is available and stops
+    (a scheduled catch-up run); with it, it keeps running and triggers at
+    that interval (the freshness target).  Returns the streaming query.
+    """
+    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    if processing_time:
+        return writer.trigger(processingTime=processing_time).start()
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    return query
