@@ -105,8 +105,13 @@ def pending_member_changes_job(spark: SparkSession, data_dir: str, offset: int =
 
 def change_fan_out_job(spark: SparkSession, data_dir: str, silver: int = 20, quality: int = 40,
                        audit: int = 60) -> DataFrame:
-    return fan_out(Tables(spark, data_dir).loyalty_changes,
-                   {"silver": silver, "quality": quality, "audit": audit})
+    """Record each consumer's position, then report from those records."""
+    from quiosque.streaming.change_feed import ChangeFeed
+    changes = Tables(spark, data_dir).loyalty_changes
+    feed = ChangeFeed(spark, changes, MEMBERS, f"{new_workspace(spark, 'fan_out')}/progress")
+    for consumer, version in {"silver": silver, "quality": quality, "audit": audit}.items():
+        feed.set_offset(consumer, version)
+    return fan_out(changes, feed.consumers())
 
 
 def member_changes_between_job(spark: SparkSession, data_dir: str, from_version: int = 30,
