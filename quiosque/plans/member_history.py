@@ -109,8 +109,7 @@ def change_fan_out_job(spark: SparkSession, data_dir: str, silver: int = 20, qua
     from quiosque.streaming.change_feed import ChangeFeed
     changes = Tables(spark, data_dir).loyalty_changes
     feed = ChangeFeed(spark, changes, MEMBERS, f"{new_workspace(spark, 'fan_out')}/progress")
-    for consumer, version in {"silver": silver, "quality": quality, "audit": audit}.items():
-        feed.set_offset(consumer, version)
+    feed.set_offsets({"silver": silver, "quality": quality, "audit": audit})
     return fan_out(changes, feed.consumers())
 
 

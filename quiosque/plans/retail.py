@@ -40,18 +40,24 @@ MEMBER_WIDE_COLUMNS = ("customer_id", "first_name", "last_name", "e_mail", "phon
 
 
 def distinct_orders(order_header: DataFrame) -> DataFrame:
-    """Order headers with delivered copies removed (copies share their order_id)."""
-    return order_header.dropDuplicates(["order_id"])
+    """Order headers with delivered copies removed, hash-partitioned on ``order_id``.
+
+    Copies are identical rows sharing their order_id, so a hash ``distinct``
+    over the selected columns (which include order_id) removes exactly them;
+    partitioning on ``order_id`` first satisfies the distinct and leaves the
+    output ready for joins and aggregates on ``order_id``.
+    """
+    return order_header.repartition("order_id").distinct()
 
 
 def distinct_lines(order_detail: DataFrame) -> DataFrame:
     """Order lines with copies removed, hash-partitioned on ``order_id``.
 
-    Copies share their order_detail_id and therefore their order_id, so
-    de-duplicating on both keys after partitioning on ``order_id`` needs no
-    second shuffle, and a later join or aggregate on ``order_id`` reuses it.
+    Copies share their order_detail_id and so their order_id: one shuffle
+    on ``order_id`` serves the de-duplication, the per-order aggregate and
+    the join with order headers.
     """
-    return order_detail.repartition("order_id").dropDuplicates(["order_id", "order_detail_id"])
+    return order_detail.repartition("order_id").distinct()
 
 
 def _dimensions(truck: DataFrame, franchise: DataFrame, pos_location: DataFrame,

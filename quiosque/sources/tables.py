@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quiosque.sources.schemas import schema_of
+from quiosque.sources.schemas import RAW_SCHEMAS, SIDE_SCHEMAS, schema_of
 
 
 def table_path(folder: str, table: str) -> str:
@@ -31,9 +31,27 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     ])
 
 
+# One resolved relation per (session, table file): building a relation lists
+# files and sets up the source, so queries in a session reuse the handle.
+# Only the handle is kept, never data; every query still reads the files.
+_HANDLES: dict[tuple[int, str], DataFrame] = {}
+
+
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Read one table of the data folder with its declared schema."""
-    return conform(spark.read.parquet(table_path(folder, table)), table)
+    """Read one table of the data folder with its declared schema.
+
+    The schema is given to the reader, so Spark skips footer-based schema
+    inference (a job per table) and reads only the declared columns.
+    Loads that must check stored types use :mod:`quiosque.sources.staged`.
+    """
+    path = table_path(folder, table)
+    key = (id(spark), path)
+    if key not in _HANDLES:
+        ddl = RAW_SCHEMAS.get(table) or SIDE_SCHEMAS.get(table)
+        if ddl is None:
+            raise KeyError(f"no declared schema for table {table!r}")
+        _HANDLES[key] = spark.read.schema(ddl).parquet(path)
+    return _HANDLES[key]
 
 
 class Tables:

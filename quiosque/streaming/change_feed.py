@@ -1,7 +1,8 @@
 """Consumers of a change feed, each at its own pace.
 
 Each consumer keeps one progress record (the last version it consumed) in
-its own folder, so one consumer's reading never moves another's position.
+its own partition folder; writing a record replaces only that consumer's
+folder, so one consumer's reading never moves another's position.
 Looking at pending changes consumes nothing; :meth:`ChangeFeed.run_if_pending`
 runs a consumer's step only when it has pending changes and advances the
 record only after the step returns.
@@ -15,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quiosque.operators.history import History
-from quiosque.sources.store import read_back, write_table
-from quiosque.streaming.bucketed import exists
+from quiosque.sources.store import read_back
+from quiosque.streaming.bucketed import exists, write_partitions
 
 
 class ChangeFeed:
@@ -25,17 +26,17 @@ class ChangeFeed:
         self.spark, self.changes, self.history = spark, changes, history
         self.progress_root = progress_root.rstrip("/")
 
-    def _record(self, consumer: str) -> str:
-        return f"{self.progress_root}/consumer={consumer}"
-
     def offset(self, consumer: str) -> int:
-        if not exists(self.spark, self._record(consumer)):
-            return 0
-        return int(read_back(self.spark, self._record(consumer)).first().consumed_through)
+        return self.consumers().get(consumer, 0)
+
+    def set_offsets(self, offsets: dict[str, int]) -> None:
+        """Write the named consumers' records in one job; others are untouched."""
+        rows = self.spark.createDataFrame([(c, int(v)) for c, v in offsets.items()],
+                                          "consumer string, consumed_through bigint")
+        write_partitions(rows, self.progress_root, ["consumer"])
 
     def set_offset(self, consumer: str, version: int) -> None:
-        write_table(self.spark.createDataFrame([(int(version),)], "consumed_through bigint"),
-                    self._record(consumer))
+        self.set_offsets({consumer: version})
 
     def consumers(self) -> dict[str, int]:
         if not exists(self.spark, self.progress_root):
