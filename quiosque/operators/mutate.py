@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quiosque.operators.joins import bounded_broadcast
+
 
 def _typed(df: DataFrame, column: str, value) -> Column:
     v = value if isinstance(value, Column) else F.lit(value)
@@ -50,13 +52,15 @@ def append_rows(df: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def assign_identity(df: DataFrame, id_column: str, start_after: int, order_by: list[str],
-                    buckets: int = 64) -> DataFrame:
+                    buckets: int = 256) -> DataFrame:
     """Give each row a new id above ``start_after``: distinct and repeatable.
 
     Rows are spread over ``buckets`` by a hash of ``order_by``; a small count
     per bucket gives each bucket a block of ids, and a row's id is its
     bucket's offset plus its rank inside the bucket.  There is no global
-    window, and a retry over the same rows assigns the same ids.
+    window (each window partition holds about 1/``buckets`` of the rows),
+    and a retry over the same rows with the same bucket count assigns the
+    same ids.
     """
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in order_by]), F.lit(buckets))
     tagged = df.withColumn("_bucket", bucket)
@@ -88,11 +92,14 @@ def merge_on(target: DataFrame, source: DataFrame, on: str, update_columns: list
     """
     keyed = source.where(F.col(on).isNotNull())
     repeated = keyed.groupBy(on).count().where(F.col("count") > 1).select(on)
-    if not repeated.join(target.select(on), on, "left_semi").isEmpty():
+    if not target.select(on).join(repeated, on, "left_semi").isEmpty():
         raise MergeConflict(f"a target row matches several source rows on {on}")
-    src = keyed.select(on, *[F.col(c).alias(f"_src_{c}") for c in update_columns])
+    # A merge's source is usually one statement's rows: broadcast it once its
+    # size is proven, so the (large) target is never shuffled for the match.
+    src = bounded_broadcast(keyed.select(on, *[F.col(c).alias(f"_src_{c}")
+                                               for c in update_columns]))
     updated = _apply_matches(target, src, on, update_columns)
-    inserts = source.join(target.select(on), on, "left_anti")
+    inserts = source.join(target.select(on).distinct(), on, "left_anti")
     top = target.agg(F.max(id_column)).first()[0] or 0
     inserts = assign_identity(inserts, id_column, int(top), source_order)
     return updated.unionByName(inserts.select(*target.columns))

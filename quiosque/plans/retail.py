@@ -95,9 +95,16 @@ def orders_wide(order_detail: DataFrame, order_header: DataFrame, truck: DataFra
     h = (h.join(t, "truck_id").join(f, "franchise_id")
           .join(loc, h["header_location_id"] == loc["location_id"].cast("double"))
           .drop("header_location_id"))
+    # Anonymous orders (most of them) skip the member join: their NULL key
+    # would send them all to one reducer and can never match anyway.
     members = customer_loyalty.select(*MEMBER_WIDE_COLUMNS)
-    h = (h.join(members, h["header_customer_id"] == members["customer_id"], "left")
-          .drop("header_customer_id"))
+    known = h.where(F.col("header_customer_id").isNotNull())
+    known = (known.join(members, known["header_customer_id"] == members["customer_id"], "left")
+             .drop("header_customer_id"))
+    types = dict(members.dtypes)
+    anonymous = h.where(F.col("header_customer_id").isNull()).drop("header_customer_id").select(
+        "*", *[F.lit(None).cast(types[c]).alias(c) for c in MEMBER_WIDE_COLUMNS])
+    h = known.unionByName(anonymous)
     m = menu_d.select("menu_item_id", "truck_brand_name", "menu_type", "menu_item_name")
     lines = distinct_lines(order_detail).select(
         "order_id", "order_detail_id", "line_number", "menu_item_id", "quantity", "unit_price",
