@@ -79,18 +79,20 @@ def metrics_by_version(members: DataFrame, changes: DataFrame, table_name: str,
         F.sum("delta").alias("non_null_delta"), F.sum("distinct_delta").alias("distinct_delta"),
         F.sum("invalid_delta").alias("invalid_delta"))
     applied = per_version.groupBy("version").agg(F.max("commit_ts").alias("change_commit_time"))
+    # the starting table's metrics: three numbers from one aggregate
     start = members.agg(F.count(column).alias("n0"), F.count_distinct(column).alias("d0"),
-                        quality.invalid_email_count(column).alias("i0"))
+                        quality.invalid_email_count(column).alias("i0")).first()
+    n0, d0, i0 = (F.lit(int(start[k])) for k in ("n0", "d0", "i0"))
     # one row per applied version: a small table, so the running totals
     # below run over versions, never over data rows
     running = Window.orderBy("version").rowsBetween(Window.unboundedPreceding, 0)
-    totals = (applied.join(per_version_moves, "version", "left").join(F.broadcast(start))
+    totals = (applied.join(per_version_moves, "version", "left")
               .select("version", "change_commit_time",
-                      (F.col("n0") + F.sum(F.coalesce("non_null_delta", F.lit(0))).over(running))
+                      (n0 + F.sum(F.coalesce("non_null_delta", F.lit(0))).over(running))
                       .alias("non_null"),
-                      (F.col("d0") + F.sum(F.coalesce("distinct_delta", F.lit(0))).over(running))
+                      (d0 + F.sum(F.coalesce("distinct_delta", F.lit(0))).over(running))
                       .alias("distinct_values"),
-                      (F.col("i0") + F.sum(F.coalesce("invalid_delta", F.lit(0))).over(running))
+                      (i0 + F.sum(F.coalesce("invalid_delta", F.lit(0))).over(running))
                       .alias("invalid")))
     measured = F.lit(measured_at or dt.datetime.now()).cast("timestamp_ntz")
     return totals.select(
