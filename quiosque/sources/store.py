@@ -7,7 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite",
                 partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as a Parquet table folder (distributed; no driver round trip)."""
+    """Write ``df`` as a Parquet table folder (distributed; no driver round trip).
+
+    Partitioned writes first rebalance rows on the partition columns, so each
+    table partition is written by few tasks (not one small file per task and
+    partition); adaptive execution splits a partition that holds a large
+    share of the rows over several tasks.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -20,8 +20,13 @@ from quiosque.sources.store import read_back
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace only the partitions present in ``df`` (dynamic overwrite)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replace only the partitions present in ``df`` (dynamic overwrite).
+
+    Rows are rebalanced on the partition columns first: few files per
+    partition, and a hot partition is still split over several tasks.
+    """
+    (df.hint("rebalance", *partition_by).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 
@@ -47,8 +52,8 @@ class BucketedTable:
 
     def initialize(self, df: DataFrame) -> None:
         """Write the starting rows (replacing any earlier table)."""
-        (df.withColumn("bucket", self.bucket_of()).write.mode("overwrite")
-         .partitionBy("bucket").parquet(self.path))
+        (df.withColumn("bucket", self.bucket_of()).hint("rebalance", "bucket")
+         .write.mode("overwrite").partitionBy("bucket").parquet(self.path))
 
     def read(self) -> DataFrame:
         return read_back(self.spark, self.path)
@@ -70,7 +75,8 @@ class BucketedTable:
         else:
             current = self.spark.createDataFrame([], delta.schema).limit(0)
         merged = combine(current, delta)
-        merged.write.mode("overwrite").partitionBy("bucket").parquet(staging)
+        (merged.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket")
+         .parquet(staging))
         write_partitions(read_back(self.spark, staging), self.path, ["bucket"])
         return len(touched)
 

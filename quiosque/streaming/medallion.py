@@ -5,14 +5,19 @@
   run from the new staged header files;
 * silver: member orders (customer in the loyalty table), anonymous orders
   (no customer), and order lines: distinct lines whose order is in bronze;
+  lines that arrive before their order header wait in ``waiting_lines`` and
+  are released into ``silver_late_lines`` by the bronze batch that brings
+  the header;
 * gold: per order date, distinct orders, lines and sales from the lines.
 
-Every table is partitioned by order date and the id of the bronze or line
-batch that produced the rows.  A step reads only its parent's batches that
-it has not consumed (skipping the step when there are none), overwrites its
-own partitions for those batches, and then records them as consumed, so a
-stopped run resumes without double counting and a rerun without new files
-changes nothing.  Gold is recomputed for the dates its new lines touch.
+Every table is partitioned by order month and the id of the bronze or line
+batch that produced the rows (a month, not a day, keeps the number of
+folders per batch small when a batch spans years of orders).  A step reads
+only its parent's batches that it has not consumed (skipping the step when
+there are none), overwrites its own partitions for those batches, and then
+records them as consumed, so a stopped run resumes without double counting
+and a rerun without new files changes nothing.  Gold is recomputed for the
+months its new lines touch, reading only those months.
 """
 
 from __future__ import annotations
@@ -22,7 +27,7 @@ from pyspark.sql import functions as F
 
 from quiosque.plans.retail import distinct_lines
 from quiosque.sources.schemas import schema_of
-from quiosque.sources.store import read_back, write_table
+from quiosque.sources.store import read_back
 from quiosque.streaming.bucketed import exists, run_available, write_partitions
 
 
@@ -37,6 +42,16 @@ def typed_bronze(headers: DataFrame) -> DataFrame:
             .withColumn("order_date", F.to_date("order_ts")))
 
 
+def _among(column: str, values) -> F.Column:
+    """Membership that also matches NULL when ``values`` holds None (rows
+    without an order time sit in the NULL month partition)."""
+    present = [v for v in values if v is not None]
+    condition = F.col(column).isin(present) if present else F.lit(False)
+    if None in values:
+        condition = condition | F.col(column).isNull()
+    return condition
+
+
 class MedallionPipeline:
     def __init__(self, spark: SparkSession, root: str, members: DataFrame):
         self.spark, self.root, self.members = spark, root.rstrip("/"), members
@@ -44,6 +59,15 @@ class MedallionPipeline:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _read(self, table: str) -> DataFrame:
+        # the pipeline's own tables keep one schema: no footer merging
+        return self.spark.read.parquet(self.path(table))
+
+    def _months(self, rows: DataFrame) -> list:
+        """The order months ``rows`` touch: one value per calendar month."""
+        return [r.m for r in rows.select(F.trunc("order_date", "month").alias("m"))
+                .distinct().collect()]
+
     # progress: one marker folder per (step, consumed parent batch)
     def consumed(self, step: str) -> set[int]:
         folder = self.path(f"_progress/{step}")
@@ -53,6 +77,8 @@ class MedallionPipeline:
                 .distinct().collect()}
 
     def mark(self, step: str, batch_ids: list[int]) -> None:
+        if not batch_ids:
+            return
         rows = self.spark.createDataFrame([(b,) for b in batch_ids], "batch_id bigint")
         write_partitions(rows.withColumn("step", F.lit(step)), self.path(f"_progress/{step}"),
                          ["batch_id"])
@@ -60,21 +86,21 @@ class MedallionPipeline:
     def batches(self, table: str) -> set[int]:
         if not exists(self.spark, self.path(table)):
             return set()
-        return {r.batch_id for r in read_back(self.spark, self.path(table))
-                .select("batch_id").distinct().collect()}
+        return {r.batch_id for r in self._read(table).select("batch_id").distinct().collect()}
 
     def _write(self, df: DataFrame, table: str, batch_id: int | None = None) -> None:
         if batch_id is not None:
             df = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        write_partitions(df, self.path(table), ["order_date", "batch_id"])
+        df = df.withColumn("order_month", F.trunc("order_date", "month"))
+        write_partitions(df, self.path(table), ["order_month", "batch_id"])
 
     def _new_rows(self, rows: DataFrame, table: str, key: str, batch_id: int) -> DataFrame:
-        """Rows whose key is not in ``table`` from earlier batches, on the same dates."""
+        """Rows whose key is not in ``table`` from earlier batches, in the same months."""
         if not exists(self.spark, self.path(table)):
             return rows
-        dates = [r.order_date for r in rows.select("order_date").distinct().collect()]
-        seen = (read_back(self.spark, self.path(table))
-                .where(F.col("order_date").isin(dates) & (F.col("batch_id") < batch_id))
+        seen = (self._read(table)
+                .where(_among("order_month", self._months(rows))
+                       & (F.col("batch_id") < batch_id))
                 .select(key))
         return rows.join(seen, key, "left_anti")
 
@@ -94,21 +120,38 @@ class MedallionPipeline:
         pending = sorted(self.batches("bronze") - self.consumed("silver_orders"))
         if not pending:
             return []
-        bronze = read_back(self.spark, self.path("bronze")).where(F.col("batch_id").isin(pending))
+        bronze = (self._read("bronze").where(F.col("batch_id").isin(pending))
+                  .drop("order_month"))
         known = self.members.select("customer_id")
         self._write(bronze.join(known, "customer_id", "left_semi"), "silver_member_orders")
         self._write(bronze.where(F.col("customer_id").isNull()), "silver_anonymous_orders")
         self.mark("silver_orders", pending)
         return pending
 
+    def _without_lines_in(self, rows: DataFrame, table: str,
+                          condition: F.Column | None = None) -> DataFrame:
+        """``rows`` minus lines already stored in ``table`` in the same months."""
+        if not exists(self.spark, self.path(table)):
+            return rows
+        stored = self._read(table).where(_among("order_month", self._months(rows)))
+        if condition is not None:
+            stored = stored.where(condition)
+        return rows.join(stored.select("order_detail_id"), "order_detail_id", "left_anti")
+
     # silver order lines from the staged detail files and bronze
     def _lines_batch(self, batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        orders = read_back(self.spark, self.path("bronze")).select("order_id", "order_date")
-        lines = distinct_lines(batch).join(orders, "order_id")
-        self._write(self._new_rows(lines, "silver_order_lines", "order_detail_id", batch_id),
+        orders = self._read("bronze").select("order_id", "order_date")
+        lines = distinct_lines(batch)
+        matched = self._without_lines_in(lines.join(orders, "order_id"), "silver_order_lines",
+                                         F.col("batch_id") < batch_id)
+        self._write(self._without_lines_in(matched, "silver_late_lines"),
                     "silver_order_lines", batch_id)
+        # lines whose order header has not arrived yet wait for it
+        waiting = lines.join(orders.select("order_id"), "order_id", "left_anti")
+        write_partitions(waiting.withColumn("batch_id", F.lit(batch_id).cast("bigint")),
+                         self.path("waiting_lines"), ["batch_id"])
 
     def lines_step(self, detail_folder: str) -> None:
         if not exists(self.spark, self.path("bronze")):
@@ -116,32 +159,75 @@ class MedallionPipeline:
         stream = self.spark.readStream.schema(schema_of("order_detail")).parquet(detail_folder)
         run_available(stream, self._lines_batch, self.path("_checkpoints/lines"))
 
+    def late_lines_step(self) -> list[int]:
+        """Release waiting lines whose order arrived in a bronze batch not yet used.
+
+        An order is in exactly one bronze batch, so a waiting line is released
+        once, stored under that bronze batch's id; rerunning a batch rewrites
+        the same partitions.
+        """
+        pending = sorted(self.batches("bronze") - self.consumed("late_lines"))
+        if not pending:
+            return []
+        if exists(self.spark, self.path("waiting_lines")):
+            waiting = self._read("waiting_lines").drop("batch_id").distinct()
+            orders = (self._read("bronze")
+                      .where(F.col("batch_id").isin(pending))
+                      .select("order_id", "order_date", "batch_id"))
+            released = self._without_lines_in(waiting.join(orders, "order_id"),
+                                              "silver_order_lines")
+            self._write(released, "silver_late_lines")
+        self.mark("late_lines", pending)
+        return pending
+
+    def waiting_lines(self) -> DataFrame:
+        """Distinct staged lines whose order header has not arrived yet."""
+        orders = self._read("bronze").select("order_id")
+        return (self._read("waiting_lines").drop("batch_id").distinct()
+                .join(orders, "order_id", "left_anti"))
+
+    def _all_lines(self) -> DataFrame:
+        tables = [self._read(t) for t in
+                  ("silver_order_lines", "silver_late_lines") if exists(self.spark, self.path(t))]
+        lines = tables[0]
+        for more in tables[1:]:
+            lines = lines.unionByName(more)
+        return lines
+
     # gold from the lines
     def gold_step(self) -> list[int]:
         pending = sorted(self.batches("silver_order_lines") - self.consumed("gold"))
-        if not pending:
+        late = sorted(self.batches("silver_late_lines") - self.consumed("gold_late"))
+        if not pending and not late:
             return []
-        lines = read_back(self.spark, self.path("silver_order_lines"))
-        dates = [r.order_date for r in lines.where(F.col("batch_id").isin(pending))
-                 .select("order_date").distinct().collect()]
-        gold = (lines.where(F.col("order_date").isin(dates)).groupBy("order_date")
+        months = set()
+        for table, batch_ids in (("silver_order_lines", pending), ("silver_late_lines", late)):
+            if batch_ids:
+                # partition values only: one per touched month
+                months |= {r.order_month for r in self._read(table)
+                           .where(F.col("batch_id").isin(batch_ids))
+                           .select("order_month").distinct().collect()}
+        gold = (self._all_lines().where(_among("order_month", months))
+                .groupBy("order_month", "order_date")
                 .agg(F.count_distinct("order_id").alias("orders"),
                      F.count(F.lit(1)).alias("lines"),
                      F.sum("price").cast("decimal(38,4)").alias("sales")))
-        write_partitions(gold, self.path("gold_daily"), ["order_date"])
+        write_partitions(gold, self.path("gold_daily"), ["order_month"])
         self.mark("gold", pending)
-        return pending
+        self.mark("gold_late", late)
+        return pending + late
 
     def run(self, header_folder: str, detail_folder: str) -> DataFrame:
         """One scheduled run: each step after its parent; returns gold."""
         self.bronze_step(header_folder)
         self.order_silver_step()
         self.lines_step(detail_folder)
+        self.late_lines_step()
         self.gold_step()
         return self.gold()
 
     def gold(self) -> DataFrame:
-        return read_back(self.spark, self.path("gold_daily")).select(
+        return self._read("gold_daily").select(
             "order_date", "orders", "lines", "sales")
 
 

@@ -2,9 +2,9 @@
 
 One silver parent feeds two gold tables:
 
-* silver orders: distinct orders, partitioned by order date and batch id.
+* silver orders: distinct orders, partitioned by order month and batch id.
   A batch keeps only orders not already in silver; since copies share their
-  order time, only the dates the batch touches are read to check that.
+  order time, only the months the batch touches are read to check that.
 * daily gold: orders and order totals per calendar date (late orders update
   their own earlier date);
 * member gold: orders and order totals per customer.
@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quiosque.sources.schemas import schema_of
-from quiosque.sources.store import read_back
 from quiosque.streaming.bucketed import BucketedTable, exists, run_available, write_partitions
 
 
@@ -70,16 +69,21 @@ class SalesRefresh:
         silver under this batch id (a replay rewrites the same partitions)."""
         orders = (batch.select("order_id", "customer_id", "order_ts", "order_total")
                   .dropDuplicates(["order_id"])
-                  .withColumn("order_date", F.to_date("order_ts")))
+                  .withColumn("order_date", F.to_date("order_ts"))
+                  .withColumn("order_month", F.trunc("order_date", "month")))
         if exists(self.spark, self.silver_path):
-            dates = [r.order_date for r in orders.select("order_date").distinct().collect()]
-            seen = (read_back(self.spark, self.silver_path)
-                    .where(F.col("order_date").isin(dates) & (F.col("batch_id") < batch_id))
+            # partition values of this batch: one per calendar month it touches
+            months = [r.order_month for r in orders.select("order_month").distinct().collect()]
+            in_months = F.col("order_month").isin([m for m in months if m is not None])
+            if None in months:
+                in_months = in_months | F.col("order_month").isNull()
+            seen = (self.spark.read.parquet(self.silver_path)
+                    .where(in_months & (F.col("batch_id") < batch_id))
                     .select("order_id"))
             orders = orders.join(seen, "order_id", "left_anti")
         write_partitions(orders.withColumn("batch_id", F.lit(batch_id).cast("bigint")),
-                         self.silver_path, ["order_date", "batch_id"])
-        return read_back(self.spark, self.silver_path).where(F.col("batch_id") == batch_id)
+                         self.silver_path, ["order_month", "batch_id"])
+        return self.spark.read.parquet(self.silver_path).where(F.col("batch_id") == batch_id)
 
     def refresh_batch(self, batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():

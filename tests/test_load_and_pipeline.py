@@ -73,3 +73,41 @@ def test_medallion_equals_recompute_and_rerun_changes_nothing(spark, odd):
     assert bronze.count() == header.dropDuplicates(["order_id"]).count()
     assert anonymous == bronze.where("customer_id IS NULL").count()
     assert members <= bronze.where("customer_id IS NOT NULL").count()
+
+
+def _gold_by_recompute(header, detail):
+    orders = header.select("order_id", "order_ts").distinct()
+    lines = detail.distinct().join(orders, "order_id")
+    return sorted(rows_of(
+        lines.groupBy(F.to_date("order_ts").alias("order_date"))
+        .agg(F.count_distinct("order_id"), F.count(F.lit(1)),
+             F.sum("price").cast("decimal(38,4)"))))
+
+
+def test_medallion_releases_lines_whose_header_arrives_later(spark, odd):
+    ws = new_workspace(spark, "t_medallion_late")
+    header = spark.read.parquet(f"{odd}/order_header.parquet")
+    detail = spark.read.parquet(f"{odd}/order_detail.parquet")
+    ids = sorted(r.order_id for r in header.select("order_id").distinct().collect()
+                 if r.order_id is not None)
+    cut = ids[len(ids) // 2]
+    early = header.where(F.col("order_id") <= cut)
+    late = header.where(~(F.col("order_id") <= cut) | F.col("order_id").isNull())
+    stage_files(early, f"{ws}/header", 2)
+    stage_files(detail, f"{ws}/detail", 2)
+    job = MedallionPipeline(spark, f"{ws}/job",
+                            spark.read.parquet(f"{odd}/customer_loyalty.parquet"))
+    assert sorted(rows_of(job.run(f"{ws}/header", f"{ws}/detail"))) == \
+        _gold_by_recompute(early, detail)
+    assert job.waiting_lines().count() > 0
+    # the remaining headers arrive, together with another copy of some lines
+    # whose header is among them
+    stage_files(late, f"{ws}/header", 1, seed=11)
+    again = detail.join(late.select("order_id"), "order_id", "left_semi").limit(5)
+    stage_files(again, f"{ws}/detail", 1, seed=12)
+    job.run(f"{ws}/header", f"{ws}/detail")
+    assert_same(job.gold(), MEDALLION_REFRESH_SQL, odd)
+    orphans = detail.distinct().join(header.select("order_id"), "order_id", "left_anti")
+    assert job.waiting_lines().count() == orphans.count()
+    assert sorted(rows_of(job.run(f"{ws}/header", f"{ws}/detail"))) == \
+        sorted(rows_of(job.gold()))
