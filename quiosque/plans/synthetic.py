@@ -8,8 +8,12 @@ Output is identical at any partition count or cluster size.
 
 from __future__ import annotations
 
+import struct
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import udtf
 
 from quiosque.functions.text import first_name_sql
 from quiosque.operators.sampling import sample_rows
@@ -69,6 +73,67 @@ def generate_customers(spark: SparkSession, n: int, seed: int = 42,
         .alias("SaldoDevedor"))
 
 
+# --- the same generator as a SQL table function -------------------------------
+#
+# For SQL users: ``customer_rows(start, count, seed)`` is a Python table
+# function yielding rows start..start+count-1, equal to the column generator
+# above.  Spark's xxhash64 hashes each value with the previous hash as seed
+# (4 bytes for an int, 8 for a long, little-endian), which xxhash reproduces.
+# It runs laterally over a range of chunks, so chunks spread over the
+# cluster; the column generator stays the faster path from Python.
+
+CUSTOMER_ROWS_SCHEMA = ("custid bigint, cname string, estado string, cpf string, "
+                        "SaldoDevedor decimal(10,2)")
+
+
+def _spark_hash(seed: int, salt: int, i: int) -> int:
+    """``xxhash64(lit(seed), lit(salt), id)`` as Spark computes it (hash seed 42;
+    seed and salt are ints, the id a long), as a signed 64-bit value."""
+    import xxhash
+    h = 42
+    for data in (struct.pack("<i", seed), struct.pack("<i", salt), struct.pack("<q", i)):
+        h = xxhash.xxh64_intdigest(data, seed=h)
+    return h - (1 << 64) if h >= (1 << 63) else h
+
+
+class CustomerRows:
+    """Table function: the customers numbered start .. start + count - 1."""
+
+    def eval(self, start: int, count: int, seed: int):
+        for i in range(start, start + count):
+            def draw(salt: int, modulus: int) -> int:
+                return _spark_hash(seed, salt, i) % modulus
+            base = [draw(10 + k, 10) for k in range(9)]
+            digits = base + [_cpf_check(base)]
+            digits.append(_cpf_check(digits))
+            yield (i + FIRST_ID,
+                   f"{FIRST_NAMES[draw(1, len(FIRST_NAMES))]} {LAST_NAMES[draw(2, len(LAST_NAMES))]}",
+                   STATES[draw(3, len(STATES))],
+                   "".join(map(str, digits)),
+                   (Decimal(draw(4, 95001) + 5000) / 100).quantize(Decimal("0.01")))
+
+
+def _cpf_check(digits: list[int]) -> int:
+    rest = sum(d * w for d, w in zip(digits, range(len(digits) + 1, 1, -1))) % 11
+    return 0 if rest < 2 else 11 - rest
+
+
+def register_customer_rows(spark: SparkSession) -> None:
+    """Register ``customer_rows(start, count, seed)`` for SQL."""
+    spark.udtf.register("customer_rows",
+                        udtf(CustomerRows, returnType=CUSTOMER_ROWS_SCHEMA, useArrow=True))
+
+
+def generate_customers_sql(spark: SparkSession, n: int, seed: int = 42,
+                           chunk: int = 10_000) -> DataFrame:
+    """The generator through SQL: one table-function call per chunk of ids."""
+    register_customer_rows(spark)
+    return spark.sql(
+        "SELECT c.* FROM range(0, :n, :chunk) r, "
+        "LATERAL customer_rows(r.id, CAST(least(:chunk, :n - r.id) AS INT), :seed) c",
+        args={"n": n, "chunk": chunk, "seed": seed})
+
+
 def enrich(rows: DataFrame, name_column: str, as_of=None) -> DataFrame:
     """Add the plain-SQL first name and a modification time to the rows."""
     stamp = F.localtimestamp() if as_of is None else F.lit(as_of).cast("timestamp_ntz")

@@ -59,3 +59,12 @@ def test_consumer_runs_only_when_pending(spark, odd):
     assert seen == [changes.dropDuplicates(["change_id"]).count()]
     first = rows_of(feed.pending("audit"))
     assert rows_of(feed.pending("audit")) == first          # looking consumes nothing
+
+
+def test_sql_table_function_equals_column_generator(spark):
+    via_sql = synthetic.generate_customers_sql(spark, 2345, seed=7, chunk=500)
+    native = synthetic.generate_customers(spark, 2345, seed=7)
+    assert via_sql.dtypes == native.dtypes
+    assert rows_of(via_sql.orderBy("custid")) == rows_of(native.orderBy("custid"))
+    empty = synthetic.generate_customers_sql(spark, 0, seed=7)
+    assert empty.count() == 0
