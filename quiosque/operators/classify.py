@@ -97,6 +97,7 @@ def classify(df: DataFrame, table: str, rules: tuple[Rule, ...] = BUILT_IN_RULES
     meta = spark.createDataFrame(
         [(i, r.semantic, r.privacy, r.custom) for i, r in enumerate(rules)],
         "rule int, semantic string, privacy string, custom boolean")
+    # one row per rule given in code: its size is bounded by the rule list
     scored = rates.join(F.broadcast(meta), "rule").withColumn(
         "qualifies", F.coalesce(F.col("match_rate") >= F.lit(threshold), F.lit(False)))
     best = scored.groupBy("column_name").agg(F.max(F.struct(

@@ -88,10 +88,12 @@ def orders_wide(order_detail: DataFrame, order_header: DataFrame, truck: DataFra
     f = franchise_d.select("franchise_id", F.col("first_name").alias("franchisee_first_name"),
                            F.col("last_name").alias("franchisee_last_name"))
     loc = location_d.select("location_id")
-    h = distinct_orders(order_header).select(
+    # Rows equal in their key are copies, so de-duplicating the used columns
+    # (key included) removes the same rows and the scans skip the rest.
+    h = distinct_orders(order_header.select(
         "order_id", "truck_id", "order_ts", F.col("location_id").alias("header_location_id"),
         F.col("customer_id").alias("header_customer_id"), "order_amount", "order_tax_amount",
-        "order_discount_amount", "order_total")
+        "order_discount_amount", "order_total"))
     h = (h.join(t, "truck_id").join(f, "franchise_id")
           .join(loc, h["header_location_id"] == loc["location_id"].cast("double"))
           .drop("header_location_id"))
@@ -106,9 +108,9 @@ def orders_wide(order_detail: DataFrame, order_header: DataFrame, truck: DataFra
         "*", *[F.lit(None).cast(types[c]).alias(c) for c in MEMBER_WIDE_COLUMNS])
     h = known.unionByName(anonymous)
     m = menu_d.select("menu_item_id", "truck_brand_name", "menu_type", "menu_item_name")
-    lines = distinct_lines(order_detail).select(
+    lines = distinct_lines(order_detail.select(
         "order_id", "order_detail_id", "line_number", "menu_item_id", "quantity", "unit_price",
-        "price").join(m, "menu_item_id")
+        "price")).join(m, "menu_item_id")
     return lines.join(h, "order_id").select(*WIDE_COLUMNS)
 
 
@@ -154,7 +156,7 @@ def customer_ranking(order_detail: DataFrame, order_header: DataFrame, truck: Da
                .where(F.col("customer_id").isNotNull())
                .join(trucks_ok, "truck_id", "left_semi")
                .join(loc, F.col("location_id") == F.col("loc_key"), "left_semi"))
-    headers = distinct_orders(headers).select("order_id", "customer_id")
+    headers = distinct_orders(headers.select("order_id", "customer_id"))
     lines = order_detail.select("order_id", "order_detail_id", "menu_item_id", "price").join(
         menu.select("menu_item_id"), "menu_item_id", "left_semi")
     per_order = distinct_lines(lines).groupBy("order_id").agg(F.sum("price").alias("order_sales"))
