@@ -32,9 +32,9 @@ def build_session(master: str = "local[8]", shuffle_partitions: int = 8,
                   app_name: str = "quiosque", extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the library's settings.
 
-    ``spark.checkpoint.dir`` is kept when the environment provides it and
-    otherwise pointed at a fresh temporary folder, which suits a single
-    machine only.
+    ``spark.checkpoint.dir`` is kept when the environment provides it.  Only
+    a local master (one machine) gets a fresh temporary folder when it is
+    unset; on a cluster it stays unset and jobs that write ask for it.
     """
     builder = SparkSession.builder.master(master).appName(app_name)
     for key, value in DEFAULT_CONF.items():
@@ -44,7 +44,7 @@ def build_session(master: str = "local[8]", shuffle_partitions: int = 8,
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    if not spark.conf.get(CHECKPOINT_KEY, None):
+    if not spark.conf.get(CHECKPOINT_KEY, None) and master.startswith("local"):
         folder = tempfile.mkdtemp(prefix="quiosque-ckpt-")
         spark.conf.set(CHECKPOINT_KEY, folder)
         spark.sparkContext.setCheckpointDir(folder)
