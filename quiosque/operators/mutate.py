@@ -55,14 +55,18 @@ def assign_identity(df: DataFrame, id_column: str, start_after: int, order_by: l
                     buckets: int = 256) -> DataFrame:
     """Give each row a new id above ``start_after``: distinct and repeatable.
 
-    Rows are spread over ``buckets`` by a hash of ``order_by``; a small count
-    per bucket gives each bucket a block of ids, and a row's id is its
-    bucket's offset plus its rank inside the bucket.  There is no global
-    window (each window partition holds about 1/``buckets`` of the rows),
-    and a retry over the same rows with the same bucket count assigns the
-    same ids.
+    Rows are spread over ``buckets`` by a hash of the whole row; a small
+    count per bucket gives each bucket a block of ids, and a row's id is its
+    bucket's offset plus its rank inside the bucket, ranked by ``order_by``
+    and then the other columns.  There is no global window: rows only share
+    a bucket by hash, so many rows with one ``order_by`` value still spread
+    over all buckets, and a retry over the same rows with the same bucket
+    count assigns the same ids.
     """
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in order_by]), F.lit(buckets))
+    # map columns can be neither hashed nor sorted; every other column can
+    plain = [c for c, t in df.dtypes if not t.startswith("map<")]
+    order_by = list(order_by) + [c for c in plain if c not in order_by]
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in plain]), F.lit(buckets))
     tagged = df.withColumn("_bucket", bucket)
     counts = {r["_bucket"]: r["count"] for r in tagged.groupBy("_bucket").count().collect()}
     offsets, running = [], 0

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from quiosque.operators.mutate import MergeConflict
 from quiosque.plans import member_history as mh
@@ -101,3 +102,20 @@ def test_merge_conflict_fails(spark):
         "change_id", "customer_id", "first_name", "last_name", "city", "'new@y.z' e_mail",
         "phone_number", "change_op", "version"), 3).collect()
     assert sorted(r.customer_id for r in ins) == [1, 2]
+
+
+def test_identity_is_contiguous_repeatable_and_spreads_a_hot_value(spark):
+    from quiosque.operators.mutate import assign_identity
+    # a third of the rows share one name; two rows are exact copies
+    rows = ([(i, "hot") for i in range(300)] + [(i, f"n{i}") for i in range(300, 900)]
+            + [(5, "hot")])
+    df = spark.createDataFrame(rows, "k bigint, name string")
+    a = assign_identity(df.repartition(3), "id", 1000, ["name"], buckets=16)
+    b = assign_identity(df.repartition(7), "id", 1000, ["name"], buckets=16)
+    ids = sorted(r.id for r in a.collect())
+    assert ids == list(range(1001, 1001 + len(rows)))
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+    hot_buckets = (df.where("name = 'hot'")
+                   .select(F.pmod(F.xxhash64("k", "name"), F.lit(16)).alias("b"))
+                   .distinct().count())
+    assert hot_buckets > 8
