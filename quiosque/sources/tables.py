@@ -31,12 +31,6 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     ])
 
 
-# One resolved relation per (session, table file): building a relation lists
-# files and sets up the source, so queries in a session reuse the handle.
-# Only the handle is kept, never data; every query still reads the files.
-_HANDLES: dict[tuple[int, str], DataFrame] = {}
-
-
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read one table of the data folder with its declared schema.
 
@@ -44,24 +38,28 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     inference (a job per table) and reads only the declared columns.
     Loads that must check stored types use :mod:`quiosque.sources.staged`.
     """
-    path = table_path(folder, table)
-    key = (id(spark), path)
-    if key not in _HANDLES:
-        ddl = RAW_SCHEMAS.get(table) or SIDE_SCHEMAS.get(table)
-        if ddl is None:
-            raise KeyError(f"no declared schema for table {table!r}")
-        _HANDLES[key] = spark.read.schema(ddl).parquet(path)
-    return _HANDLES[key]
+    ddl = RAW_SCHEMAS.get(table) or SIDE_SCHEMAS.get(table)
+    if ddl is None:
+        raise KeyError(f"no declared schema for table {table!r}")
+    return spark.read.schema(ddl).parquet(table_path(folder, table))
 
 
 class Tables:
-    """Lazy accessor for the tables of one data folder: ``Tables(spark, d).truck``."""
+    """Lazy accessor for the tables of one data folder: ``Tables(spark, d).truck``.
+
+    Each table is resolved (its files listed) once per accessor, so one job
+    sees one consistent set of files even when it reads a table twice, and
+    the next job, with a new accessor, sees files added in between.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._handles: dict[str, DataFrame] = {}
 
     def __getattr__(self, table: str) -> DataFrame:
         if table.startswith("_"):
             raise AttributeError(table)
-        return read_table(self.spark, self.folder, table)
+        if table not in self._handles:
+            self._handles[table] = read_table(self.spark, self.folder, table)
+        return self._handles[table]

@@ -44,3 +44,15 @@ def test_sales_by_postcode_matches_sql(spark, folder, request):
 def test_sales_by_postcode_city_filter_is_exact(spark, odd):
     rows = retail.sales_by_postcode_job(spark, odd, city="Tokyo").collect()
     assert rows and all(r.city == "Tokyo" for r in rows)
+
+
+def test_new_accessor_sees_files_added_to_a_table(spark, sf001):
+    from quiosque.session import new_workspace
+    from quiosque.sources.tables import Tables
+    folder = new_workspace(spark, "t_tables")
+    truck = spark.read.parquet(f"{sf001}/truck.parquet")
+    truck.write.parquet(f"{folder}/truck.parquet")
+    first = Tables(spark, folder)
+    n = first.truck.count()
+    truck.limit(3).write.mode("append").parquet(f"{folder}/truck.parquet")
+    assert Tables(spark, folder).truck.count() == n + 3
