@@ -111,3 +111,17 @@ def test_medallion_releases_lines_whose_header_arrives_later(spark, odd):
     assert job.waiting_lines().count() == orphans.count()
     assert sorted(rows_of(job.run(f"{ws}/header", f"{ws}/detail"))) == \
         sorted(rows_of(job.gold()))
+
+
+def test_partitioned_writes_give_each_partition_few_files(spark):
+    import glob
+    from quiosque.sources.store import write_table
+    from quiosque.streaming.bucketed import write_partitions
+    ws = new_workspace(spark, "t_files")
+    rows = spark.range(0, 20000, numPartitions=16).withColumn("day", F.col("id") % 40)
+    write_table(rows, f"{ws}/a", partition_by=["day"])
+    write_partitions(rows.withColumn("batch_id", F.lit(1)), f"{ws}/b", ["day", "batch_id"])
+    for folders in (glob.glob(f"{ws}/a/day=*"), glob.glob(f"{ws}/b/day=*/batch_id=*")):
+        assert len(folders) == 40
+        assert max(len(glob.glob(f"{d}/*.parquet")) for d in folders) <= 2
+    assert spark.read.parquet(f"{ws}/a").count() == 20000
