@@ -2,9 +2,11 @@
 
 Each row gets a 64-bit hash of (seed, key).  Taking the n smallest hashes is
 a uniform draw of n distinct rows that depends only on the seed and the data,
-never on partitioning or cluster size.  Small n runs as a distributed top-n
-(each task keeps its n best rows); large n first keeps rows under a hash
-threshold sized from the row count, so no task ever holds more than needed.
+never on partitioning or cluster size.  A top-n sends each input task's n
+best rows to one final task, n times the partition count in all; when that
+would pass ``max_final_rows``, rows are first kept under a hash threshold
+sized from the row count, so the final task receives about 1.1 n rows.
+Both ways return the same rows.
 """
 
 from __future__ import annotations
@@ -12,16 +14,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_TOP_N_LIMIT = 100_000
+# rows one task may merge for the final top-n
+MAX_FINAL_ROWS = 1_000_000
 _INT64_SPAN = 2.0 ** 64
 
 
-def sample_rows(df: DataFrame, n: int, seed: int, key: str) -> DataFrame:
+def sample_rows(df: DataFrame, n: int, seed: int, key: str,
+                max_final_rows: int = MAX_FINAL_ROWS) -> DataFrame:
     """``min(n, rows)`` distinct rows, uniform, repeatable for ``seed``."""
     if n < 0:
         raise ValueError("n must be non-negative")
     scored = df.withColumn("_draw", F.xxhash64(F.lit(int(seed)), F.col(key)))
-    if n > _TOP_N_LIMIT:
+    if n * df.rdd.getNumPartitions() > max_final_rows:
         total = df.count()
         if total > n:
             # Keep a hash range expected to hold 1.1 n + 6 sqrt(n) rows; the

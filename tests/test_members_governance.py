@@ -82,6 +82,16 @@ def test_sample_is_repeatable_and_partition_independent(spark, sf001):
     assert set(a) <= every
 
 
+@pytest.mark.parametrize("n", [1, 50, 600, 2000])
+def test_threshold_and_top_n_paths_draw_the_same_rows(spark, sf001, n):
+    from quiosque.operators.sampling import sample_rows
+    t = spark.read.parquet(f"{sf001}/customer_loyalty.parquet").repartition(9)
+    top_n = sample_rows(t, n, 7, "customer_id")
+    threshold = sample_rows(t, n, 7, "customer_id", max_final_rows=0)
+    assert sorted(rows_of(top_n)) == sorted(rows_of(threshold))
+    assert threshold.count() == min(n, t.count())
+
+
 def test_sample_larger_than_table_returns_all(spark, odd):
     got = members.customer_sample_job(spark, odd, n=10 ** 6, seed=1).count()
     assert got == spark.read.parquet(f"{odd}/customer_loyalty.parquet").count()
