@@ -35,6 +35,9 @@ WIDE_COLUMNS = (
     "order_amount", "order_tax_amount", "order_discount_amount", "order_total",
 )
 
+# salt values spreading orders without a customer over reducers in the member join
+NULL_KEY_SALTS = 256
+
 MEMBER_WIDE_COLUMNS = ("customer_id", "first_name", "last_name", "e_mail", "phone_number",
                        "children_count", "gender", "marital_status")
 
@@ -97,16 +100,19 @@ def orders_wide(order_detail: DataFrame, order_header: DataFrame, truck: DataFra
     h = (h.join(t, "truck_id").join(f, "franchise_id")
           .join(loc, h["header_location_id"] == loc["location_id"].cast("double"))
           .drop("header_location_id"))
-    # Anonymous orders (most of them) skip the member join: their NULL key
-    # would send them all to one reducer and can never match anyway.
-    members = customer_loyalty.select(*MEMBER_WIDE_COLUMNS)
-    known = h.where(F.col("header_customer_id").isNotNull())
-    known = (known.join(members, known["header_customer_id"] == members["customer_id"], "left")
-             .drop("header_customer_id"))
-    types = dict(members.dtypes)
-    anonymous = h.where(F.col("header_customer_id").isNull()).drop("header_customer_id").select(
-        "*", *[F.lit(None).cast(types[c]).alias(c) for c in MEMBER_WIDE_COLUMNS])
-    h = known.unionByName(anonymous)
+    # Anonymous orders (most of them) have a NULL customer key, which alone
+    # would send them all to one reducer of a shuffled join.  Joining on
+    # (customer key, salt) spreads them over NULL_KEY_SALTS values; they never
+    # match anyway.  The member side's salt is 0 for every member but is an
+    # expression, not a constant, so Spark keeps it as a join key.
+    salt = F.when(F.col("header_customer_id").isNull(),
+                  F.pmod(F.xxhash64("order_id"), F.lit(NULL_KEY_SALTS))).otherwise(F.lit(0))
+    h = h.withColumn("_salt", salt.cast("int"))
+    members = customer_loyalty.select(
+        *MEMBER_WIDE_COLUMNS, F.col("customer_id").isNull().cast("int").alias("_member_salt"))
+    h = (h.join(members, (h["header_customer_id"] == members["customer_id"])
+                & (h["_salt"] == members["_member_salt"]), "left")
+         .drop("header_customer_id", "_salt", "_member_salt"))
     m = menu_d.select("menu_item_id", "truck_brand_name", "menu_type", "menu_item_name")
     lines = distinct_lines(order_detail.select(
         "order_id", "order_detail_id", "line_number", "menu_item_id", "quantity", "unit_price",

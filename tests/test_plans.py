@@ -81,3 +81,14 @@ def test_sql_views_and_functions(spark, sf001):
                         "FROM customer_loyalty")
     assert sorted(map(tuple, native.collect()), key=repr) == sorted(
         map(tuple, via_sql.collect()), key=repr)
+
+
+def test_orders_wide_reads_headers_once_and_salts_the_member_join(spark, sf001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(retail.orders_wide_job(spark, sf001))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len([ln for ln in plan.splitlines() if "order_header.parquet" in ln]) == 1
+    member_join = [ln for ln in plan.splitlines() if "SortMergeJoin" in ln and "_salt" in ln]
+    assert member_join and "LeftOuter" in member_join[0]
