@@ -4,12 +4,12 @@ A byte goes if it lies in a string of ``length`` bytes that also starts earlier:
 a smaller id, or further left in the same one.  The work takes three passes:
 
 1. Every string of ``length`` bytes has an anchor, its short substring with the least fingerprint,
-   so equal strings have equal anchors.  A count over all documents finds the anchors that repeat.
-   They are kept as a bit field of a fixed size; when it fills up, more text than needed goes
-   through the next pass, and the result stays the same.
+   so equal strings have equal anchors.  A count over all documents finds the anchors that repeat,
+   and those whose surroundings differ.  They are kept as bit fields of a fixed size; when these fill
+   up, more text than needed goes through the next pass, and the result stays the same.
 2. The text around repeated anchors is grouped by anchor.  Each group's different contexts go into a
    run-length compressed Burrows-Wheeler index (:mod:`quiosque.llm.run_index`), whose matching
-   statistics mark the long matches.
+   statistics mark the long matches.  Where all contexts are equal, their fingerprint says so.
 3. The marked stretches return to their documents and are cut out.
 
 Contexts that repeat within one input batch are combined before anything is shuffled, so a group of
@@ -30,12 +30,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import LongType, StructField, StructType
 
 from quiosque.llm import run_index
 from quiosque.llm.arrays import (
     CHUNK_BYTES, SliceHasher, binary_column, gather, sliding_min, text_bytes)
-from quiosque.session import new_workspace
 
 LENGTH = 100
 ANCHOR = 24
@@ -45,8 +45,12 @@ CROWDED = 20_000            # batches that hold an anchor from which its strings
 INDEX_BYTES = 1 << 16       # text in one index, or one group if that is longer
 EMIT = 20_000               # contexts in one output batch
 
+_STRETCHES = pa.schema([(c, pa.int64()) for c in ("doc_id", "text_key", "start", "stop")])
+
+REPEATED, VARIED, OFTEN = range(3)
+
 _MARKS = ("doc_id bigint, text_key bigint, start bigint, stop bigint, anchor bigint, "
-          "context binary")
+          "group bigint, context binary")
 
 
 def _anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -95,30 +99,36 @@ def _count_anchors(length: int):
             found = [(p, c) for p, _, _, c in _contexts(data, offsets, length)]
             if not found:
                 continue
-            prints = np.sort(np.concatenate([p for p, _ in found]))
+            prints, contexts = map(np.concatenate, zip(*found))
+            by = np.lexsort((contexts, prints))
+            prints, contexts = prints[by], contexts[by]
             # two of each are enough to show that it repeats
             third = np.zeros(len(prints), bool)
-            third[2:] = prints[2:] == prints[:-2]
-            prints = prints[~third]
+            third[2:] = (prints[2:] == prints[:-2]) & (contexts[2:] == contexts[:-2])
+            prints, contexts = prints[~third], contexts[~third]
             edges = np.searchsorted(prints >> np.uint64(50), np.arange(BUCKETS + 1).astype(np.uint64))
             used = np.flatnonzero(np.diff(edges))
             yield pa.record_batch({
                 "bucket": pa.array(used, pa.int32()),
-                "anchors": binary_column(prints.view(np.uint8),
-                                         np.append(edges[used], len(prints)) * 8)})
+                "anchors": binary_column(np.stack([prints, contexts], 1).view(np.uint8).ravel(),
+                                         np.append(edges[used], len(prints)) * 16)})
     return task
 
 
 def _repeated_bits(bits: int, crowded: int):
-    def flush(bucket: int, parts: list[bytes]) -> tuple[int, bytes, bytes]:
-        anchors, counts = np.unique(np.frombuffer(b"".join(parts), np.uint64), return_counts=True)
-        _, cells = _cells(anchors, bits)
-        out = []
-        for least in (2, crowded):
-            field = np.zeros(bits // BUCKETS, np.uint8)
-            field[cells[counts >= least]] = 1
-            out.append(np.packbits(field).tobytes())
-        return bucket, *out
+    def flush(bucket: int, parts: list[bytes]) -> tuple[int, bytes]:
+        anchors, contexts = np.frombuffer(b"".join(parts), np.uint64).reshape(-1, 2).T
+        by = np.lexsort((contexts, anchors))
+        anchors, contexts = anchors[by], contexts[by]
+        heads = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1]))
+        changes = np.append(False, (contexts[1:] != contexts[:-1]) & (anchors[1:] == anchors[:-1]))
+        counts = np.diff(np.append(heads, len(anchors)))
+        _, cells = _cells(anchors[heads], bits)
+        fields = np.zeros((3, bits // BUCKETS), np.uint8)
+        fields[REPEATED, cells[counts > 1]] = 1
+        fields[VARIED, cells[np.logical_or.reduceat(changes, heads)]] = 1
+        fields[OFTEN, cells[counts >= crowded]] = 1
+        return bucket, np.packbits(fields, 1).tobytes()
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, parts, rows = None, [], []
@@ -132,24 +142,22 @@ def _repeated_bits(bits: int, crowded: int):
         if parts:
             rows.append(flush(now, parts))
         if rows:
-            yield pa.record_batch([pa.array(c) for c in zip(*rows)], ["bucket", "repeated", "crowded"]
-                                  ).cast(pa.schema([("bucket", pa.int32()), ("repeated", pa.binary()),
-                                                    ("crowded", pa.binary())]))
+            buckets, fields = zip(*rows)
+            yield pa.record_batch({"bucket": pa.array(buckets, pa.int32()),
+                                   "fields": pa.array(fields, pa.binary())})
     return task
 
 
 def _repeated_anchors(docs: DataFrame, length: int, bits: int, crowded: int):
-    """Two bit fields of ``bits`` bits: anchors that repeat, and anchors that do so very often."""
+    """Bit fields of ``bits`` bits: the anchors that repeat, those in different contexts, and those
+    that repeat very often."""
     counted = docs.select("text").mapInArrow(_count_anchors(length), "bucket int, anchors binary")
     fields = (counted.repartition("bucket").sortWithinPartitions("bucket")
-              .mapInArrow(_repeated_bits(bits, crowded),
-                          "bucket int, repeated binary, crowded binary"))
-    share = bits // BUCKETS // 8
-    repeated, often = np.zeros((BUCKETS, share), np.uint8), np.zeros((BUCKETS, share), np.uint8)
-    for row in fields.toLocalIterator():
-        repeated[row.bucket] = np.frombuffer(row.repeated, np.uint8)
-        often[row.bucket] = np.frombuffer(row.crowded, np.uint8)
-    return repeated, often
+              .mapInArrow(_repeated_bits(bits, crowded), "bucket int, fields binary"))
+    result = np.zeros((3, BUCKETS, bits // BUCKETS // 8), np.uint8)
+    for row in fields.collect():
+        result[:, row.bucket] = np.frombuffer(row.fields, np.uint8).reshape(3, -1)
+    return result
 
 
 def _has(field: np.ndarray, prints: np.ndarray, bits: int) -> np.ndarray:
@@ -172,13 +180,15 @@ def _marks(doc_ids, keys, starts, stops, anchors=None, context=None) -> pa.Recor
         "doc_id": doc_ids, "text_key": keys,
         "start": pa.array(starts, pa.int64()), "stop": pa.array(stops, pa.int64()),
         "anchor": pa.nulls(n, pa.int64()) if anchors is None else pa.array(anchors.view(np.int64)),
+        # rows without an anchor only pass through the grouping, spread by document
+        "group": keys if anchors is None else pa.array(anchors.view(np.int64)),
         "context": pa.nulls(n, pa.binary()) if context is None else context})
 
 
 def _mark_repeats(length: int, bits: int, fields):
     """Contexts of repeated anchors, and stretches that repeat within a batch."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        repeated, often = fields.value
+        repeated, varied, often = fields.value
         for batch in batches:
             data, offsets = text_bytes(batch.column("text"))
             ids, keys = batch.column("doc_id"), batch.column("text_key")
@@ -220,6 +230,13 @@ def _mark_repeats(length: int, bits: int, fields):
                 take = pa.array(at)
                 yield _marks(ids.take(take), keys.take(take), a - at - offsets[at], b - at - offsets[at])
             firsts = by[~again | (again & ~later)]
+            same = ~_has(varied, prints[firsts], bits)
+            for part in np.array_split(firsts[same], len(firsts) // EMIT + 1):
+                take = pa.array(row[part])
+                yield _marks(ids.take(take), keys.take(take), starts[part] - offsets[row[part]],
+                             stops[part] - offsets[row[part]], prints[part],
+                             binary_column(contexts[part].view(np.uint8), np.arange(len(part) + 1) * 8))
+            firsts = firsts[~same]
             for k in range(0, len(firsts), EMIT):
                 part = firsts[k:k + EMIT]
                 take = pa.array(row[part])
@@ -236,15 +253,15 @@ class _Group:
         self.first: dict[bytes, tuple] = {}
         self.later: list[tuple] = []
 
-    def add(self, context: bytes, place: tuple, length: int) -> None:
+    def add(self, context: bytes, place: tuple, size: int, length: int) -> None:
         known = self.first.get(context)
         if known is None:
             self.first[context] = place
             return
         if place[:2] < known[:2]:
             self.first[context], place, known = place, known, place
-        if place[:2] > known[:2] and len(context) >= length:
-            self.later.append((place, 0, len(context)))
+        if place[:2] > known[:2] and size >= length:
+            self.later.append((place, 0, size))
         elif place[:2] == known[:2] and place != known:
             self.later.append((place, None, context))      # as the first, whatever that turns out
 
@@ -282,7 +299,7 @@ def _match_contexts(length: int):
                 else:
                     yield place, a, b
 
-    def batch_of(rows: list) -> pa.RecordBatch:
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
         return pa.record_batch({
             "doc_id": pa.array([p[0] for p, _, _ in rows], pa.int64()),
             "text_key": pa.array([p[2] for p, _, _ in rows], pa.int64()),
@@ -292,9 +309,12 @@ def _match_contexts(length: int):
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, group, groups, size, rows = None, None, [], 0, []
         for batch in batches:
+            ready = batch.filter(batch.column("anchor").is_null())
+            yield ready.select(_STRETCHES.names)
+            batch = batch.filter(batch.column("anchor").is_valid())
             columns = [batch.column(c).to_pylist()
-                       for c in ("anchor", "context", "doc_id", "start", "text_key")]
-            for anchor, context, *place in zip(*columns):
+                       for c in ("anchor", "context", "stop", "doc_id", "start", "text_key")]
+            for anchor, context, stop, *place in zip(*columns):
                 if anchor != now:
                     if size > INDEX_BYTES:
                         rows.extend(flush(groups))
@@ -303,7 +323,7 @@ def _match_contexts(length: int):
                     groups.append(group)
                 if context not in group.first:
                     size += len(context) if len(group.first) > 1 else len(context) * len(group.first) * 2
-                group.add(context, tuple(place), length)
+                group.add(context, tuple(place), stop - place[1], length)
                 if len(group.later) > EMIT:                  # copies need no index
                     rows.extend(x for x in group.later if x[1] is not None)
                     group.later = [x for x in group.later if x[1] is None]
@@ -320,15 +340,11 @@ def repeated_stretches(docs: DataFrame, length: int = LENGTH, filter_bits: int =
                        crowded: int = CROWDED) -> DataFrame:
     """Stretches of ``docs`` (doc_id, text_key, text) that repeat earlier text; they may overlap."""
     spark = docs.sparkSession
-    # the two bit fields have a fixed size, whatever the corpus
+    # the bit fields have a fixed size, whatever the corpus
     fields = spark.sparkContext.broadcast(_repeated_anchors(docs, length, filter_bits, crowded))
-    path = f"{new_workspace(spark, 'suffix_dedup')}/marks"
-    docs.mapInArrow(_mark_repeats(length, filter_bits, fields), _MARKS).write.parquet(path)
-    marks = spark.read.schema(_MARKS).parquet(path)
-    matched = (marks.where(F.col("anchor").isNotNull()).repartition("anchor")
-               .sortWithinPartitions("anchor")
-               .mapInArrow(_match_contexts(length), "doc_id bigint, text_key bigint, start bigint, stop bigint"))
-    return marks.where(F.col("anchor").isNull()).select("doc_id", "text_key", "start", "stop").union(matched)
+    return (docs.mapInArrow(_mark_repeats(length, filter_bits, fields), _MARKS)
+            .repartition("group").sortWithinPartitions("group", "anchor")
+            .mapInArrow(_match_contexts(length), from_arrow_schema(_STRETCHES)))
 
 
 def _cut(with_rest: bool):
