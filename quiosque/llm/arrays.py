@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 18
 
 _BYTES = np.arange(256)
 # A-Z to a-z, every other byte as it is

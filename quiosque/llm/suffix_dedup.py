@@ -43,7 +43,7 @@ BUCKETS = 1 << 14           # groups of anchors that are counted together
 FILTER_BITS = 1 << 26       # size of each bit field, 8 MB
 CROWDED = 20_000            # batches that hold an anchor from which its strings are grouped whole
 INDEX_BYTES = 1 << 16       # text in one index, or one group if that is longer
-EMIT = 20_000               # contexts in one output batch
+EMIT = 5_000                # contexts in one output batch
 
 _STRETCHES = pa.schema([(c, pa.int64()) for c in ("doc_id", "text_key", "start", "stop")])
 
@@ -54,12 +54,13 @@ _MARKS = ("doc_id bigint, text_key bigint, start bigint, stop bigint, anchor big
 
 
 def _anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Anchors of all strings of ``length`` bytes: fingerprint, place, and the bytes around it that
-    can belong to its strings."""
+    """Anchors of all strings of ``length`` bytes: their fingerprints, and start, end and fingerprint
+    of the bytes around each that can belong to its strings."""
     width = length - ANCHOR + 1
     if len(data) < length:
-        return (np.empty(0, np.uint64),) + (np.empty(0, np.int64),) * 3
-    prints = SliceHasher(data).every(ANCHOR)
+        return (np.empty(0, np.uint64),) + (np.empty(0, np.int64),) * 2 + (np.empty(0, np.uint64),)
+    hasher = SliceHasher(data)
+    prints = hasher.every(ANCHOR)
     # the low bits hold the place, so the leftmost of equal fingerprints is taken
     low = np.uint64((1 << 22) - 1)
     places = np.arange(len(prints)).astype(np.uint64)
@@ -69,19 +70,20 @@ def _anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nda
     at = starts + ((least[starts] - starts.astype(np.uint64)) & low).astype(np.int64)
     at = at[np.flatnonzero(np.diff(at, prepend=-1))]
     row = np.searchsorted(offsets, at, "right") - 1
-    return (prints[at], at, np.maximum(at - width + 1, offsets[row]),
-            np.minimum(at + length, offsets[row + 1]))
+    starts = np.maximum(at - width + 1, offsets[row])
+    stops = np.minimum(at + length, offsets[row + 1])
+    return prints[at], starts, stops, hasher(starts, stops)
 
 
 def _contexts(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[tuple]:
-    """Per stretch of rows: anchors, context starts and ends in the batch, context fingerprints."""
+    """The same for a whole batch, a chunk of rows at a time."""
     row = 0
     while row < len(offsets) - 1:
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + CHUNK_BYTES, "right")) - 1)
         low, high = offsets[row], offsets[end]
-        prints, _, starts, stops = _anchors(data[low:high], offsets[row:end + 1] - low, length)
+        prints, starts, stops, contexts = _anchors(data[low:high], offsets[row:end + 1] - low, length)
         if len(prints):
-            yield prints, starts + low, stops + low, SliceHasher(data[low:high])(starts, stops)
+            yield prints, starts + low, stops + low, contexts
         row = end
 
 
