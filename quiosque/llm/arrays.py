@@ -2,8 +2,8 @@
 
 A chunk of rows is one ``uint8`` array with an ``int64`` offset per row, so words, tokens and
 fingerprints of all its rows come from a few array operations instead of a loop over strings.
-Chunks are cut by size: a task holds a few megabytes of text at a time, or one text if a single
-text is longer.
+Batches and chunks are cut by size: a task holds a few megabytes of text at a time, or one text if
+a single text is longer.
 """
 
 from __future__ import annotations
@@ -12,8 +12,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 CHUNK_BYTES = 1 << 18
+BATCH_BYTES = 8 << 20
 
 _BYTES = np.arange(256)
 # A-Z to a-z, every other byte as it is
@@ -27,6 +29,11 @@ _VALUES = np.random.default_rng(20240229).integers(1, 2 ** 63, 256).astype(np.ui
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """From now on the session hands Arrow tasks batches of some megabytes, however long its rows."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string column and the offsets of its rows; a null is an empty text."""
     if isinstance(column, pa.ChunkedArray):

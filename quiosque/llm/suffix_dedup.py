@@ -35,7 +35,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from quiosque.llm import run_index
 from quiosque.llm.arrays import (
-    CHUNK_BYTES, SliceHasher, binary_column, gather, sliding_min, text_bytes)
+    CHUNK_BYTES, SliceHasher, binary_column, bound_batches, gather, sliding_min, text_bytes)
 
 LENGTH = 100
 ANCHOR = 24
@@ -403,6 +403,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, filter_bits: int = FIL
     ``n_removed``, ``n_spans`` and ``kept_sha256`` of the bytes that stay; with ``keep_text`` also
     ``kept_text``, where a character that a cut would split stays whole.
     """
+    bound_batches(docs.sparkSession)
     keyed = docs.select(
         F.coalesce(F.col("doc_id"), F.lit(-2 ** 63)).alias("doc_id"),
         F.xxhash64("text").alias("text_key"), F.col("text"),
