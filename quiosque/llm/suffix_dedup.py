@@ -38,24 +38,25 @@ from quiosque.llm.arrays import (
     CHUNK_BYTES, SliceHasher, binary_column, bound_batches, gather, sliding_min, text_bytes)
 
 LENGTH = 100
-ANCHOR = 24
+ANCHOR = 32
 BUCKETS = 1 << 14           # groups of anchors that are counted together
 FILTER_BITS = 1 << 26       # size of each bit field, 8 MB
 CROWDED = 20_000            # batches that hold an anchor from which its strings are grouped whole
 INDEX_BYTES = 1 << 16       # text in one index, or one group if that is longer
 EMIT = 5_000                # contexts in one output batch
 
-_STRETCHES = pa.schema([(c, pa.int64()) for c in ("doc_id", "text_key", "start", "stop")])
+_STRETCHES = pa.schema([("doc_id", pa.int64()), ("text_key", pa.int32()), ("start", pa.int64()),
+                        ("stop", pa.int64())])
 
 REPEATED, VARIED, OFTEN = range(3)
 
-_MARKS = ("doc_id bigint, text_key bigint, start bigint, stop bigint, anchor bigint, "
-          "group bigint, context binary")
+_MARKS = ("doc_id bigint, text_key int, start bigint, stop bigint, anchor bigint, "
+          "context binary")
 
 
 def _anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Anchors of all strings of ``length`` bytes: their fingerprints, and start, end and fingerprint
-    of the bytes around each that can belong to its strings."""
+    of the bytes that its strings cover."""
     width = length - ANCHOR + 1
     if len(data) < length:
         return (np.empty(0, np.uint64),) + (np.empty(0, np.int64),) * 2 + (np.empty(0, np.uint64),)
@@ -68,11 +69,10 @@ def _anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nda
     ends = np.repeat(offsets[1:], np.diff(offsets))[:len(least)]
     starts = np.flatnonzero(ends - np.arange(len(least)) >= length)
     at = starts + ((least[starts] - starts.astype(np.uint64)) & low).astype(np.int64)
-    at = at[np.flatnonzero(np.diff(at, prepend=-1))]
-    row = np.searchsorted(offsets, at, "right") - 1
-    starts = np.maximum(at - width + 1, offsets[row])
-    stops = np.minimum(at + length, offsets[row + 1])
-    return prints[at], starts, stops, hasher(starts, stops)
+    heads = np.flatnonzero(np.diff(at, prepend=-1))
+    stops = starts[np.append(heads[1:], len(at)) - 1] + length
+    starts = starts[heads]
+    return prints[at[heads]], starts, stops, hasher(starts, stops)
 
 
 def _contexts(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[tuple]:
@@ -94,6 +94,20 @@ def _cells(prints: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
             ((prints >> np.uint64(8)) % size).astype(np.int64))
 
 
+def _pack(anchors: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    """Six bytes of each anchor, as its bucket gives the others, and five of each context."""
+    return np.concatenate([anchors.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6],
+                           contexts.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5]], 1).ravel()
+
+
+def _unpack(packed: bytes, bucket: int) -> tuple[np.ndarray, np.ndarray]:
+    parts = np.frombuffer(packed, np.uint8).reshape(-1, 11)
+    wide = np.zeros((2, len(parts), 8), np.uint8)
+    wide[0, :, :6], wide[1, :, :5] = parts[:, :6], parts[:, 6:]
+    anchors, contexts = wide.view("<u8")[:, :, 0]
+    return anchors | np.uint64(bucket << 50), contexts
+
+
 def _count_anchors(length: int):
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -112,14 +126,14 @@ def _count_anchors(length: int):
             used = np.flatnonzero(np.diff(edges))
             yield pa.record_batch({
                 "bucket": pa.array(used, pa.int32()),
-                "anchors": binary_column(np.stack([prints, contexts], 1).view(np.uint8).ravel(),
-                                         np.append(edges[used], len(prints)) * 16)})
+                "anchors": binary_column(_pack(prints, contexts),
+                                         np.append(edges[used], len(prints)) * 11)})
     return task
 
 
 def _repeated_bits(bits: int, crowded: int):
     def flush(bucket: int, parts: list[bytes]) -> tuple[int, bytes]:
-        anchors, contexts = np.frombuffer(b"".join(parts), np.uint64).reshape(-1, 2).T
+        anchors, contexts = _unpack(b"".join(parts), bucket)
         by = np.lexsort((contexts, anchors))
         anchors, contexts = anchors[by], contexts[by]
         heads = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1]))
@@ -181,9 +195,8 @@ def _marks(doc_ids, keys, starts, stops, anchors=None, context=None) -> pa.Recor
     return pa.record_batch({
         "doc_id": doc_ids, "text_key": keys,
         "start": pa.array(starts, pa.int64()), "stop": pa.array(stops, pa.int64()),
-        "anchor": pa.nulls(n, pa.int64()) if anchors is None else pa.array(anchors.view(np.int64)),
-        # rows without an anchor only pass through the grouping, spread by document
-        "group": keys if anchors is None else pa.array(anchors.view(np.int64)),
+        # rows without a context only pass through the grouping, spread by document
+        "anchor": keys.cast(pa.int64()) if anchors is None else pa.array(anchors.view(np.int64)),
         "context": pa.nulls(n, pa.binary()) if context is None else context})
 
 
@@ -304,16 +317,16 @@ def _match_contexts(length: int):
     def batch_of(rows: list[tuple]) -> pa.RecordBatch:
         return pa.record_batch({
             "doc_id": pa.array([p[0] for p, _, _ in rows], pa.int64()),
-            "text_key": pa.array([p[2] for p, _, _ in rows], pa.int64()),
+            "text_key": pa.array([p[2] for p, _, _ in rows], pa.int32()),
             "start": pa.array([p[1] + a for p, a, _ in rows], pa.int64()),
             "stop": pa.array([p[1] + b for p, _, b in rows], pa.int64())})
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, group, groups, size, rows = None, None, [], 0, []
         for batch in batches:
-            ready = batch.filter(batch.column("anchor").is_null())
+            ready = batch.filter(batch.column("context").is_null())
             yield ready.select(_STRETCHES.names)
-            batch = batch.filter(batch.column("anchor").is_valid())
+            batch = batch.filter(batch.column("context").is_valid())
             columns = [batch.column(c).to_pylist()
                        for c in ("anchor", "context", "stop", "doc_id", "start", "text_key")]
             for anchor, context, stop, *place in zip(*columns):
@@ -345,7 +358,7 @@ def repeated_stretches(docs: DataFrame, length: int = LENGTH, filter_bits: int =
     # the bit fields have a fixed size, whatever the corpus
     fields = spark.sparkContext.broadcast(_repeated_anchors(docs, length, filter_bits, crowded))
     return (docs.mapInArrow(_mark_repeats(length, filter_bits, fields), _MARKS)
-            .repartition("group").sortWithinPartitions("group", "anchor")
+            .repartition("anchor").sortWithinPartitions("anchor")
             .mapInArrow(_match_contexts(length), from_arrow_schema(_STRETCHES)))
 
 
@@ -406,7 +419,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, filter_bits: int = FIL
     bound_batches(docs.sparkSession)
     keyed = docs.select(
         F.coalesce(F.col("doc_id"), F.lit(-2 ** 63)).alias("doc_id"),
-        F.xxhash64("text").alias("text_key"), F.col("text"),
+        F.hash("text").alias("text_key"), F.col("text"),
         F.struct(*[docs[c] for c in docs.columns if c != "text"]).alias("row"))
     stretches = (repeated_stretches(keyed.select("doc_id", "text_key", "text"), length, filter_bits,
                                     crowded)
