@@ -145,3 +145,28 @@ def binary_column(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 def string_column(texts: list[bytes]) -> pa.Array:
     return pa.array(texts, pa.binary()).cast(pa.string())
+
+
+class WordPrints:
+    """Fingerprints of the words of many texts, and of runs of neighbouring words."""
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray):
+        """``first_word`` indexes each text's first word, with one entry more at the end."""
+        self.data = LOWER[data]
+        self.starts, self.ends, self.first_word = word_slices(data, offsets)
+        self.words = SliceHasher(self.data)(self.starts, self.ends)
+        self.sums = np.zeros(len(self.words) + 1, np.uint64)
+        np.cumsum(self.words * _power("up", len(self.words)), out=self.sums[1:])
+
+    def runs(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Fingerprints of all runs of ``length`` words within a text, and their first words."""
+        sizes = np.diff(self.first_word)
+        last = np.repeat(self.first_word[1:], sizes)
+        at = np.flatnonzero(last - np.arange(len(last)) >= length)
+        sums = (self.sums[at + length] - self.sums[at]) * _power("down", len(self.sums))[at]
+        return mix(sums + np.uint64(length)), at
+
+    def text(self, first: int, stop: int) -> str:
+        """Some words in lower case with one space between them."""
+        return " ".join(self.data[a:b].tobytes().decode() for a, b in
+                        zip(self.starts[first:stop].tolist(), self.ends[first:stop].tolist()))
