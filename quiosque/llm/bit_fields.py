@@ -1,6 +1,6 @@
 """Sets of 64-bit fingerprints as bit fields of a fixed size, small enough to send to every task.
 
-A field may hold some fingerprints too many, never one too few: it only spares later steps rows that
+Each fingerprint sets two bits.  A field may hold some fingerprints too many, never one too few: it only spares later steps rows that
 cannot matter.
 """
 
@@ -10,14 +10,15 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BITS = 1 << 23          # 1 MB
+BITS = 1 << 24          # 2 MB
 
 
 def bit_field(prints: DataFrame, column: str, bits: int = BITS) -> np.ndarray:
     """The field of all values in ``column``; at most ``bits`` / 64 numbers reach the driver."""
-    cell = F.pmod(F.col(column), F.lit(bits))
-    words = (prints.select(F.shiftright(cell, 6).alias("word"),
-                           F.expr(f"shiftleft(1L, CAST(pmod({column}, 64) AS INT))").alias("bit"))
+    cells = F.array(F.pmod(F.col(column), F.lit(bits)), F.pmod(F.shiftright(column, 32), F.lit(bits)))
+    words = (prints.select(F.explode(cells).alias("cell"))
+             .select(F.shiftright("cell", 6).alias("word"),
+                     F.expr("shiftleft(1L, CAST(cell % 64 AS INT))").alias("bit"))
              .groupBy("word").agg(F.bit_or("bit").alias("bits")).collect())
     field = np.zeros(bits // 64, np.int64)
     for word, value in words:
@@ -26,5 +27,7 @@ def bit_field(prints: DataFrame, column: str, bits: int = BITS) -> np.ndarray:
 
 
 def in_field(field: np.ndarray, prints: np.ndarray) -> np.ndarray:
-    cell = prints & np.uint64(64 * len(field) - 1)
-    return (field[(cell >> np.uint64(6)).astype(np.int64)] >> (cell & np.uint64(63))) & np.uint64(1) == 1
+    def is_set(cell: np.ndarray) -> np.ndarray:
+        cell = cell & np.uint64(64 * len(field) - 1)
+        return (field[(cell >> np.uint64(6)).astype(np.int64)] >> (cell & np.uint64(63))) & np.uint64(1) == 1
+    return is_set(prints) & is_set(prints >> np.uint64(32))
