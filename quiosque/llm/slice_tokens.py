@@ -8,7 +8,7 @@ import numpy as np
 
 from quiosque.llm.arrays import SliceHasher, first_seen
 
-CACHE_SLICES = 200_000      # encoded slices that a worker keeps
+CACHE_SLICES = 1_000_000      # encoded slices that a worker keeps
 
 
 class SliceTokens:

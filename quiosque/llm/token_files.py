@@ -183,17 +183,17 @@ class Shard:
         self.payload = files.open_input_file(f"{path}/shard-{shard}.ids")
         self.width = width
 
-    def records(self, doc_id: int) -> list[tuple[int, np.ndarray]]:
-        """Where each record of a document starts in the shard, and its ids."""
-        key = np.array([doc_id])
-        at = int(self.hash(key)[0])
-        if at < 0 or self.index["fingerprints"][at] != fingerprints(key)[0]:
-            return []
-        first = int(self.index["first"][at])
-        starts = self.index["starts"][first:first + int(self.index["records"][at]) + 1].tolist()
-        self.payload.seek(starts[0] * self.width)
-        ids = np.frombuffer(self.payload.read((starts[-1] - starts[0]) * self.width), f"<u{self.width}")
-        return [(a, ids[a - starts[0]:b - starts[0]]) for a, b in zip(starts, starts[1:])]
+    def records(self, doc_ids: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+        """For each record of the documents: their id, where it starts in the shard, and its ids."""
+        at = self.hash(doc_ids)
+        known = (at >= 0) & (self.index["fingerprints"][at] == fingerprints(doc_ids))
+        first, records = self.index["first"][at], self.index["records"][at]
+        for doc_id, low, n in zip(doc_ids[known].tolist(), first[known].tolist(), records[known].tolist()):
+            starts = self.index["starts"][low:low + n + 1].tolist()
+            self.payload.seek(starts[0] * self.width)
+            ids = np.frombuffer(self.payload.read((starts[-1] - starts[0]) * self.width), f"<u{self.width}")
+            for a, b in zip(starts, starts[1:]):
+                yield doc_id, a, ids[a - starts[0]:b - starts[0]]
 
 
 def read_documents(doc_ids: DataFrame, folder: str) -> DataFrame:
@@ -211,13 +211,11 @@ def read_documents(doc_ids: DataFrame, folder: str) -> DataFrame:
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now = opened = None
         for batch in batches:
-            rows = []
-            for at, doc_id in zip(batch.column("shard").to_pylist(), batch.column("doc_id").to_pylist()):
-                if at < 0:
-                    continue
+            rows, places = [], np.asarray(batch.column("shard"))
+            for at in np.unique(places[places >= 0]).tolist():
                 if at != now:
                     now, opened = at, Shard(folder, shards[at].shard, shards[at].width)
-                for start, ids in opened.records(doc_id):
+                for doc_id, start, ids in opened.records(np.asarray(batch.column("doc_id"))[places == at]):
                     rows.append((None if doc_id == NULL_ID else doc_id, shards[at].start + start, len(ids),
                                  zlib.crc32(ids.astype("<u4"))))
             columns = list(zip(*rows)) or [()] * 4
@@ -226,7 +224,7 @@ def read_documents(doc_ids: DataFrame, folder: str) -> DataFrame:
 
     return (doc_ids.select(F.coalesce(F.col("doc_id"), F.lit(NULL_ID)).alias("doc_id")).distinct()
             .mapInArrow(locate, "shard int, doc_id bigint")
-            .repartition("shard").sortWithinPartitions("shard", "doc_id")
+            .repartition(max(1, len(shards)), "shard").sortWithinPartitions("shard", "doc_id")
             .mapInArrow(fetch, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"))
 
 
