@@ -22,8 +22,6 @@ from pyspark.sql import functions as F
 
 from quiosque.llm.arrays import bound_batches
 
-LABELLED_PAGES = 2_000          # the weights are fitted on at most so many pages
-
 _HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|head)\b.*?(?:</\1\s*>|\Z)"
                      r"|<![^>]*>", re.S | re.I)
 _TAG = re.compile(r"(</?[a-zA-Z][^>]*(?:>|\Z))")
@@ -131,7 +129,8 @@ def main_text(page: str, weights: PageWeights) -> str:
     return "\n".join(blocks)
 
 
-def fit_weights(pages: DataFrame, sample: int = LABELLED_PAGES) -> PageWeights:
+def fit_weights(pages: DataFrame) -> PageWeights:
+    """Weights from all labelled pages, whose words and tags are counted where they lie."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             total, longest = Counter(), 0
@@ -144,7 +143,7 @@ def fit_weights(pages: DataFrame, sample: int = LABELLED_PAGES) -> PageWeights:
                 list(zip(*rows)) or [()] * 5, (pa.string(), pa.string(), pa.bool_(), pa.int64(), pa.int64()))],
                 ["sort", "kind", "inside", "n", "longest"])
 
-    labelled = pages.where("html rlike '(?i)<(article|main)[ >]'").select("html").limit(sample)
+    labelled = pages.where("html rlike '(?i)<(article|main)[ >]'").select("html")
     rows = (labelled.mapInArrow(count, "sort string, kind string, inside boolean, n bigint, longest bigint")
             .groupBy("sort", "kind", "inside").agg(F.sum("n").alias("n"), F.max("longest").alias("longest"))
             .orderBy(F.desc("n"), "sort", "kind", "inside").limit(10_000).collect())
