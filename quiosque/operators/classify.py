@@ -31,6 +31,7 @@ class Rule:
     words: tuple[str, ...] = ()           # accepted values, compared ignoring case
     name_pattern: str | None = None       # column-name regular expression, ignoring case
     custom: bool = False
+    text_only: bool = False               # numbers and dates never match
 
     def value_test(self, value: Column) -> Column:
         test = value.isNotNull()
@@ -49,7 +50,8 @@ class Rule:
 # narrow a person down in combination.
 BUILT_IN_RULES = (
     Rule("EMAIL", IDENTIFIER, value_pattern=r"[^@\s]+@[^@\s]+\.[^@\s]+"),
-    Rule("PHONE_NUMBER", IDENTIFIER, value_pattern=r"\+?[0-9(][0-9 ().-]{5,}[0-9]"),
+    Rule("PHONE_NUMBER", IDENTIFIER, value_pattern=r"\+?[0-9(][0-9 ().-]{5,}[0-9]",
+         text_only=True),
     Rule("NAME", IDENTIFIER, value_pattern=r"[\p{L}][\p{L} .'-]*",
          name_pattern=r".*(first|last|given|family|sur)_?name.*"),
     Rule("DATE_OF_BIRTH", QUASI_IDENTIFIER, value_pattern=r"\d{4}-\d{2}-\d{2}",
@@ -71,12 +73,12 @@ def match_rates(df: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
 
     A single aggregation computes every count, so the table is scanned once.
     """
-    aggs, cells = [], []
+    aggs, cells, types = [], [], dict(df.dtypes)
     for c in df.columns:
         value = F.col(c).cast("string")
         aggs.append(F.count(F.col(c)).alias(f"n__{c}"))
         for i, rule in enumerate(rules):
-            if rule.name_matches(c):
+            if rule.name_matches(c) and (types[c] == "string" or not rule.text_only):
                 aggs.append(F.count_if(rule.value_test(value)).alias(f"m__{c}__{i}"))
                 cells.append((c, i))
     counts = df.agg(*aggs)
@@ -101,7 +103,7 @@ def classify(df: DataFrame, table: str, rules: tuple[Rule, ...] = BUILT_IN_RULES
     scored = rates.join(F.broadcast(meta), "rule").withColumn(
         "qualifies", F.coalesce(F.col("match_rate") >= F.lit(threshold), F.lit(False)))
     best = scored.groupBy("column_name").agg(F.max(F.struct(
-        "qualifies", "custom", "match_rate", F.col("rule").alias("neg_rule"),
+        "qualifies", "custom", "match_rate", (-F.col("rule")).alias("neg_rule"),
         "semantic", "privacy")).alias("b"))
     columns = spark.createDataFrame([(c,) for c in df.columns], "column_name string")
     return (columns.join(best, "column_name", "left").select(

@@ -13,8 +13,15 @@ from pyspark.sql import functions as F
 
 
 def parse_document(text: str | Column) -> Column:
-    """Variant for text that parses as JSON; NULL for NULL or unparseable text."""
-    return F.try_parse_json(F.col(text) if isinstance(text, str) else text)
+    """Variant for text that is one JSON value; NULL for NULL or unparseable text.
+
+    The parser stops after the first value, so text behind it only shows when
+    the whole must also fit into an array and into an object.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    inside = [F.try_parse_json(F.concat(F.lit(a), text, F.lit(b)))
+              for a, b in (("[", "]"), ('{"d":', "}"))]
+    return F.when(inside[0].isNotNull() & inside[1].isNotNull(), F.try_parse_json(text))
 
 
 def path(doc: Column, json_path: str, type_name: str) -> Column:

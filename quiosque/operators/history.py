@@ -56,7 +56,9 @@ class History:
     def state_at(self, changes: DataFrame, as_of=None) -> DataFrame:
         """The table as of a commit time, inclusive (all changes when None)."""
         if as_of is not None:
-            changes = changes.where(F.col(self.commit_ts) <= F.lit(as_of))
+            # as text, so that the machine's time zone does not shift a datetime
+            changes = changes.where(
+                F.col(self.commit_ts) <= F.lit(str(as_of)).cast("timestamp_ntz"))
         return self.rows(self.states(changes, s=None), "s")
 
     def version_of(self, changes: DataFrame, statement_id: str) -> tuple[int, int]:

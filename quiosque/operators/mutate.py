@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quiosque.operators.joins import bounded_broadcast
 
 
 def _typed(df: DataFrame, column: str, value) -> Column:
@@ -98,12 +97,11 @@ def merge_on(target: DataFrame, source: DataFrame, on: str, update_columns: list
     repeated = keyed.groupBy(on).count().where(F.col("count") > 1).select(on)
     if not target.select(on).join(repeated, on, "left_semi").isEmpty():
         raise MergeConflict(f"a target row matches several source rows on {on}")
-    # A merge's source is usually one statement's rows: broadcast it once its
-    # size is proven, so the (large) target is never shuffled for the match.
-    src = bounded_broadcast(keyed.select(on, *[F.col(c).alias(f"_src_{c}")
-                                               for c in update_columns]))
+    src = keyed.select(on, *[F.col(c).alias(f"_src_{c}") for c in update_columns])
     updated = _apply_matches(target, src, on, update_columns)
-    inserts = source.join(target.select(on).distinct(), on, "left_anti")
+    # only the source's own values are looked for, so the target is not sorted out whole
+    present = target.select(on).join(keyed.select(on), on, "left_semi").distinct()
+    inserts = source.join(present, on, "left_anti")
     top = target.agg(F.max(id_column)).first()[0] or 0
     inserts = assign_identity(inserts, id_column, int(top), source_order)
     return updated.unionByName(inserts.select(*target.columns))

@@ -137,14 +137,17 @@ def restricted_select(df: DataFrame, role: str, columns: list[str],
     """Filter on any column but return only permitted ones.
 
     Raises :class:`PolicyError` before any data is read when a restricted
-    role asks for a restricted column or for ``*``.  Only plain column names
-    are accepted, so an expression cannot disguise a restricted column.
+    role asks for a restricted column or for ``*``, or for anything that is not
+    the plain name of a column: quotes, qualifiers and expressions could
+    disguise a restricted column.
     """
     blocked = {c.lower() for c in restricted}
     if not is_exempt(role):
         asked = {c.lower() for c in columns}
         if "*" in asked or asked & blocked:
             raise PolicyError(f"role {role} may not return columns {sorted(asked & blocked) or ['*']}")
+        if unknown := asked - {c.lower() for c in df.columns}:
+            raise PolicyError(f"role {role} may only name plain columns, not {sorted(unknown)}")
     out = df if condition is None else df.where(condition)
     return out.select(*(df.columns if columns == ["*"] else columns))
 

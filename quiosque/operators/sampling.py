@@ -2,37 +2,27 @@
 
 Each row gets a 64-bit hash of (seed, key).  Taking the n smallest hashes is
 a uniform draw of n distinct rows that depends only on the seed and the data,
-never on partitioning or cluster size.  A top-n sends each input task's n
-best rows to one final task, n times the partition count in all; when that
-would pass ``max_final_rows``, rows are first kept under a hash threshold
-sized from the row count, so the final task receives about 1.1 n rows.
-Both ways return the same rows.
+never on partitioning or cluster size.  Rows are first counted by the hash's
+leading 16 bits, and only the leading values that are needed to cover n rows
+stay, so the final sort gets few rows more than it returns.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# rows one task may merge for the final top-n
-MAX_FINAL_ROWS = 1_000_000
-_INT64_SPAN = 2.0 ** 64
 
-
-def sample_rows(df: DataFrame, n: int, seed: int, key: str,
-                max_final_rows: int = MAX_FINAL_ROWS) -> DataFrame:
+def sample_rows(df: DataFrame, n: int, seed: int, key: str) -> DataFrame:
     """``min(n, rows)`` distinct rows, uniform, repeatable for ``seed``."""
     if n < 0:
         raise ValueError("n must be non-negative")
-    scored = df.withColumn("_draw", F.xxhash64(F.lit(int(seed)), F.col(key)))
-    if n * df.rdd.getNumPartitions() > max_final_rows:
-        total = df.count()
-        if total > n:
-            # Keep a hash range expected to hold 1.1 n + 6 sqrt(n) rows; the
-            # draw below then takes the exact n smallest of them.
-            share = min(1.0, (1.1 * n + 6 * n ** 0.5) / total)
-            bound = int(-(2 ** 63) + share * _INT64_SPAN)
-            kept = scored.where(F.col("_draw") < F.lit(bound))
-            if share < 1.0 and kept.count() >= n:
-                scored = kept
-    return scored.orderBy("_draw", key).limit(n).drop("_draw")
+    scored = (df.withColumn("_draw", F.xxhash64(F.lit(int(seed)), F.col(key)))
+              .withColumn("_range", F.shiftright("_draw", 48)))
+    # at most 65,536 ranges, so their running count fits one task and their list any
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    needed = (scored.groupBy("_range").count()
+              .withColumn("before", F.coalesce(F.sum("count").over(before), F.lit(0)))
+              .where(F.col("before") < n).select("_range"))
+    return (scored.join(F.broadcast(needed), "_range", "left_semi")
+            .orderBy("_draw", key).limit(n).drop("_draw", "_range"))

@@ -74,12 +74,6 @@ def _dimensions(truck: DataFrame, franchise: DataFrame, pos_location: DataFrame,
             pos_location.dropDuplicates(["location_id"]), menu.dropDuplicates(["menu_item_id"]))
 
 
-def _location_match(header: DataFrame, location: DataFrame):
-    # The header's location key is a float: equal as a number, so NULL,
-    # unknown and non-integral keys find no location.
-    return header["location_id"] == location["location_id"].cast("double")
-
-
 def orders_wide(order_detail: DataFrame, order_header: DataFrame, truck: DataFrame,
                 menu: DataFrame, franchise: DataFrame, pos_location: DataFrame,
                 customer_loyalty: DataFrame) -> DataFrame:

@@ -27,6 +27,8 @@ def test_member_columns_are_classified(spark, sf001):
     assert got[("pos_location", "placekey")] == ("PLACEKEY", "IDENTIFIER")
     assert got[("franchise", "phone_number")] == ("PHONE_NUMBER", "IDENTIFIER")
     assert got[("customer_loyalty", "favourite_brand")] == (None, None)
+    assert got[("customer_loyalty", "sign_up_date")] == (None, None)
+    assert got[("customer_loyalty", "customer_id")] == (None, None)
 
 
 def test_threshold_and_wrong_name(spark):

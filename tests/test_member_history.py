@@ -119,3 +119,19 @@ def test_identity_is_contiguous_repeatable_and_spreads_a_hot_value(spark):
                    .select(F.pmod(F.xxhash64("k", "name"), F.lit(16)).alias("b"))
                    .distinct().count())
     assert hot_buckets > 8
+
+
+def test_a_datetime_means_the_same_as_its_text(spark, sf001, monkeypatch):
+    import datetime as dt
+    import time
+
+    from quiosque.plans.member_history import member_state_at_job
+    monkeypatch.setenv("TZ", "Asia/Tokyo")
+    time.tzset()
+    try:
+        moment = dt.datetime(2024, 6, 1)
+        assert (member_state_at_job(spark, sf001, as_of=moment).count()
+                == member_state_at_job(spark, sf001, as_of="2024-06-01 00:00:00").count() > 0)
+    finally:
+        monkeypatch.undo()
+        time.tzset()

@@ -83,13 +83,14 @@ def test_sample_is_repeatable_and_partition_independent(spark, sf001):
 
 
 @pytest.mark.parametrize("n", [1, 50, 600, 2000])
-def test_threshold_and_top_n_paths_draw_the_same_rows(spark, sf001, n):
+def test_sample_is_the_smallest_hashes(spark, sf001, n):
+    from pyspark.sql import functions as F
+
     from quiosque.operators.sampling import sample_rows
     t = spark.read.parquet(f"{sf001}/customer_loyalty.parquet").repartition(9)
-    top_n = sample_rows(t, n, 7, "customer_id")
-    threshold = sample_rows(t, n, 7, "customer_id", max_final_rows=0)
-    assert sorted(rows_of(top_n)) == sorted(rows_of(threshold))
-    assert threshold.count() == min(n, t.count())
+    hashes = sorted((h, k) for h, k in t.select(F.xxhash64(F.lit(7), "customer_id"), "customer_id").collect())
+    got = sample_rows(t, n, 7, "customer_id").select("customer_id").collect()
+    assert sorted(r[0] for r in got) == sorted(k for _, k in hashes[:n])
 
 
 def test_sample_larger_than_table_returns_all(spark, odd):
@@ -106,6 +107,12 @@ def test_exempt_roles_see_everything(spark, odd):
     assert [r.e_mail for r in masked.collect()] == [MASK_TEXT]
 
 
+@pytest.mark.parametrize("name", ["`e_mail`", "E_Mail", "`E_MAIL`", "customer_loyalty.e_mail", "upper(e_mail)"])
+def test_disguised_names_are_refused(spark, odd, name):
+    with pytest.raises(PolicyError):
+        gov.restricted_projection_job(spark, odd, columns=("customer_id", name))
+
+
 def test_restricted_roles_are_refused(spark, odd):
     with pytest.raises(PolicyError):
         gov.restricted_projection_job(spark, odd, columns=("customer_id", "e_mail"))

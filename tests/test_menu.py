@@ -50,3 +50,10 @@ def test_document_edge_cases(spark):
     assert fields[5] == (True, 50, 2, True)
     assert fields[6] == (False, None, None, False)
     assert fields[7] == (True, None, None, False)
+
+
+def test_text_behind_a_document_makes_it_invalid(spark):
+    from quiosque.operators.documents import parse_document
+    texts = ['{"a":1} xyz', '{"a":1}', '{"a":1},{"b":2}', '{"a":1}]', '1', '{"a":', None, ' {"a": [1]} ']
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    assert {r.i for r in df.where(parse_document("t").isNotNull()).collect()} == {1, 4, 7}
