@@ -39,7 +39,9 @@ from quiosque.llm.arrays import (
 
 LENGTH = 100
 ANCHOR = 32
-BUCKETS = 1 << 14           # groups of anchors that are counted together
+BUCKETS = 1 << 12           # groups of anchors that are counted together
+BUCKET_SHIFT = np.uint64(52)
+SPREAD = np.uint64(0x9E3779B97F4A7C15)
 FILTER_BITS = 1 << 26       # size of each bit field, 8 MB
 CROWDED = 20_000            # batches that hold an anchor from which its strings are grouped whole
 INDEX_BYTES = 1 << 16       # text in one index, or one group if that is longer
@@ -72,7 +74,8 @@ def _anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nda
     heads = np.flatnonzero(np.diff(at, prepend=-1))
     stops = starts[np.append(heads[1:], len(at)) - 1] + length
     starts = starts[heads]
-    return prints[at[heads]], starts, stops, hasher(starts, stops)
+    # least fingerprints are small numbers; a product spreads them over all buckets
+    return prints[at[heads]] * SPREAD, starts, stops, hasher(starts, stops)
 
 
 def _contexts(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[tuple]:
@@ -90,7 +93,7 @@ def _contexts(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[tu
 def _cells(prints: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Each fingerprint's bucket, and its bit in that bucket's share of the field."""
     size = np.uint64(bits // BUCKETS)
-    return ((prints >> np.uint64(50)).astype(np.int64),
+    return ((prints >> BUCKET_SHIFT).astype(np.int64),
             ((prints >> np.uint64(8)) % size).astype(np.int64))
 
 
@@ -105,7 +108,7 @@ def _unpack(packed: bytes, bucket: int) -> tuple[np.ndarray, np.ndarray]:
     wide = np.zeros((2, len(parts), 8), np.uint8)
     wide[0, :, :6], wide[1, :, :5] = parts[:, :6], parts[:, 6:]
     anchors, contexts = wide.view("<u8")[:, :, 0]
-    return anchors | np.uint64(bucket << 50), contexts
+    return anchors | np.uint64(bucket << int(BUCKET_SHIFT)), contexts
 
 
 def _count_anchors(length: int):
@@ -122,7 +125,7 @@ def _count_anchors(length: int):
             third = np.zeros(len(prints), bool)
             third[2:] = (prints[2:] == prints[:-2]) & (contexts[2:] == contexts[:-2])
             prints, contexts = prints[~third], contexts[~third]
-            edges = np.searchsorted(prints >> np.uint64(50), np.arange(BUCKETS + 1).astype(np.uint64))
+            edges = np.searchsorted(prints >> BUCKET_SHIFT, np.arange(BUCKETS + 1).astype(np.uint64))
             used = np.flatnonzero(np.diff(edges))
             yield pa.record_batch({
                 "bucket": pa.array(used, pa.int32()),
