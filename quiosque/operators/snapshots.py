@@ -93,13 +93,23 @@ class SnapshotTable:
 
 def publish(spark: SparkSession, database: str, name: str, new_path: str,
             previous_path: str) -> None:
-    """Point the catalog name ``database.name`` at ``new_path`` and keep the
-    previous production data readable as ``database.name_previous``."""
+    """Point the catalog name ``database.name`` at ``new_path``.
+
+    What the name served until now stays readable as ``database.name_previous``;
+    before the first publication that is the table at ``previous_path``.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    tag = uuid.uuid4().hex[:8]
-    spark.sql(f"CREATE TABLE {database}.{name}_{tag} USING parquet LOCATION '{new_path}'")
-    spark.sql(f"CREATE TABLE {database}.{name}_{tag}_previous USING parquet "
-              f"LOCATION '{previous_path}'")
-    spark.sql(f"CREATE OR REPLACE VIEW {database}.{name}_previous AS "
-              f"SELECT * FROM {database}.{name}_{tag}_previous")
-    spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT * FROM {database}.{name}_{tag}")
+
+    def register(path: str) -> str:
+        table = f"{database}.{name}_{uuid.uuid4().hex[:8]}"
+        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
+        return f"SELECT * FROM {table}"
+
+    if spark.catalog.tableExists(f"{database}.{name}"):
+        described = spark.sql(f"DESCRIBE EXTENDED {database}.{name}")
+        previous = described.where("col_name = 'View Text'").first().data_type
+    else:
+        previous = register(previous_path)
+    new = register(new_path)
+    spark.sql(f"CREATE OR REPLACE VIEW {database}.{name}_previous AS {previous}")
+    spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {new}")

@@ -11,7 +11,7 @@ from quiosque.functions.patterns import PLACEKEY_NAME_PATTERN, PLACEKEY_PATTERN
 from quiosque.operators.classify import (
     BUILT_IN_RULES, IDENTIFIER, Rule, as_tags, classify, match_rates, tag_report)
 from quiosque.session import new_workspace
-from quiosque.sources.store import read_back, write_table
+from quiosque.sources.store import append_new, materialize
 from quiosque.sources.tables import Tables
 
 # The custom place-key rule: values must look like a place key and the
@@ -38,30 +38,34 @@ def placekey_classification(pos_location: DataFrame, threshold: float = 0.8) ->
 
 
 def write_tags(tags: DataFrame, folder: str) -> DataFrame:
-    """Store automatically assigned tags (append) and return the stored set."""
-    write_table(tags, folder, mode="append")
-    return read_back(tags.sparkSession, folder)
+    """Store automatically assigned tags that are not stored yet; returns the stored set."""
+    return append_new(tags, folder, ["table_name", "column_name", "tag_name", "tag_value"])
 
 
 # --- jobs over a data folder -------------------------------------------------
 
-def column_classification_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def column_classification_job(spark: SparkSession, data_dir: str,
+                              tags_folder: str | None = None) -> DataFrame:
+    """The label of every column; its tags go to ``tags_folder``, where masking and
+    tag reports can read them."""
     t = Tables(spark, data_dir)
     rules = (PLACEKEY_RULE, *BUILT_IN_RULES)
     classified = reduce(DataFrame.unionByName,
                         [classify(getattr(t, name), name, rules) for name in CLASSIFIED_TABLES])
-    stored = read_back(spark, write_table(classified,
-                                          f"{new_workspace(spark, 'classification')}/columns"))
-    write_tags(as_tags(stored), f"{new_workspace(spark, 'classification')}/tags")
+    workspace = new_workspace(spark, "classification")
+    stored = materialize(classified, f"{workspace}/columns")
+    write_tags(as_tags(stored), tags_folder or f"{workspace}/tags")
     return stored
 
 
-def placekey_classification_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    classified = placekey_classification(Tables(spark, data_dir).pos_location)
-    stored = read_back(spark, write_table(
-        classified, f"{new_workspace(spark, 'placekey_classification')}/columns"))
+def placekey_classification_job(spark: SparkSession, data_dir: str,
+                                tags_folder: str | None = None) -> DataFrame:
+    """The place-key match rate of every location column; tags go to ``tags_folder``."""
+    workspace = new_workspace(spark, "placekey_classification")
+    stored = materialize(placekey_classification(Tables(spark, data_dir).pos_location),
+                         f"{workspace}/columns")
     write_tags(as_tags(stored.withColumn("table_name", F.lit("pos_location"))),
-               f"{new_workspace(spark, 'placekey_classification')}/tags")
+               tags_folder or f"{workspace}/tags")
     return stored
 
 

@@ -27,7 +27,7 @@ from quiosque.functions.text import full_match
 from quiosque.operators import quality
 from quiosque.operators.mutate import append_rows, delete_where
 from quiosque.session import new_workspace
-from quiosque.sources.store import read_back, write_table
+from quiosque.sources.store import append_new, read_back, write_table
 from quiosque.sources.tables import Tables
 
 METRIC_NAMES = ("duplicate_count", "invalid_email_count")
@@ -139,11 +139,11 @@ def insert_and_remove_test_members(spark: SparkSession, members: DataFrame,
 
 def quality_monitoring_job(spark: SparkSession, data_dir: str,
                            history_folder: str | None = None) -> DataFrame:
+    """The metric history, after adding the versions that it does not hold yet."""
     t = Tables(spark, data_dir)
     folder = history_folder or f"{new_workspace(spark, 'quality')}/metric_history"
-    write_table(metrics_by_version(t.customer_loyalty, t.loyalty_changes, "customer_loyalty"),
-                folder, mode="append")
-    return read_back(spark, folder)
+    return append_new(metrics_by_version(t.customer_loyalty, t.loyalty_changes, "customer_loyalty"),
+                      folder, ["table_name", "version", "metric_name"])
 
 
 def metric_history_job(spark: SparkSession, data_dir: str,

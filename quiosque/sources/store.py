@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -28,6 +29,24 @@ def read_back(spark: SparkSession, *paths: str) -> DataFrame:
     return spark.read.option("mergeSchema", "true").parquet(*paths)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a table."""
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:
+        return False
+
+
+def append_new(df: DataFrame, path: str, keys: list[str]) -> DataFrame:
+    """Append the rows whose keys the table does not hold yet; returns the table."""
+    spark = df.sparkSession
+    if exists(spark, path):
+        df = df.join(read_back(spark, path).select(*keys), keys, "left_anti").select(*df.columns)
+    write_table(df, path, mode="append")
+    return read_back(spark, path)
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` and return a DataFrame over the written files, which cuts
     the lineage (a lost executor re-reads files instead of recomputing)."""

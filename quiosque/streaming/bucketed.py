@@ -1,22 +1,24 @@
 """Keyed tables that micro-batches merge into, rewriting only touched buckets.
 
-Rows are spread over a fixed number of hash buckets of the key and stored
-partitioned by bucket.  A merge reads only the buckets its delta touches
-(partition pruning), combines them with the delta, stages the result under
-the batch id, and replaces exactly those bucket partitions with Spark's
-dynamic partition overwrite.  The cost of a batch follows the buckets it
-touches, not the size of the table.
+Rows are spread over a fixed number of hash buckets of the key.  A merge reads
+only the buckets its delta touches, combines them with the delta and writes the
+result to a new folder.  One small file, written last, then says which folder
+holds each bucket now.  Data in use is never replaced or removed, so a merge
+that stops at any point leaves the table as it was, and its batch is merged
+again when the stream delivers it again.  The cost of a batch follows the
+buckets it touches, not the size of the table.  Folders that no bucket uses any
+more stay for readers that started earlier; remove them on a schedule.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quiosque.sources.store import read_back
+from quiosque.sources.store import exists, write_table
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
@@ -30,16 +32,8 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
      .partitionBy(*partition_by).parquet(path))
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
 class BucketedTable:
-    """A table keyed by ``key`` and partitioned into ``buckets`` hash buckets."""
+    """A table keyed by ``key`` in ``buckets`` hash buckets."""
 
     def __init__(self, spark: SparkSession, path: str, key: str, buckets: int = 32):
         self.spark, self.path, self.key, self.buckets = spark, path.rstrip("/"), key, buckets
@@ -47,37 +41,69 @@ class BucketedTable:
     def bucket_of(self, column: str | None = None) -> Column:
         return F.pmod(F.xxhash64(F.col(column or self.key)), F.lit(self.buckets)).cast("int")
 
+    def _latest(self) -> int:
+        """Number of the newest state, 0 before the first."""
+        if not exists(self.spark, f"{self.path}/states"):
+            return 0
+        files = self.spark.read.schema("bucket int").parquet(f"{self.path}/states").inputFiles()
+        return max(int(f.split("/state=")[-1].split("/")[0]) for f in files)
+
+    def _folders(self) -> dict[int, str]:
+        """The folder that holds each bucket now; at most ``buckets`` entries."""
+        latest = self._latest()
+        if not latest:
+            return {}
+        rows = self.spark.read.parquet(f"{self.path}/states/state={latest}").collect()
+        return {r.bucket: r.folder for r in rows}
+
+    def _switch(self, folders: dict[int, str]) -> None:
+        state = self.spark.createDataFrame(list(folders.items()), "bucket int, folder string")
+        write_table(state.coalesce(1), f"{self.path}/states/state={self._latest() + 1}")
+
+    def _write(self, df: DataFrame) -> str:
+        folder = f"write={uuid.uuid4().hex}"
+        write_table(df, f"{self.path}/rows/{folder}", partition_by=["bucket"])
+        return folder
+
     def exists(self) -> bool:
-        return exists(self.spark, self.path)
+        return bool(self._folders())
 
     def initialize(self, df: DataFrame) -> None:
         """Write the starting rows (replacing any earlier table)."""
-        (df.withColumn("bucket", self.bucket_of()).hint("rebalance", "bucket")
-         .write.mode("overwrite").partitionBy("bucket").parquet(self.path))
-
-    def read(self) -> DataFrame:
-        return read_back(self.spark, self.path)
-
-    def merge(self, delta: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame],
-              staging: str) -> int:
+        folder = self._write(df.withColumn("bucket", self.bucket_of()))
+        written = f"{self.path}/rows/{folder}"
+        buckets = (self.spark.read.parquet(written).select("bucket").distinct().collect()
+                   if exists(self.spark, written) else [])
+        self._switch({r.bucket: folder for r in buckets})
+
+    def read(self, buckets: list[int] | None = None) -> DataFrame:
+        """The table's rows, or those of some buckets."""
+        folders = self._folders()
+        rows = f"{self.path}/rows"
+        paths = [f"{rows}/{folder}/bucket={bucket}" for bucket, folder in folders.items()]
+        df = (self.spark.read.option("mergeSchema", "true").option("basePath", rows)
+              .parquet(*paths).drop("write"))
+        return df if buckets is None else df.where(F.col("bucket").isin(buckets))
+
+    def merge(self, delta: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> int:
         """Merge ``delta`` (one row per key) into the table; returns buckets touched.
 
         ``combine(current, delta)`` receives the touched buckets' rows and the
         delta, both with a ``bucket`` column, and returns the buckets' new
-        rows (with ``bucket``).
+        rows (with ``bucket``).  It must give the same rows when a batch that
+        is already merged comes again.
         """
         delta = delta.withColumn("bucket", self.bucket_of())
         touched = [r.bucket for r in delta.select("bucket").distinct().collect()]
         if not touched:
             return 0
-        if self.exists():
-            current = self.read().where(F.col("bucket").isin(touched))
+        folders = self._folders()
+        if folders:
+            current = self.read(touched)
         else:
-            current = self.spark.createDataFrame([], delta.schema).limit(0)
-        merged = combine(current, delta)
-        (merged.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket")
-         .parquet(staging))
-        write_partitions(read_back(self.spark, staging), self.path, ["bucket"])
+            current = self.spark.createDataFrame([], delta.schema)
+        folder = self._write(combine(current, delta))
+        self._switch(folders | {bucket: folder for bucket in touched})
         return len(touched)
 
 

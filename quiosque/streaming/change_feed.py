@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from quiosque.operators.history import History
 from quiosque.sources.store import read_back
-from quiosque.streaming.bucketed import exists, write_partitions
+from quiosque.sources.store import exists
+from quiosque.streaming.bucketed import write_partitions
 
 
 class ChangeFeed:

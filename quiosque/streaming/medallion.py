@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 from quiosque.plans.retail import distinct_lines
 from quiosque.sources.schemas import schema_of
 from quiosque.sources.store import read_back
-from quiosque.streaming.bucketed import exists, run_available, write_partitions
+from quiosque.sources.store import exists
+from quiosque.streaming.bucketed import run_available, write_partitions
 
 
 def typed_bronze(headers: DataFrame) -> DataFrame:

@@ -74,7 +74,7 @@ class MemberUpsert:
                   .groupBy("customer_id")
                   .agg(F.max(F.struct("version", "change_id", "change_op", *MEMBER_COLUMNS,
                                       "commit_ts")).alias("c")))
-        self.table.merge(newest, self._combine, f"{self.root}/_staging/batch_id={batch_id}")
+        self.table.merge(newest, self._combine)
         if self.monitor_metrics:
             self._measure(batch, batch_id)
 

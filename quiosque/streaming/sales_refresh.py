@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quiosque.sources.schemas import schema_of
-from quiosque.streaming.bucketed import BucketedTable, exists, run_available, write_partitions
+from quiosque.sources.store import exists
+from quiosque.streaming.bucketed import BucketedTable, run_available, write_partitions
 
 
 def _sum_or_null(a: str, b: str) -> F.Column:
@@ -93,12 +94,11 @@ class SalesRefresh:
         daily = new.groupBy("order_date").agg(
             F.count(F.lit(1)).alias("order_count"),
             F.sum("order_total").alias("order_total_sum"))
-        self.daily.merge(daily, combine, f"{self.root}/_staging/daily/batch_id={batch_id}")
+        self.daily.merge(daily, combine)
         members = new.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
             F.count(F.lit(1)).alias("order_count"),
             F.sum("order_total").alias("order_total_sum"))
-        self.by_member.merge(members, combine,
-                             f"{self.root}/_staging/member/batch_id={batch_id}")
+        self.by_member.merge(members, combine)
 
     def run(self, source_folder: str, max_files_per_batch: int | None = None,
             freshness: str | None = None):

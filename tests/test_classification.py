@@ -2,6 +2,7 @@ import pytest
 
 from quiosque.operators.classify import Rule, classify
 from quiosque.plans import classification as cl
+from quiosque.session import new_workspace
 from tests.helpers import assert_same
 
 
@@ -45,3 +46,13 @@ def test_threshold_and_wrong_name(spark):
                  custom=True)
     rows = {r.column_name: r for r in classify(df, "t", (named,)).collect()}
     assert rows["contact"].semantic_category is None
+
+
+def test_tags_are_stored_once_where_the_caller_says(spark, sf001):
+    folder = f"{new_workspace(spark, 't_tags')}/tags"
+    for _ in range(2):
+        cl.placekey_classification_job(spark, sf001, folder)
+    tags = spark.read.parquet(folder).select("table_name", "column_name", "tag_name", "tag_value")
+    assert sorted(map(tuple, tags.collect())) == [
+        ("pos_location", "placekey", "PRIVACY_CATEGORY", "IDENTIFIER"),
+        ("pos_location", "placekey", "SEMANTIC_CATEGORY", "PLACEKEY")]

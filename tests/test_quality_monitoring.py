@@ -5,6 +5,7 @@ import pytest
 from quiosque.operators import quality
 from quiosque.plans import quality_monitoring as qm
 from quiosque.plans import member_history as mh
+from quiosque.session import new_workspace
 
 
 def _brute_force(spark, members, changes):
@@ -52,3 +53,10 @@ def test_inserted_members_move_metrics_and_go_away(spark, request, folder):
     assert inv.after_insert == inv.before + 6
     assert dup.after_insert == dup.before + 4
     assert inv.after_delete == inv.before and dup.after_delete == dup.before
+
+
+def test_a_second_run_stores_nothing_again(spark, sf001):
+    folder = f"{new_workspace(spark, 't_quality')}/history"
+    first = qm.quality_monitoring_job(spark, sf001, folder).count()
+    again = qm.quality_monitoring_job(spark, sf001, folder)
+    assert first == again.count() == again.select("version", "metric_name").distinct().count()

@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quiosque.session import new_workspace
+from quiosque.streaming.bucketed import BucketedTable
 from quiosque.streaming.member_upsert import MEMBER_CHANGE_UPSERT_SQL, MemberUpsert
 from quiosque.streaming.sales_refresh import (
     DAILY_SALES_REFRESH_SQL, MEMBER_SALES_REFRESH_SQL, SalesRefresh)
@@ -58,3 +59,34 @@ def test_sales_refresh_replays_and_repeats_count_once(spark, odd):
     job.refresh_batch(header.where("order_id % 7 = 0"), 2)   # rows already counted
     assert_same(job.daily_sales(), DAILY_SALES_REFRESH_SQL, odd)
     assert_same(job.member_sales(), MEMBER_SALES_REFRESH_SQL, odd)
+
+
+@pytest.mark.parametrize("step", ["_write", "_switch"])
+def test_a_merge_that_stops_leaves_the_table_whole(spark, sf001, monkeypatch, step):
+    ws = new_workspace(spark, "t_upsert_stop")
+    changes = spark.read.parquet(f"{sf001}/loyalty_changes.parquet")
+    job = MemberUpsert(spark, f"{ws}/job", buckets=4)
+    job.initialize(spark.read.parquet(f"{sf001}/customer_loyalty.parquet"))
+    before = sorted(rows_of(job.members()))
+
+    original = getattr(BucketedTable, step)
+
+    def stop(self, *args):
+        if step == "_write":
+            original(self, *args)              # rows are written, but nothing points at them
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(BucketedTable, step, stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            job.merge_batch(changes, 0)
+    assert sorted(rows_of(job.members())) == before
+    job.merge_batch(changes, 0)
+    assert_same(job.members(), MEMBER_CHANGE_UPSERT_SQL, sf001)
+
+
+def test_initialize_replaces_the_whole_table(spark):
+    table = BucketedTable(spark, f"{new_workspace(spark, 't_init')}/table", "id", buckets=4)
+    table.initialize(spark.range(100))
+    table.initialize(spark.range(1))
+    assert [r.id for r in table.read().collect()] == [0]
