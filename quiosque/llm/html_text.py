@@ -30,6 +30,7 @@ _HINT = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?([^"'>]*)""", re.I)
 # elements within a line of text; all others begin a new block
 INLINE = frozenset("a abbr b bdi bdo br cite code data del dfn em font i ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr img".split())
+LABELS = frozenset(("article", "main"))
 VOID = frozenset("br img hr input meta link wbr source area base col embed param track".split())
 CHROME = frozenset("nav header footer aside form button select menu dialog".split())
 CHROME_HINT = re.compile(r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|footer|menu|"
@@ -37,13 +38,14 @@ CHROME_HINT = re.compile(r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|c
                          r"social|sponsor\w*|subscribe)(?:$|[\s_-])", re.I)
 
 
-def read_page(page: str) -> Iterator[tuple[str | None, str, str, bool]]:
-    """The page's parts: (None, tag, its kind, chrome) or (text, "", kind of its element, chrome)."""
-    blocks, chrome = ["body"], []
+def read_page(page: str) -> Iterator[tuple[str | None, str, str, bool, bool]]:
+    """The page's parts: (None, tag, its kind, chrome, labelled) or (text, "", kind of its element, chrome,
+    labelled).  The outermost label's own tags are not labelled."""
+    blocks, chrome, labels = ["body"], [], 0
     for part in _TAG.split(_HIDDEN.sub(" ", page)):
         if part[:1] != "<" or not (name := _NAME.match(part)):
             if part and not part.isspace():
-                yield part, "", blocks[-1], bool(chrome)
+                yield part, "", blocks[-1], bool(chrome), labels > 0
             continue
         name = name[1].lower()
         hint = _HINT.findall(part) if "=" in part else ()
@@ -51,13 +53,15 @@ def read_page(page: str) -> Iterator[tuple[str | None, str, str, bool]]:
         if part[1] == "/":
             if name not in INLINE and len(blocks) > 1:
                 blocks.pop()
-            yield None, name, name, bool(chrome)
+            if name in LABELS:
+                labels = max(labels - 1, 0)
+            yield None, name, name, bool(chrome), labels > 0
             if chrome and chrome[-1][0] == name:
                 chrome[-1][1] -= 1
                 if not chrome[-1][1]:
                     chrome.pop()
             continue
-        if name in ("article", "main"):
+        if name in LABELS:
             chrome.clear()                    # an element that was never closed ends here
         if name not in VOID:
             if chrome and chrome[-1][0] == name:
@@ -68,18 +72,16 @@ def read_page(page: str) -> Iterator[tuple[str | None, str, str, bool]]:
             if blocks[-1] == "p" or len(blocks) > 200:
                 blocks.pop()                  # a new block ends a paragraph
             blocks.append(kind)
-        yield None, name, kind, bool(chrome)
+        yield None, name, kind, bool(chrome), labels > 0
+        labels += name in LABELS
 
 
 def count_parts(page: str) -> tuple[Counter, int]:
     """For a labelled page: words and tags of each kind inside and outside, and the longest stretch of
     words outside."""
-    counts, inside, longest = Counter(), False, 0
-    for text, name, kind, chrome in read_page(page):
-        if name in ("article", "main"):
-            inside = not inside
-            counts["tag", kind, False] += 1
-        elif text is None:
+    counts, longest = Counter(), 0
+    for text, _, kind, chrome, inside in read_page(page):
+        if text is None:
             counts["tag", kind, inside] += 1
         else:
             words = len(text.split())
@@ -108,14 +110,14 @@ class PageWeights:
 
 def main_text(page: str, weights: PageWeights) -> str:
     parts, best, total, start, region = list(read_page(page)), 0.0, 0.0, 0, (0, 0)
-    for k, (text, _, kind, chrome) in enumerate(parts):
+    for k, (text, _, kind, chrome, _) in enumerate(parts):
         if total <= 0:
             total, start = 0.0, k
         total += weights.score(text, kind, chrome)
         if total > best:
             best, region = total, (start, k + 1)
     blocks, now = [], []
-    for text, name, _, chrome in [*parts[region[0]:region[1]], (None, "p", "p", False)]:
+    for text, name, _, chrome, _ in [*parts[region[0]:region[1]], (None, "p", "p", False, False)]:
         if text is not None:
             if not chrome:
                 now.append(text)

@@ -18,3 +18,14 @@ def test_region_without_chrome(spark):
     assert all(got[i] == want % i for i in [*range(20), 33])
     assert got[30] == got[31] == "" and got[32] == "only"
     assert extract_text(docs).count() == len(rows) and extract_text(docs.limit(0)).count() == 0
+
+
+def texts(spark, pages):
+    rows = spark.createDataFrame(list(enumerate(pages)), "page_id bigint, html string").selectExpr("*", "'u' url")
+    return [r.text for r in extract_text(rows).orderBy("page_id").collect()]
+
+
+def test_nested_labels(spark):
+    paragraphs = [f"Paragraph {k} of this made-up page" for k in range(5)]
+    page = f"<body><p>Sign in</p><main><article><p>{'</p><p>'.join(paragraphs)}</p></article></main><p>Bye</p></body>"
+    assert texts(spark, [page] * 3) == ["\n".join(paragraphs)] * 3
