@@ -1,17 +1,21 @@
-"""The main text of HTML pages, as the region with the highest score.
+"""The main text of HTML pages: what their label holds, or else the region with the highest score.
 
-A page is a row of words and tags.  Words score above zero and tags below, so a stretch of prose scores
-high and menus, full of tags, score low.  The region with the maximal sum comes from one linear scan.
+Many pages label their text with an ``article`` or ``main`` element, and that is their text.  The label is
+not believed if it holds next to nothing of the page, as a teaser does.
 
-The weights come from pages that label their text with an ``article`` or ``main`` element.  A word scores
-by how often words in the same kind of element stand inside the label.  A tag costs more the more often it
-stands outside, up to more than the longest stretch of words outside could pay for.  Elements that are
-never text (forms, scripts, adverts, notices, reader comments) are left out of the region.
+Any other page is a row of words and tags.  Words score above zero and tags below, so a stretch of prose
+scores high and menus, full of tags, score low.  The region with the maximal sum comes from one linear scan.
+
+The weights come from the labelled pages.  A word scores by how often words in the same kind of element
+stand inside the label.  A tag costs the log-odds of standing outside, within fixed bounds, so neither the
+number of pages nor a single long one raises the costs.  Elements that are never text (forms, scripts,
+adverts, notices, reader comments) are left out.
 """
 
 from __future__ import annotations
 
 import html
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -37,6 +41,10 @@ CHROME_HINT = re.compile(r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|c
                          r"nav|navbar|navigation|newsletter|notice|popup|promo|related|replies|share|sidebar|"
                          r"social|sponsor\w*|subscribe)(?:$|[\s_-])", re.I)
 
+MOST_COST = 5.0     # of a tag, in words
+TEASER = 25         # words; a shorter label is not believed beside TEXT times as many words outside
+TEXT = 20
+
 
 def read_page(page: str) -> Iterator[tuple[str | None, str, str, bool, bool]]:
     """The page's parts: (None, tag, its kind, chrome, labelled) or (text, "", kind of its element, chrome,
@@ -76,46 +84,62 @@ def read_page(page: str) -> Iterator[tuple[str | None, str, str, bool, bool]]:
         labels += name in LABELS
 
 
-def count_parts(page: str) -> tuple[Counter, int]:
-    """For a labelled page: words and tags of each kind inside and outside, and the longest stretch of
-    words outside."""
-    counts, longest = Counter(), 0
+def count_parts(page: str) -> Counter:
+    """For a labelled page: words and tags of each kind inside and outside."""
+    counts = Counter()
     for text, _, kind, chrome, inside in read_page(page):
         if text is None:
             counts["tag", kind, inside] += 1
         else:
-            words = len(text.split())
-            counts["word", kind, inside and not chrome] += words
-            longest = longest if inside else max(longest, words)
-    return counts, longest
+            counts["word", kind, inside and not chrome] += len(text.split())
+    return counts
 
 
 class PageWeights:
-    def __init__(self, counts: dict[tuple[str, str, bool], int], longest: int):
+    def __init__(self, counts: dict[tuple[str, str, bool], int]):
         """Without any labelled page, a tag costs as much as two words."""
         self.words, self.tags = {}, {}
         for sort, kind, _ in counts:
             inside, outside = counts.get((sort, kind, True), 0), counts.get((sort, kind, False), 0)
-            share = inside / (inside + outside)
-            if sort == "word":
-                self.words[kind] = 0.01 + share
-            else:
-                self.tags[kind] = -0.01 - (1 - share) * 2 * (longest + 1)
+            if sort == "tag":
+                self.tags[kind] = -min(max(math.log((outside + 0.5) / (inside + 0.5)), 0.01), MOST_COST)
+            elif inside + outside:
+                self.words[kind] = inside / (inside + outside) - 0.05     # long texts outside don't pay for tags
 
     def score(self, text: str | None, kind: str, chrome: bool) -> float:
         if text is None:
             return self.tags.get(kind, -0.01 if kind in INLINE else -2.0)
-        return len(text.split()) * (0.01 if chrome else self.words.get(kind, 1.0))
+        return 0.0 if chrome else len(text.split()) * self.words.get(kind, 1.0)
+
+
+def labelled_text(parts: list[tuple[str | None, str, str, bool, bool]]) -> bool:
+    """Whether the page's text is what its labels hold: not if they are mere teasers beside a text."""
+    longest = now = outside = 0
+    for text, _, _, chrome, inside in parts:
+        if not inside:
+            now = 0
+        if text is not None and not chrome:
+            if inside:
+                now += len(text.split())
+                longest = max(longest, now)
+            else:
+                outside += len(text.split())
+    return longest > 0 and (longest >= TEASER or outside <= longest * TEXT)
 
 
 def main_text(page: str, weights: PageWeights) -> str:
     parts, best, total, start, region = list(read_page(page)), 0.0, 0.0, 0, (0, 0)
-    for k, (text, _, kind, chrome, _) in enumerate(parts):
-        if total <= 0:
-            total, start = 0.0, k
-        total += weights.score(text, kind, chrome)
-        if total > best:
-            best, region = total, (start, k + 1)
+    if labelled_text(parts):
+        # tags outside stay, as they end the blocks inside
+        parts = [part for part in parts if part[0] is None or part[4]]
+        region = (0, len(parts))
+    else:
+        for k, (text, _, kind, chrome, _) in enumerate(parts):
+            if total <= 0:
+                total, start = 0.0, k
+            total += weights.score(text, kind, chrome)
+            if total > best:
+                best, region = total, (start, k + 1)
     blocks, now = [], []
     for text, name, _, chrome, _ in [*parts[region[0]:region[1]], (None, "p", "p", False, False)]:
         if text is not None:
@@ -135,21 +159,19 @@ def fit_weights(pages: DataFrame) -> PageWeights:
     """Weights from all labelled pages, whose words and tags are counted where they lie."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            total, longest = Counter(), 0
+            total = Counter()
             for page in batch.column("html").to_pylist():
-                counts, words = count_parts(page)
-                total += counts
-                longest = max(longest, words)
-            rows = [(*key, n, longest) for key, n in total.items()]
+                total.update(count_parts(page))
+            rows = [(*key, n) for key, n in total.items()]
             yield pa.record_batch([pa.array(c, t) for c, t in zip(
-                list(zip(*rows)) or [()] * 5, (pa.string(), pa.string(), pa.bool_(), pa.int64(), pa.int64()))],
-                ["sort", "kind", "inside", "n", "longest"])
+                list(zip(*rows)) or [()] * 4, (pa.string(), pa.string(), pa.bool_(), pa.int64()))],
+                ["sort", "kind", "inside", "n"])
 
     labelled = pages.where("html rlike '(?i)<(article|main)[ >]'").select("html")
-    rows = (labelled.mapInArrow(count, "sort string, kind string, inside boolean, n bigint, longest bigint")
-            .groupBy("sort", "kind", "inside").agg(F.sum("n").alias("n"), F.max("longest").alias("longest"))
+    rows = (labelled.mapInArrow(count, "sort string, kind string, inside boolean, n bigint")
+            .groupBy("sort", "kind", "inside").agg(F.sum("n").alias("n"))
             .orderBy(F.desc("n"), "sort", "kind", "inside").limit(10_000).collect())
-    return PageWeights({(r.sort, r.kind, r.inside): r.n for r in rows}, max((r.longest for r in rows), default=0))
+    return PageWeights({(r.sort, r.kind, r.inside): r.n for r in rows})
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

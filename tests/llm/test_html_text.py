@@ -29,3 +29,20 @@ def test_nested_labels(spark):
     paragraphs = [f"Paragraph {k} of this made-up page" for k in range(5)]
     page = f"<body><p>Sign in</p><main><article><p>{'</p><p>'.join(paragraphs)}</p></article></main><p>Bye</p></body>"
     assert texts(spark, [page] * 3) == ["\n".join(paragraphs)] * 3
+
+
+def test_a_long_comment_elsewhere_costs_nothing(spark):
+    # made-up pages, one with a very long reader comment outside the article
+    paragraphs = [f"Paragraph {k} has a few made-up words" for k in range(8)]
+    article = f"<article><p>{'</p><p>'.join(paragraphs)}</p></article>"
+    comment = "<section>" + f"<p>{'word ' * 2000}</p>" + "<p>Me too</p>" * 9 + "</section>"
+    pages = [article] * 20 + [article + comment] + [article.replace("article>", "div>")]
+    assert texts(spark, pages) == ["\n".join(paragraphs)] * len(pages)
+
+
+def test_a_teaser_is_not_the_text(spark):
+    # a made-up page whose only labelled part points to another one
+    page = f"<div><p>{'word ' * 300}</p><p>{'more ' * 300}</p></div><article><h3>Read this too</h3></article>"
+    article = f"<article><p>{'text ' * 300}</p><p>{'text ' * 300}</p></article>"
+    text = texts(spark, [page, *[article] * 5])[0]
+    assert text.split()[:600] == ["word"] * 300 + ["more"] * 300
