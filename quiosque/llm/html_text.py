@@ -40,12 +40,28 @@ CHROME = frozenset("nav header footer aside form button select menu dialog".spli
 CHROME_HINT = re.compile(r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|footer|menu|"
                          r"nav|navbar|navigation|newsletter|notice|popup|promo|related|replies|share|sidebar|"
                          r"social|sponsor\w*|subscribe)(?:$|[\s_-])", re.I)
+TEXT_HINT = re.compile(r"(?:^|[\s_-])(?:article|body|content|entry|main|post|prose|story|text)(?:$|[\s_-])", re.I)
+# kinds are told apart only among these, so that their number doesn't grow with the pages
+ELEMENTS = INLINE | VOID | CHROME | LABELS | frozenset(
+    "address blockquote body caption center dd details dir div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 head "
+    "hgroup html label legend li math object ol optgroup option p picture pre rp rt ruby search section summary table "
+    "tbody td tfoot th thead tr ul video audio canvas".split())
 
 MOST_COST = 5.0     # of a tag, in words
 TEASER = 25         # words; a shorter label is not believed beside TEXT times as many words outside
 TEXT = 20
 
 
+def kind_of(name: str, hints: list[str]) -> str:
+    """The element's name, and whether its class, id or role is a word usual for text or for chrome."""
+    if name not in ELEMENTS:
+        return "other"
+    if name in INLINE or not hints:
+        return name
+    return name + (".chrome" if any(map(CHROME_HINT.search, hints)) else
+                   ".text" if any(map(TEXT_HINT.search, hints)) else "")
+
+
 def read_page(page: str) -> Iterator[tuple[str | None, str, str, bool, bool]]:
     """The page's parts: (None, tag, its kind, chrome, labelled) or (text, "", kind of its element, chrome,
     labelled).  The outermost label's own tags are not labelled."""
@@ -56,14 +72,14 @@ def read_page(page: str) -> Iterator[tuple[str | None, str, str, bool, bool]]:
                 yield part, "", blocks[-1], bool(chrome), labels > 0
             continue
         name = name[1].lower()
-        hint = _HINT.findall(part) if "=" in part else ()
-        kind = f"{name}.{' '.join(hint).lower()}" if hint and name not in INLINE else name
+        hint = _HINT.findall(part) if "=" in part else []
+        kind = kind_of(name, hint)
         if part[1] == "/":
             if name not in INLINE and len(blocks) > 1:
                 blocks.pop()
             if name in LABELS:
                 labels = max(labels - 1, 0)
-            yield None, name, name, bool(chrome), labels > 0
+            yield None, name, kind_of(name, []), bool(chrome), labels > 0
             if chrome and chrome[-1][0] == name:
                 chrome[-1][1] -= 1
                 if not chrome[-1][1]:
@@ -169,8 +185,7 @@ def fit_weights(pages: DataFrame) -> PageWeights:
 
     labelled = pages.where("html rlike '(?i)<(article|main)[ >]'").select("html")
     rows = (labelled.mapInArrow(count, "sort string, kind string, inside boolean, n bigint")
-            .groupBy("sort", "kind", "inside").agg(F.sum("n").alias("n"))
-            .orderBy(F.desc("n"), "sort", "kind", "inside").limit(10_000).collect())
+            .groupBy("sort", "kind", "inside").agg(F.sum("n").alias("n")).collect())
     return PageWeights({(r.sort, r.kind, r.inside): r.n for r in rows})
 
 

@@ -1,4 +1,4 @@
-from quiosque.llm.html_text import extract_text
+from quiosque.llm.html_text import count_parts, extract_text
 
 # made-up pages
 PAGE = """<!DOCTYPE html><html><head><title>t</title><style>p{}</style><script>var t="</p>";</script></head><body>
@@ -46,3 +46,9 @@ def test_a_teaser_is_not_the_text(spark):
     article = f"<article><p>{'text ' * 300}</p><p>{'text ' * 300}</p></article>"
     text = texts(spark, [page, *[article] * 5])[0]
     assert text.split()[:600] == ["word"] * 300 + ["more"] * 300
+
+
+def test_kinds_do_not_grow_with_the_pages():
+    page = '<article id="post-%d" class="x%d"><p id="p%d">A made-up text</p><my-%d>B</my-%d><x%d>C</article>'
+    kinds = [{key[1] for key in count_parts(page.replace("%d", str(i)))} for i in range(50)]
+    assert set.union(*kinds) == kinds[0]
