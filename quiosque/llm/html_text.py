@@ -17,8 +17,9 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import Counter
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from quiosque.llm.arrays import bound_batches
 
-_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|head)\b.*?(?:</\1\s*>|\Z)"
+_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe)(?=[\s/>])[^>]*(?:>|\Z)"
                      r"|<![^>]*>", re.S | re.I)
 _TAG = re.compile(r"(</?[a-zA-Z][^>]*(?:>|\Z))")
 _NAME = re.compile(r"</?([a-zA-Z][\w-]*)")
@@ -46,6 +47,23 @@ ELEMENTS = INLINE | VOID | CHROME | LABELS | frozenset(
     "address blockquote body caption center dd details dir div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 head "
     "hgroup html label legend li math object ol optgroup option p picture pre rp rt ruby search section summary table "
     "tbody td tfoot th thead tr ul video audio canvas".split())
+# in a drawing: its end, another one, a part that may hold HTML, or an element that shows that the end was left out
+_DRAWING = re.compile(rf"<(?:(/svg)|(svg)|(foreignobject|desc)|/?(?:{'|'.join(ELEMENTS - set('a audio canvas font video'.split()))}))"
+                      r"(?=[\s/>])[^>]*>", re.I)
+
+# for a start tag: the open elements that it ends, as their end tags may be left out, and what it doesn't reach beyond
+_CELLS, _LISTS = ("td", "th", "caption", "table", "object"), ("ul", "ol", "menu", "dir")
+ENDS = dict.fromkeys(
+    "address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form h1 h2 h3 h4 "
+    "h5 h6 header hgroup hr main menu nav ol p pre search section summary table ul".split(), (("p",), ("button", *_CELLS)))
+ENDS |= {"body": (("head",), ()), "li": (("li",), (*_LISTS, *_CELLS)), "option": (("option",), ("select",)),
+         "optgroup": (("optgroup", "option"), ("select",)), "tr": (("tr", "caption"), ("table",))}
+ENDS |= dict.fromkeys(("dt", "dd"), (("dt", "dd"), ("dl", *_CELLS)))
+ENDS |= dict.fromkeys(("td", "th"), (("td", "th"), ("tr", "table")))
+ENDS |= dict.fromkeys(("thead", "tbody", "tfoot"), (("thead", "tbody", "tfoot", "caption", "tr"), ("table",)))
+# for an end tag: what it doesn't reach beyond, by default a cell or table
+WITHIN = {"li": (*_LISTS, *_CELLS), "p": ("button", *_CELLS), "body": (), "html": ()} | dict.fromkeys(
+    "table thead tbody tfoot tr td th caption".split(), ("table",))
 
 MOST_COST = 5.0     # of a tag, in words
 TEASER = 25         # words; a shorter label is not believed beside TEXT times as many words outside
@@ -62,42 +80,108 @@ def kind_of(name: str, hints: list[str]) -> str:
                    ".text" if any(map(TEXT_HINT.search, hints)) else "")
 
 
+def visible(page: str) -> str:
+    """The page without comments and elements that are never shown.  One closed in its own start tag ends
+    there, unless an end tag follows before the next such element."""
+    shown, at = [], 0
+    while hidden := _HIDDEN.search(page, at):
+        shown.append(page[at:hidden.start()])
+        at, name, closed = hidden.end(), (hidden[1] or "").lower(), hidden[0].endswith("/>")
+        if name == "svg":
+            at = at if closed else end_of_drawing(page, at)
+        elif name:
+            end = re.compile(rf"<(/{'?' if closed else ''}){name}(?=[\s/>])[^>]*(?:>|\Z)", re.I).search(page, at)
+            if end and end[1]:
+                at = end.end()
+            elif not closed:
+                at = len(page)
+    return " ".join([*shown, page[at:]])
+
+
+def end_of_drawing(page: str, at: int) -> int:
+    depth = 1
+    while depth and (tag := _DRAWING.search(page, at)):
+        at, closed = tag.end(), tag[0].endswith("/>")
+        if tag[1]:
+            depth -= 1
+        elif tag[2]:
+            depth += not closed
+        elif not tag[3]:
+            return tag.start()
+        elif not closed and (end := re.compile(rf"</{tag[3]}\s*>", re.I).search(page, at)):
+            at = end.end()
+    return len(page) if depth else at
+
+
+class OpenElements:
+    """The elements open at one place of a page, outermost first."""
+
+    def __init__(self):
+        self.stack = [("", "body", 0)]              # name, and kind and place of the block
+        self.places = defaultdict(list)             # of each name in the stack
+        self.chrome = []                            # places of the elements that are never text
+
+    def last(self, names: Iterable[str]) -> int:
+        return max((self.places[name][-1] for name in names if self.places.get(name)), default=0)
+
+    def labelled(self) -> bool:
+        return self.last(LABELS) > 0
+
+    def start(self, name: str, kind: str, chrome: bool) -> None:
+        if name in ENDS:
+            names, within = ENDS[name]
+            while (at := self.last(names)) and at > self.last(within):
+                self.cut(at)
+        if name in LABELS:
+            self.chrome.clear()                     # an element that was never closed ends here
+        if name in VOID:
+            return
+        at = len(self.stack)
+        if chrome:
+            self.chrome.append(at)
+        self.places[name].append(at)
+        self.stack.append((name, *self.stack[-1][1:]) if name in INLINE else (name, kind, at))
+
+    def end(self, name: str) -> None:
+        at = self.last((name,))
+        if at and (name in INLINE or name == "form") and self.stack[-1][2] > at:
+            self.places[name].pop()                 # blocks that began in it stay open
+            self.stack[at] = ("", *self.stack[at][1:])
+            k = bisect_left(self.chrome, at)
+            if self.chrome[k:k + 1] == [at]:
+                del self.chrome[k]
+        elif at and at >= self.last(WITHIN.get(name, _CELLS)):
+            self.cut(at)
+
+    def cut(self, at: int) -> None:
+        """End the element at this place and all that it holds."""
+        for name, *_ in self.stack[at:]:
+            if name:
+                self.places[name].pop()
+        del self.stack[at:]
+        while self.chrome and self.chrome[-1] >= at:
+            self.chrome.pop()
+
+
 def read_page(page: str) -> Iterator[tuple[str | None, str, str, bool, bool]]:
     """The page's parts: (None, tag, its kind, chrome, labelled) or (text, "", kind of its element, chrome,
     labelled).  The outermost label's own tags are not labelled."""
-    blocks, chrome, labels = ["body"], [], 0
-    for part in _TAG.split(_HIDDEN.sub(" ", page)):
+    elements = OpenElements()
+    for part in _TAG.split(visible(page)):
         if part[:1] != "<" or not (name := _NAME.match(part)):
             if part and not part.isspace():
-                yield part, "", blocks[-1], bool(chrome), labels > 0
+                yield part, "", elements.stack[-1][1], bool(elements.chrome), elements.labelled()
             continue
         name = name[1].lower()
-        hint = _HINT.findall(part) if "=" in part else []
-        kind = kind_of(name, hint)
         if part[1] == "/":
-            if name not in INLINE and len(blocks) > 1:
-                blocks.pop()
-            if name in LABELS:
-                labels = max(labels - 1, 0)
-            yield None, name, kind_of(name, []), bool(chrome), labels > 0
-            if chrome and chrome[-1][0] == name:
-                chrome[-1][1] -= 1
-                if not chrome[-1][1]:
-                    chrome.pop()
+            elements.end(name)
+            yield None, name, kind_of(name, []), bool(elements.chrome), elements.labelled()
             continue
-        if name in LABELS:
-            chrome.clear()                    # an element that was never closed ends here
-        if name not in VOID:
-            if chrome and chrome[-1][0] == name:
-                chrome[-1][1] += 1
-            elif name in CHROME or any(map(CHROME_HINT.search, hint)):
-                chrome.append([name, 1])
-        if name not in INLINE:
-            if blocks[-1] == "p" or len(blocks) > 200:
-                blocks.pop()                  # a new block ends a paragraph
-            blocks.append(kind)
-        yield None, name, kind, bool(chrome), labels > 0
-        labels += name in LABELS
+        hint = _HINT.findall(part) if "=" in part else []
+        kind, labelled = kind_of(name, hint), elements.labelled()
+        if not part.endswith("/>"):
+            elements.start(name, kind, name in CHROME or any(map(CHROME_HINT.search, hint)))
+        yield None, name, kind, bool(elements.chrome), labelled
 
 
 def count_parts(page: str) -> Counter:

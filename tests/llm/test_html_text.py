@@ -52,3 +52,15 @@ def test_kinds_do_not_grow_with_the_pages():
     page = '<article id="post-%d" class="x%d"><p id="p%d">A made-up text</p><my-%d>B</my-%d><x%d>C</article>'
     kinds = [{key[1] for key in count_parts(page.replace("%d", str(i)))} for i in range(50)]
     assert set.union(*kinds) == kinds[0]
+
+
+def test_omitted_end_tags(spark):
+    # made-up pages that leave out end tags
+    pages = ["<head><title>T</title><meta name=a><body><article><p>One<p class=ad>Buy<p>Two</article>",
+             "<title>T</title><head><link rel=a><article><p>One<ul><li class=menu>Go<li>Two</ul></article>",
+             "<article><ul><li>One<li class=menu>Go</ul><table><tr><td class=ad>Buy<td>Two</table></article>",
+             "<article><div><span class=share>Share</div>One<svg/><div class='ad'/><p>Two</article>",
+             "<article><p>One<svg><path/><text>Fig</text></p><p>Two<svg><g><svg></svg></g>Fig</svg></article>",
+             "<article>One<iframe src=a /><br/><script>'</p>'</script><p>Two<form><table><td>Go</form></table></article>",
+             "<article>One<svg><foreignObject><p>Fig</p></foreignObject></svg><dl><dt class=nav>Go<dd>Two</dl></article>"]
+    assert texts(spark, pages) == ["One\nTwo"] * len(pages)
