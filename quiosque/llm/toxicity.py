@@ -18,6 +18,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from quiosque.llm.arrays import SliceHasher, WordPrints, bound_batches, chunks
+from quiosque.llm.arrays import SliceHasher, WordPrints, bound_batches, chunks, text_bytes
 
 SAMPLE = 20_000         # labelled documents that the fit reads
 MOST_TERMS = 5_000      # learned words and word beginnings
@@ -205,9 +206,11 @@ def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in chunks(batches):
             scores = np.full(rows.num_rows, nothing)
-            for k in _suspects(WordPrints(data, offsets), by_size, whole).tolist():
-                text = data[offsets[k]:offsets[k + 1]].tobytes().decode()
-                scores[k] = model.score(text_features(text, model.evidence))
+            # terms are in Unicode lower case, so the texts they are sought in must be too
+            texts = [data[a:b].tobytes().decode(errors="replace").lower() for a, b in pairwise(offsets.tolist())]
+            words = WordPrints(*text_bytes(pa.array(texts, pa.large_string())))
+            for k in _suspects(words, by_size, whole).tolist():
+                scores[k] = model.score(text_features(texts[k], model.evidence))
             yield pa.record_batch({"row": rows.column("row"), "score": pa.array(scores)})
 
     packed = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), "text")

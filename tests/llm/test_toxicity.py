@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from quiosque.llm.toxicity import (
-    FEATURES, MARKERS, clause_features, fit, score_documents, toxicity_job)
+    FEATURES, MARKERS, PRIOR, ToxicityModel, clause_features, fit, score_documents, toxicity_job)
 
 
 def test_transducers_mark_how_a_word_is_used():
@@ -27,6 +27,15 @@ def test_held_out_labels_are_predicted(spark):
     assert right >= 0.9 * (right + counts.get((0, 1), 0)) and right >= 0.9 * (right + counts.get((1, 0), 0))
 
 
+def test_capitals_beyond_ascii_are_found(spark):
+    # made-up insults
+    model = ToxicityModel({"ärgel$": 5.0, "öd": 5.0, "ödm": 5.0}, PRIOR)
+    texts = ["du bist ein ärgel", "du bist ödmig", "ich will dich töten"]
+    docs = spark.createDataFrame([(k, t) for k, text in enumerate(texts) for t in (text, text.upper())], "k int, text string")
+    scores = [r.score for r in score_documents(docs, model).orderBy("row.k").collect()]
+    assert scores[::2] == scores[1::2] and min(scores) > model.score(np.zeros(len(FEATURES)))
+
+
 def test_odd_rows(spark):
     rows = [(k, f"made up words {k // 2} {'rotter' if k % 2 else 'flower'} {k}", k % 2, "c") for k in range(40)]
     docs = spark.createDataFrame(rows + [(None, None, None, None), (1, "", 0, "c"), (1, "", 0, "c")],
