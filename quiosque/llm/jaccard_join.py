@@ -36,7 +36,7 @@ KEYS, ROWS = 20, 3              # keys of a class, and MinHash values in each
 STEP = 12                       # values compared between two looks at the posterior
 TOLERANCE = 1e-6
 BLOCK = 2048                    # classes of one key that a task compares with as many others
-LEVELS = 8                      # a key's classes fall into up to 2 ** LEVELS blocks
+DEALT_BYTES = 16 << 20          # rows that are handed on at once when a key is dealt out
 
 _SEEDS = np.random.default_rng(11).integers(1, 2 ** 63, KEYS * ROWS).astype(np.uint64) | np.uint64(1)
 
@@ -55,6 +55,15 @@ def least_matches(threshold: float = THRESHOLD, tolerance: float = TOLERANCE) ->
     return least
 
 
+def crowded(most: int) -> list[int]:
+    """The counts of classes beyond which a key has twice as many blocks, if no key has more than ``most``.
+    So a block has about ``BLOCK`` classes at most, however many share its key."""
+    counts = []
+    while most > BLOCK << len(counts):
+        counts.append(BLOCK << len(counts))
+    return counts
+
+
 def _sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of all texts, sorted within each text, and where each text's begin."""
     words = WordPrints(data, offsets)
@@ -115,9 +124,9 @@ def _deal(fields):
                 prints, starts = _sets(data, offsets)
                 full, classes, values, keys = _signatures(prints, starts)
                 shared = in_field(fields.value[0], keys)
-                level = sum(in_field(f, keys).astype(int) for f in fields.value[1:])
+                level = sum((in_field(f, keys).astype(int) for f in fields.value[1:]), np.zeros(keys.shape, int))
                 small = (prints >> np.uint64(32)).astype(np.uint32)
-                out = []
+                out, size = [], 0
                 for i in np.flatnonzero(shared.any(1)).tolist():
                     if int(classes[i]) in seen:
                         continue
@@ -126,16 +135,26 @@ def _deal(fields):
                     for k in np.flatnonzero(shared[i]).tolist():
                         blocks = 1 << int(level[i, k])
                         own = int(classes[i]) % blocks
-                        out += [(int(keys[i, k].view(np.int64)), min(own, b) * blocks + max(own, b),
-                                 -1 if b == own else own, k,
-                                 int(classes[i]), values[i].tobytes(), content) for b in range(blocks)]
-                columns = list(zip(*out)) or [()] * 7
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, _DEALT.types)], schema=_DEALT)
+                        for b in range(blocks):
+                            out.append((int(keys[i, k].view(np.int64)), min(own, b) * blocks + max(own, b),
+                                        -1 if b == own else own, k, int(classes[i]), values[i].tobytes(), content))
+                            size += len(content) + values[i].nbytes
+                            if size > DEALT_BYTES:
+                                yield _dealt(out)
+                                out, size = [], 0
+                yield _dealt(out)
     return task
 
 
-_DEALT = pa.schema([("key", pa.int64()), ("cell", pa.int32()), ("block", pa.int32()), ("band", pa.int32()),
+_DEALT = pa.schema([("key", pa.int64()), ("cell", pa.int64()), ("block", pa.int32()), ("band", pa.int32()),
                     ("class", pa.int64()), ("minhash", pa.binary()), ("shingles", pa.binary())])
+
+
+def _dealt(rows: list[tuple]) -> pa.RecordBatch:
+    columns = list(zip(*rows)) or [()] * len(_DEALT)
+    return pa.record_batch([pa.array(c, t) for c, t in zip(columns, _DEALT.types)], schema=_DEALT)
+
+
 _LINKS = "class bigint, links bigint, root bigint"
 
 
@@ -258,11 +277,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     shared = materialize(described.groupBy("class").agg(F.first("keys").alias("keys"))
                          .select(F.explode("keys").alias("key")).groupBy("key").count().where("count > 1"),
                          f"{folder}/keys")
+    most = shared.agg(F.max("count")).first()[0] or 0
     fields = spark.sparkContext.broadcast(
-        [bit_field(shared, "key")] + [bit_field(shared.where(F.col("count") > (BLOCK << n)), "key", 1 << 20)
-                                      for n in range(LEVELS)])
+        [bit_field(shared, "key")] + [bit_field(shared.where(F.col("count") > n), "key", 1 << 20) for n in crowded(most)])
     dealt = texts.select("text").mapInArrow(
-        _deal(fields), "key bigint, cell int, block int, band int, class bigint, minhash binary, shingles binary")
+        _deal(fields), "key bigint, cell bigint, block int, band int, class bigint, minhash binary, shingles binary")
     found = materialize(dealt.repartition("key", "cell").sortWithinPartitions("key", "cell")
                         .mapInArrow(_compare_groups, _LINKS)
                         .groupBy("class", "root").agg(F.sum("links").alias("links")), f"{folder}/links")

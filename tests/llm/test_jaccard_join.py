@@ -1,7 +1,7 @@
 import random
 
 from quiosque.llm import jaccard_join
-from quiosque.llm.jaccard_join import least_matches, near_duplicates
+from quiosque.llm.jaccard_join import BLOCK, crowded, least_matches, near_duplicates
 
 
 def brute_force(rows):
@@ -44,6 +44,12 @@ def test_crowded_keys_are_dealt_over_blocks(spark, monkeypatch):
     assert {r.doc_id: (r.class_id, r.n_links) for r in near_duplicates(docs).collect()} == brute_force(rows)
 
 
+def test_blocks_stay_small_however_many_share_a_key():
+    for most in (0, BLOCK, BLOCK + 1, 2_000_000, 10 ** 9):
+        assert most / 2 ** len(crowded(most)) <= BLOCK
+    assert crowded(BLOCK) == []
+
+
 def test_odd_rows(spark):
     schema = "doc_id bigint, text string, class int, key string"
     docs = spark.createDataFrame([(1, "a b c", 1, "k"), (1, "a b c", 1, "k"), (None, "a b c", 2, None)], schema)
