@@ -23,6 +23,8 @@ LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np
 # digits, letters and all bytes of characters beyond ASCII
 WORD_BYTE = (((_BYTES >= 48) & (_BYTES <= 57)) | ((_BYTES >= 97) & (_BYTES <= 122))
              | ((_BYTES >= 65) & (_BYTES <= 90)) | (_BYTES >= 128))
+# everything but the white space of ASCII
+SOLID_BYTE = (_BYTES != 32) & ((_BYTES < 9) | (_BYTES > 13))
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _VALUES = np.random.default_rng(20240229).integers(1, 2 ** 63, 256).astype(np.uint64) | np.uint64(1)
@@ -97,10 +99,11 @@ class SliceHasher:
         return mix(sums * self.down[:len(sums)])
 
 
-def word_slices(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_slices(data: np.ndarray, offsets: np.ndarray,
+                word_byte: np.ndarray = WORD_BYTE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of all words, and the index of each row's first word (one more at the end)."""
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = WORD_BYTE[data]
+    inside[1:-1] = word_byte[data]
     starts_here = inside[1:-1] & ~inside[:-2]
     ends_here = inside[1:-1] & ~inside[2:]
     edges = offsets[1:-1]
