@@ -150,13 +150,26 @@ def string_column(texts: list[bytes]) -> pa.Array:
     return pa.array(texts, pa.binary()).cast(pa.string())
 
 
+def join_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, first_word: np.ndarray,
+               kept: np.ndarray) -> pa.Array:
+    """Each text's words with an index in ``kept``, joined by single spaces."""
+    text, edges = gather(np.append(data, np.uint8(32)), starts[kept], ends[kept] + 1)
+    text[edges[1:] - 1] = 32
+    offsets = edges[np.searchsorted(kept, first_word)]
+    full = np.diff(offsets) > 0
+    text = np.delete(text, offsets[1:][full] - 1)          # no space after the last word
+    return binary_column(text, offsets - np.append(0, np.cumsum(full))).cast(pa.string())
+
+
 class WordPrints:
     """Fingerprints of the words of many texts, and of runs of neighbouring words."""
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray):
-        """``first_word`` indexes each text's first word, with one entry more at the end."""
-        self.data = LOWER[data]
-        self.starts, self.ends, self.first_word = word_slices(data, offsets)
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, unchanged: bool = False):
+        """``first_word`` indexes each text's first word, with one entry more at the end.  ``unchanged``
+        words keep their case and all that stands between white space."""
+        self.data = data if unchanged else LOWER[data]
+        self.starts, self.ends, self.first_word = word_slices(
+            data, offsets, SOLID_BYTE if unchanged else WORD_BYTE)
         self.words = SliceHasher(self.data)(self.starts, self.ends)
         self.sums = np.zeros(len(self.words) + 1, np.uint64)
         np.cumsum(self.words * _power("up", len(self.words)), out=self.sums[1:])
@@ -166,8 +179,12 @@ class WordPrints:
         sizes = np.diff(self.first_word)
         last = np.repeat(self.first_word[1:], sizes)
         at = np.flatnonzero(last - np.arange(len(last)) >= length)
-        sums = (self.sums[at + length] - self.sums[at]) * _power("down", len(self.sums))[at]
-        return mix(sums + np.uint64(length)), at
+        return self.between(at, at + length), at
+
+    def between(self, first: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        """Fingerprints of the words from ``first`` up to ``stop``."""
+        sums = (self.sums[stop] - self.sums[first]) * _power("down", len(self.sums))[first]
+        return mix(sums + (stop - first).astype(np.uint64))
 
     def text(self, first: int, stop: int) -> str:
         """Some words in lower case with one space between them."""

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quiosque.llm.arrays import (
-    SOLID_BYTE, SliceHasher, binary_column, bound_batches, chunks, first_seen, gather, word_slices)
+    SOLID_BYTE, SliceHasher, bound_batches, chunks, first_seen, join_words, word_slices)
 
 MIN_LENGTH = 6
 MIN_EXPONENT = 4
@@ -153,12 +153,6 @@ def _collapse(min_length: int, min_exponent: int):
             np.add.at(change, start + period, 1)
             np.add.at(change, stop, -1)
             kept = np.flatnonzero(np.cumsum(change)[place] == 0)
-            text, edges = gather(np.append(data, np.uint8(32)), starts[kept], ends[kept] + 1)
-            text[edges[1:] - 1] = 32
-            ends_at = edges[np.searchsorted(kept, first_word)]
-            full = np.flatnonzero(np.diff(ends_at))
-            text = np.delete(text, ends_at[full + 1] - 1)          # no space after the last word
-            ends_at = ends_at - np.append(0, np.cumsum(np.diff(ends_at) > 0))
 
             runs = pa.StructArray.from_arrays(
                 [pa.array(x, pa.int64()) for x in (start - heads[owner] - 1, stop - start, period)],
@@ -167,7 +161,7 @@ def _collapse(min_length: int, min_exponent: int):
                 "row": rows.column("row"), "n_words": pa.array(sizes, pa.int64()),
                 "runs": pa.ListArray.from_arrays(
                     pa.array(np.searchsorted(owner, np.arange(len(sizes) + 1)), pa.int32()), runs),
-                "collapsed": binary_column(text, ends_at).cast(pa.string())})
+                "collapsed": join_words(data, starts, ends, first_word, kept)})
     return task
 
 
