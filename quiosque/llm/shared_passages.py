@@ -32,14 +32,14 @@ from quiosque.llm.arrays import (
     SOLID_BYTE, WordPrints, binary_column, bound_batches, chunks, gather, join_words, sliding_min, word_slices)
 
 WINDOW = 13
-SEED = 7
+SEED = 5
 COMMON = 1 << 14            # a common seed starts at more than one in so many words
-PRINT_BYTES = 6             # of an extension's fingerprint; its anchor's tells more
+PRINT_BYTES = 5             # of an extension's fingerprint; only extensions of one anchor are compared
 
 _LOW = np.uint64((1 << 22) - 1)
 _LAST = np.uint64(1 << 63)
 
-_EXTENSIONS = ("anchor bigint, doc_id bigint, text_key int, start int, stop int, windows binary")
+_EXTENSIONS = ("anchor int, doc_id bigint, text_key int, start int, stop int, windows binary")
 _PASSAGES = "doc_id bigint, text_key int, start int, stop int"
 
 
@@ -118,8 +118,8 @@ def _extend(common):
             left = np.flatnonzero(~repeats)
             take = pa.array(owner[left])
             yield pa.record_batch({
-                "anchor": pa.array(anchors[left].view(np.int64)), "doc_id": ids.take(take), "text_key": keys.take(take),
-                "start": pa.array(start[left], pa.int32()), "stop": pa.array(stop[left], pa.int32()),
+                "anchor": pa.array((anchors[left] >> np.uint64(32)).astype(np.uint32).view(np.int32)), "doc_id": ids.take(take), "text_key": keys.take(take),
+                "start": pa.array(start[left], pa.int32()), "stop": pa.array(np.zeros(len(left), np.int32)),
                 "windows": binary_column(*gather(packed, edges[left], edges[left + 1]))})
             again = np.flatnonzero(repeats)
             if len(again):
@@ -129,7 +129,7 @@ def _extend(common):
                 heads = np.flatnonzero(new)
                 take = pa.array(owner[again[heads]])
                 yield pa.record_batch({
-                    "anchor": keys.take(take).cast(pa.int64()), "doc_id": ids.take(take), "text_key": keys.take(take),
+                    "anchor": keys.take(take), "doc_id": ids.take(take), "text_key": keys.take(take),
                     "start": pa.array(start[again[heads]], pa.int32()),
                     "stop": pa.array(stop[again[np.append(heads[1:], len(again)) - 1]], pa.int32()),
                     "windows": pa.nulls(len(heads), pa.binary())})

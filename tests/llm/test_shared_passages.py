@@ -68,7 +68,7 @@ def test_common_phrases_are_known(spark):
     phrase = "all rights are reserved by the owner of this site"
     rows = [(f"{phrase} {' '.join(f'w{i}x{k}' for k in range(60))}",) for i in range(400)]
     docs = spark.createDataFrame(rows, "text string").repartition(3)
-    assert len(shared_passages.common_seeds(docs)) == 4
+    assert len(shared_passages.common_seeds(docs)) == 10 - shared_passages.SEED + 1
 
 
 def test_empty_table_and_clashing_columns(spark):
