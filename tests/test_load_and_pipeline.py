@@ -18,12 +18,24 @@ def test_raw_zone_load_keeps_every_row(spark, odd):
     assert rows["truck"].rows_quarantined == 0
 
 
-def test_csv_round_trip_with_quoted_json(spark, sf001):
+@pytest.mark.parametrize("table", ["menu", "customer_loyalty", "order_header"])
+def test_csv_round_trip(spark, odd, table):
     ws = new_workspace(spark, "t_csv")
-    menu = spark.read.parquet(f"{sf001}/menu.parquet")
-    menu.write.option("quote", '"').option("escape", '"').csv(f"{ws}/staged/menu")
-    back = st.read_staged(spark, f"{ws}/staged/menu", "menu", fmt="csv")
-    assert sorted(rows_of(back)) == sorted(rows_of(menu))
+    rows = spark.read.parquet(f"{odd}/{table}.parquet")
+    st.write_csv(rows, f"{ws}/staged")
+    assert sorted(rows_of(st.read_staged(spark, f"{ws}/staged", table, fmt="csv")), key=repr) == \
+        sorted(rows_of(rows), key=repr)
+
+
+def test_csv_keeps_odd_texts_and_tells_null_from_empty(spark):
+    ws = new_workspace(spark, "t_csv_odd")
+    texts = [None, "", " ", "  a b ", "\t", 'say "hi"', '"', '""', "a,b", "a\nb", "a\r\nb", "\r", "\\", "\\N", "null", "#x", "é", "'",
+             ",", "\n"]
+    rows = spark.createDataFrame([(i, x, x, x, x, x, x) for i, x in enumerate(texts)], st.schema_of("franchise"))
+    st.write_csv(rows, f"{ws}/staged")
+    loader = st.RawZoneLoader(spark, f"{ws}/raw")
+    assert loader.load("franchise", f"{ws}/staged", fmt="csv") == len(texts)
+    assert {r.franchise_id: r.first_name for r in loader.read_table("franchise").collect()} == dict(enumerate(texts))
 
 
 def test_wrong_columns_are_rejected(spark, sf001):
@@ -41,18 +53,58 @@ def test_wrong_columns_are_rejected(spark, sf001):
         st.read_staged(spark, ws_csv, "truck", fmt="csv").collect()
 
 
-def test_reload_after_stop_loads_each_file_once(spark, odd):
+@pytest.mark.parametrize("fmt", ["parquet", "csv"])
+def test_reload_after_stop_loads_each_file_once(spark, odd, monkeypatch, fmt):
     ws = new_workspace(spark, "t_reload")
     table = "order_detail"
     df = spark.read.parquet(f"{odd}/{table}.parquet")
-    stage_files(df, f"{ws}/staged", 3)
+
+    def stage(rows, files):
+        if fmt == "csv":
+            st.write_csv(rows.repartition(files), f"{ws}/staged")
+        else:
+            rows.repartition(files).write.mode("append").parquet(f"{ws}/staged")
+    stage(df, 3)
+    loader = st.RawZoneLoader(spark, f"{ws}/raw")
+    record, batches = st.RawZoneLoader._record, []
+
+    def stop_at_the_second(self, table, files, batch):
+        batches.append(batch)
+        if batch == 1:
+            raise RuntimeError("stopped")
+        record(self, table, files, batch)
+    with monkeypatch.context() as patch:
+        patch.setattr(st.RawZoneLoader, "_record", stop_at_the_second)
+        with pytest.raises(RuntimeError, match="stopped"):
+            loader.load(table, f"{ws}/staged", fmt, max_files_per_batch=1)
+    assert batches == [0, 1] and 0 < loader.read_table(table).count() < df.count()
+    loader.load(table, f"{ws}/staged", fmt, max_files_per_batch=1)
+    assert loader.load(table, f"{ws}/staged", fmt) == 0
+    assert sorted(rows_of(loader.read_table(table)), key=repr) == sorted(rows_of(df), key=repr)
+    stage(df.limit(10), 1)                                   # a new file arrives
+    assert loader.load(table, f"{ws}/staged", fmt) == 10
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "csv"])
+def test_files_that_do_not_fit_are_left_out_whole(spark, odd, fmt):
+    ws = new_workspace(spark, "t_misfit")
+    rows = spark.read.parquet(f"{odd}/customer_loyalty.parquet").limit(50).coalesce(1)
     loader = st.RawZoneLoader(spark, f"{ws}/raw")
-    loader.load(table, f"{ws}/staged", max_files_per_batch=1, stop_after_batches=2)
-    loader.load(table, f"{ws}/staged", max_files_per_batch=1)
-    assert loader.load(table, f"{ws}/staged") == 0
-    assert loader.read_table(table).count() == df.count()
-    stage_files(df.limit(10), f"{ws}/staged", 1, seed=9)     # a new file arrives
-    assert loader.load(table, f"{ws}/staged") == 10
+    assert loader.read_table("customer_loyalty").count() == 0
+    if fmt == "csv":
+        st.write_csv(rows, f"{ws}/staged")
+        # most rows fit: only one has a column too many
+        text = [r.value for r in spark.read.text(f"{ws}/staged").collect()]
+        spark.createDataFrame([(x,) for x in text[:5] + [text[5] + ",x"]], "value string").coalesce(1).write.mode(
+            "append").text(f"{ws}/staged")
+    else:
+        rows.write.parquet(f"{ws}/staged")
+        rows.withColumnRenamed("e_mail", "mail").write.mode("append").parquet(f"{ws}/staged")
+        rows.drop("city").write.mode("append").parquet(f"{ws}/staged")
+    for _ in range(2):
+        with pytest.raises(st.SchemaMismatch, match="not loaded"):
+            loader.load("customer_loyalty", f"{ws}/staged", fmt)
+        assert sorted(rows_of(loader.read_table("customer_loyalty")), key=repr) == sorted(rows_of(rows), key=repr)
 
 
 def test_medallion_equals_recompute_and_rerun_changes_nothing(spark, odd):
