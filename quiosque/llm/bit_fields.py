@@ -1,7 +1,7 @@
-"""Sets of 64-bit fingerprints as bit fields of a fixed size, small enough to send to every task.
+"""Sets of 64-bit fingerprints as bit fields, small enough to send to every task.
 
-Each fingerprint sets two bits.  A field may hold some fingerprints too many, never one too few: it only spares later steps rows that
-cannot matter.
+Each fingerprint sets two bits.  A field may hold some fingerprints too many, never one too few: it only
+spares later steps rows that cannot matter.
 """
 
 from __future__ import annotations
@@ -11,6 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BITS = 1 << 24          # 2 MB
+MOST_BITS = 1 << 30     # 128 MB
+
+
+def bits_for(count: int) -> int:
+    """Size of a field that takes ``count`` fingerprints for at most one other in fifty: up to 128 MB."""
+    return min(MOST_BITS, max(1 << 16, 1 << int(16 * count).bit_length()))
 
 
 def bit_field(prints: DataFrame, column: str, bits: int = BITS) -> np.ndarray:
@@ -19,10 +25,9 @@ def bit_field(prints: DataFrame, column: str, bits: int = BITS) -> np.ndarray:
     words = (prints.select(F.explode(cells).alias("cell"))
              .select(F.shiftright("cell", 6).alias("word"),
                      F.expr("shiftleft(1L, CAST(cell % 64 AS INT))").alias("bit"))
-             .groupBy("word").agg(F.bit_or("bit").alias("bits")).collect())
+             .groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow())
     field = np.zeros(bits // 64, np.int64)
-    for word, value in words:
-        field[word] = value
+    field[words.column("word").to_numpy()] = words.column("bits").to_numpy()
     return field.view(np.uint64)
 
 

@@ -3,13 +3,15 @@
 1. Documents with equal shingle sets are copies and form a class; only classes are compared.
 2. A class has MinHash values, taken three at a time as keys.  Classes that share a key are candidates.
    At 0.8, all 20 keys of a pair differ with a probability below one in a million.
-3. For a pair of candidates, equal MinHash values are counted batch by batch.  As soon as the posterior
-   probability of reaching the threshold falls below ``TOLERANCE``, the pair is dropped.
-4. The pairs that are left are compared exactly, and linked classes are joined into groups.
+3. Classes first meet under each key that they share with their MinHash values alone.  For a pair of
+   candidates, equal values are counted batch by batch.  As soon as the posterior probability of reaching the
+   threshold falls below ``TOLERANCE``, the pair is dropped; a pair that stays does so under its first key.
+4. Only where a class has a pair left are its shingles sent too.  There the pairs are compared exactly, and
+   linked classes are joined into groups.
 
 A key that very many classes share is dealt out: its classes fall into blocks, and each pair of blocks
-is a task's work of its own.  Tasks return a row per class with its number of links, not the pairs, so
-the output of a large group of near copies stays as small as the group.
+is a task's work of its own.  Tasks return a row per class, with the places where it has pairs or its number
+of links, not the pairs, so the output of a large group of near copies stays as small as the group.
 
 A document of one to four words has one shingle of all its words.  Documents without words (also null
 texts) are linked to nothing; each is its own class unless a row repeats.
@@ -18,6 +20,7 @@ texts) are linked to nothing; each is its own class unless a row repeats.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 from math import comb
 
 import numpy as np
@@ -26,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quiosque.llm.arrays import WordPrints, bound_batches, chunks, mix
-from quiosque.llm.bit_fields import bit_field, in_field
+from quiosque.llm.bit_fields import bit_field, bits_for, in_field
 from quiosque.session import new_workspace
 from quiosque.sources.store import materialize
 
@@ -115,8 +118,9 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              pa.array(keys.view(np.int64).ravel()))})
 
 
-def _deal(fields):
-    """A row for each shared key of a class and each task that compares it."""
+def _deal(fields, places=None):
+    """A row for each shared key of a class and each task that compares it; with a field of ``places``, only
+    for those in it, and with the shingles."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen: set[int] = set()
@@ -128,24 +132,37 @@ def _deal(fields):
                 small = (prints >> np.uint64(32)).astype(np.uint32)
                 out, size = [], 0
                 for i in np.flatnonzero(shared.any(1)).tolist():
-                    if int(classes[i]) in seen:
+                    own = int(classes[i])
+                    if own in seen:
                         continue
-                    seen.add(int(classes[i]))
-                    content = small[starts[full[i]]:starts[full[i] + 1]].tobytes()
+                    seen.add(own)
+                    rows = []
                     for k in np.flatnonzero(shared[i]).tolist():
                         blocks = 1 << int(level[i, k])
-                        own = int(classes[i]) % blocks
-                        for b in range(blocks):
-                            out.append((int(keys[i, k].view(np.int64)), min(own, b) * blocks + max(own, b),
-                                        -1 if b == own else own, k, int(classes[i]), values[i].tobytes(), content))
-                            size += len(content) + values[i].nbytes
-                            if size > DEALT_BYTES:
-                                yield _dealt(out)
-                                out, size = [], 0
+                        block, key = own % blocks, int(keys[i, k].view(np.int64))
+                        rows += [(key, min(block, b) * blocks + max(block, b), -1 if b == block else block, k, own)
+                                 for b in range(blocks)]
+                    content = None
+                    if places is not None:
+                        held = in_field(places.value, np.array([_place(r[0], r[1], own) for r in rows], np.int64).view(np.uint64))
+                        rows = [r for r, there in zip(rows, held.tolist()) if there]
+                        content = small[starts[full[i]]:starts[full[i] + 1]].tobytes()
+                    minhash = values[i].tobytes()
+                    for row in rows:
+                        out.append((*row, minhash, content))
+                        size += len(minhash) + len(content or b"")
+                        if size > DEALT_BYTES:
+                            yield _dealt(out)
+                            out, size = [], 0
                 yield _dealt(out)
     return task
 
 
+def _place(key: int, cell: int, own: int) -> int:
+    """Fingerprint of a class in one task's work; integers have the same hash in all processes."""
+    return hash((key, cell, own))
+
+
 _DEALT = pa.schema([("key", pa.int64()), ("cell", pa.int64()), ("block", pa.int32()), ("band", pa.int32()),
                     ("class", pa.int64()), ("minhash", pa.binary()), ("shingles", pa.binary())])
 
@@ -155,9 +172,6 @@ def _dealt(rows: list[tuple]) -> pa.RecordBatch:
     return pa.record_batch([pa.array(c, t) for c, t in zip(columns, _DEALT.types)], schema=_DEALT)
 
 
-_LINKS = "class bigint, links bigint, root bigint"
-
-
 def _exact(sets: list[np.ndarray], threshold: float) -> np.ndarray:
     """Which of the sets reach the threshold with each other."""
     sizes = np.array([len(s) for s in sets])
@@ -172,11 +186,11 @@ def _exact(sets: list[np.ndarray], threshold: float) -> np.ndarray:
     return common >= threshold * (sizes[:, None] + sizes - common) - 1e-4
 
 
-def compare(band: int, blocks: np.ndarray, minhash: np.ndarray, shingles: list[bytes],
-            threshold: float = THRESHOLD) -> np.ndarray:
-    """Links among the classes of one key, each pair only under the first key that it shares."""
-    n = len(minhash)
-    left, right = np.triu_indices(n, 1)
+def candidates(band: int, blocks: np.ndarray, minhash: np.ndarray,
+               threshold: float = THRESHOLD) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs among the classes of one key that may reach the threshold, each only under the first key that
+    it shares."""
+    left, right = np.triu_indices(len(minhash), 1)
     if blocks[0] >= 0:                       # two blocks: pairs within one are compared elsewhere
         apart = blocks[left] != blocks[right]
         left, right = left[apart], right[apart]
@@ -189,7 +203,12 @@ def compare(band: int, blocks: np.ndarray, minhash: np.ndarray, shingles: list[b
         equal += (minhash[left, stop - STEP:stop] == minhash[right, stop - STEP:stop]).sum(1)
         stay = equal >= least
         left, right, equal = left[stay], right[stay], equal[stay]
-    links = np.zeros((n, n), bool)
+    return left, right
+
+
+def compare(left: np.ndarray, right: np.ndarray, shingles: list[bytes], threshold: float = THRESHOLD) -> np.ndarray:
+    """Which of these pairs reach the threshold, as a table of all classes."""
+    links = np.zeros((len(shingles),) * 2, bool)
     if len(left):
         used = np.unique(np.concatenate([left, right]))
         near = _exact([np.frombuffer(shingles[i], np.uint32) for i in used.tolist()], threshold)
@@ -198,41 +217,51 @@ def compare(band: int, blocks: np.ndarray, minhash: np.ndarray, shingles: list[b
     return links
 
 
-def _compare_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    out = []
+def _find_places(key: tuple[int, int], group: dict[int, tuple], left: np.ndarray, right: np.ndarray) -> list[tuple]:
+    """The classes that have a candidate here."""
+    classes = list(group)
+    return [(_place(*key, classes[i]),) for i in np.unique(np.concatenate([left, right])).tolist()]
+
 
-    def flush(group: dict[int, tuple]) -> None:
+def _link(key: tuple[int, int], group: dict[int, tuple], left: np.ndarray, right: np.ndarray) -> list[tuple]:
+    """Linked classes with their number of links and the least class that these lead to."""
+    links = compare(left, right, [r[3] for r in group.values()])
+    linked = np.flatnonzero(links.any(1))
+    classes = np.array(list(group))
+    root = classes.copy()
+    while len(linked):
+        lower = np.array([min(root[i], root[links[i]].min()) for i in linked.tolist()])
+        if np.array_equal(lower, root[linked]):
+            break
+        root[linked] = lower
+    return list(zip(classes[linked].tolist(), links.sum(1)[linked].tolist(), root[linked].tolist()))
+
+
+def _meet(work, names: list[str]):
+    """Hand each group of classes under one key, with its candidates, to ``work``."""
+    def flush(key: tuple[int, int] | None, group: dict[int, tuple]) -> list[tuple]:
         if len(group) < 2:
-            return
+            return []
         rows = list(group.values())
-        links = compare(rows[0][1], np.array([r[0] for r in rows]),
-                        np.frombuffer(b"".join(r[2] for r in rows), np.uint32).reshape(len(rows), -1),
-                        [r[3] for r in rows])
-        linked = np.flatnonzero(links.any(1))
-        if not len(linked):
-            return
-        classes = np.array(list(group))
-        root = classes.copy()
-        while True:                           # the least class that links lead to
-            lower = np.array([min(root[i], root[links[i]].min()) for i in linked.tolist()])
-            if np.array_equal(lower, root[linked]):
-                break
-            root[linked] = lower
-        out.extend(zip(classes[linked].tolist(), links.sum(1)[linked].tolist(), root[linked].tolist()))
-
-    now, group = None, {}
-    for batch in batches:
-        for key, cell, block, band, own, minhash, shingles in zip(*(c.to_pylist() for c in batch.columns)):
-            if (key, cell) != now:
-                flush(group)
-                now, group = (key, cell), {}
-            group[own] = (block, band, minhash, shingles)
-        yield pa.record_batch([pa.array(c, pa.int64()) for c in (list(zip(*out)) or [()] * 3)],
-                              ["class", "links", "root"])
-        out.clear()
-    flush(group)
-    yield pa.record_batch([pa.array(c, pa.int64()) for c in (list(zip(*out)) or [()] * 3)],
-                          ["class", "links", "root"])
+        left, right = candidates(rows[0][1], np.array([r[0] for r in rows]),
+                                 np.frombuffer(b"".join(r[2] for r in rows), np.uint32).reshape(len(rows), -1))
+        return work(key, group, left, right) if len(left) else []
+
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(c, pa.int64()) for c in (list(zip(*rows)) or [()] * len(names))], names)
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, group, out = None, {}, []
+        for batch in batches:
+            for key, cell, block, band, own, minhash, shingles in zip(*(c.to_pylist() for c in batch.columns)):
+                if (key, cell) != now:
+                    out += flush(now, group)
+                    now, group = (key, cell), {}
+                group[own] = (block, band, minhash, shingles)
+            yield batch_of(out)
+            out = []
+        yield batch_of(out + flush(now, group))
+    return task
 
 
 def connect(edges: DataFrame, folder: str) -> DataFrame:
@@ -246,7 +275,7 @@ def connect(edges: DataFrame, folder: str) -> DataFrame:
                        .union(edges.select("root", "class")).distinct(), f"{folder}/edges")
     labels = materialize(both.groupBy("a").agg(F.min("b").alias("label"))
                          .select("a", F.least("a", "label").alias("label")), f"{folder}/labels-0")
-    for turn in range(1, 100):
+    for turn in count(1):
         around = (both.join(labels.withColumnRenamed("a", "b"), "b").groupBy("a").agg(F.min("label").alias("near"))
                   .join(labels, "a").select("a", "label", F.least("near", "label").alias("near")))
         jumped = around.join(labels.select(F.col("a").alias("near"), F.col("label").alias("further")), "near")
@@ -256,7 +285,6 @@ def connect(edges: DataFrame, folder: str) -> DataFrame:
         labels = after.select("a", "label")
         if not after.where("moved").head(1):
             return labels
-    raise RuntimeError("components did not settle")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -277,13 +305,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     shared = materialize(described.groupBy("class").agg(F.first("keys").alias("keys"))
                          .select(F.explode("keys").alias("key")).groupBy("key").count().where("count > 1"),
                          f"{folder}/keys")
-    most = shared.agg(F.max("count")).first()[0] or 0
+    most, n_keys = shared.agg(F.max("count"), F.count("*")).first()
+    levels = [shared.where(F.col("count") > n) for n in crowded(most or 0)]
     fields = spark.sparkContext.broadcast(
-        [bit_field(shared, "key")] + [bit_field(shared.where(F.col("count") > n), "key", 1 << 20) for n in crowded(most)])
-    dealt = texts.select("text").mapInArrow(
-        _deal(fields), "key bigint, cell bigint, block int, band int, class bigint, minhash binary, shingles binary")
-    found = materialize(dealt.repartition("key", "cell").sortWithinPartitions("key", "cell")
-                        .mapInArrow(_compare_groups, _LINKS)
+        [bit_field(shared, "key", bits_for(n_keys))] + [bit_field(x, "key", bits_for(x.count())) for x in levels])
+
+    def dealt(places=None) -> DataFrame:
+        return (texts.select("text").mapInArrow(_deal(fields, places),
+                                                "key bigint, cell bigint, block int, band int, class bigint, "
+                                                "minhash binary, shingles binary")
+                .repartition("key", "cell").sortWithinPartitions("key", "cell"))
+    left = materialize(dealt().mapInArrow(_meet(_find_places, ["place"]), "place bigint"), f"{folder}/places")
+    places = spark.sparkContext.broadcast(bit_field(left, "place", bits_for(left.count())))
+    found = materialize(dealt(places).mapInArrow(_meet(_link, ["class", "links", "root"]),
+                                                 "class bigint, links bigint, root bigint")
                         .groupBy("class", "root").agg(F.sum("links").alias("links")), f"{folder}/links")
     groups = connect(found, folder).withColumnRenamed("a", "class")
     links = found.groupBy("class").agg(F.sum("links").alias("n_links"))
