@@ -1,15 +1,16 @@
-"""The main text of HTML pages: what their label holds, or else the region with the highest score.
+"""The main text of HTML pages: the region with the highest score.
 
-Many pages label their text with an ``article`` or ``main`` element, and that is their text.  The label is
-not believed if it holds next to nothing of the page, as a teaser does.
+A page is a row of words and tags.  Words score above zero and tags below, so a stretch of prose scores high
+and menus, full of tags, score low.  The region with the maximal sum comes from one linear scan.
 
-Any other page is a row of words and tags.  Words score above zero and tags below, so a stretch of prose
-scores high and menus, full of tags, score low.  The region with the maximal sum comes from one linear scan.
+The weights come from pages that label their text with an ``article`` or ``main`` element.  A word scores by
+how often words in the same kind of element stand inside the label.  A tag costs the log-odds of standing
+outside, within fixed bounds, so neither the number of pages nor a single long one raises the costs.
 
-The weights come from the labelled pages.  A word scores by how often words in the same kind of element
-stand inside the label.  A tag costs the log-odds of standing outside, within fixed bounds, so neither the
-number of pages nor a single long one raises the costs.  Elements that are never text (forms, scripts,
-adverts, notices, reader comments) are left out.
+A page's own label adds to the score: words inside count in full and tags there cost nothing, so a short
+article holds its own against long comments below it.  Words outside then score below zero and are left out.
+A label that holds no more than headings, as a teaser does, says nothing about the page.  Elements that are
+never text (forms, scripts, adverts, notices, reader comments) are always left out.
 """
 
 from __future__ import annotations
@@ -27,15 +28,18 @@ from pyspark.sql import functions as F
 
 from quiosque.llm.arrays import bound_batches
 
-_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe)(?=[\s/>])[^>]*(?:>|\Z)"
+# the rest of a tag after its name; a quoted value may hold ">"
+_REST = r"""(?:[^>"'=]+|=\s*(?:"[^"]*"|'[^']*')|[="'])*+(?:>|\Z)"""
+_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe)(?=[\s/>])" + _REST +
                      r"|<![^>]*>", re.S | re.I)
-_TAG = re.compile(r"(</?[a-zA-Z][^>]*(?:>|\Z))")
+_TAG = re.compile(rf"(</?[a-zA-Z]{_REST})")
 _NAME = re.compile(r"</?([a-zA-Z][\w-]*)")
 _HINT = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?([^"'>]*)""", re.I)
 # elements within a line of text; all others begin a new block
 INLINE = frozenset("a abbr b bdi bdo br cite code data del dfn em font i ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr img".split())
 LABELS = frozenset(("article", "main"))
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
 VOID = frozenset("br img hr input meta link wbr source area base col embed param track".split())
 CHROME = frozenset("nav header footer aside form button select menu dialog".split())
 CHROME_HINT = re.compile(r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|footer|menu|"
@@ -66,8 +70,6 @@ WITHIN = {"li": (*_LISTS, *_CELLS), "p": ("button", *_CELLS), "body": (), "html"
     "table thead tbody tfoot tr td th caption".split(), ("table",))
 
 MOST_COST = 5.0     # of a tag, in words
-TEASER = 25         # words; a shorter label is not believed beside TEXT times as many words outside
-TEXT = 20
 
 
 def kind_of(name: str, hints: list[str]) -> str:
@@ -95,7 +97,7 @@ def visible(page: str) -> str:
                 at = end.end()
             elif not closed:
                 at = len(page)
-    return " ".join([*shown, page[at:]])
+    return "".join([*shown, page[at:]])
 
 
 def end_of_drawing(page: str, at: int) -> int:
@@ -206,44 +208,30 @@ class PageWeights:
             elif inside + outside:
                 self.words[kind] = inside / (inside + outside) - 0.05     # long texts outside don't pay for tags
 
-    def score(self, text: str | None, kind: str, chrome: bool) -> float:
+    def score(self, text: str | None, name: str, kind: str, chrome: bool, inside: bool | None) -> float:
+        """``inside`` says on which side of the page's label a part stands, or None without a label."""
         if text is None:
-            return self.tags.get(kind, -0.01 if kind in INLINE else -2.0)
-        return 0.0 if chrome else len(text.split()) * self.words.get(kind, 1.0)
-
-
-def labelled_text(parts: list[tuple[str | None, str, str, bool, bool]]) -> bool:
-    """Whether the page's text is what its labels hold: not if they are mere teasers beside a text."""
-    longest = now = outside = 0
-    for text, _, _, chrome, inside in parts:
-        if not inside:
-            now = 0
-        if text is not None and not chrome:
-            if inside:
-                now += len(text.split())
-                longest = max(longest, now)
-            else:
-                outside += len(text.split())
-    return longest > 0 and (longest >= TEASER or outside <= longest * TEXT)
+            return 0.0 if inside else self.tags.get(kind, -0.01 if name in INLINE else -2.0)
+        if chrome:
+            return 0.0
+        return len(text.split()) * (self.words.get(kind, 1.0) if inside is None else 1.0 if inside else -1.0)
 
 
 def main_text(page: str, weights: PageWeights) -> str:
-    parts, best, total, start, region = list(read_page(page)), 0.0, 0.0, 0, (0, 0)
-    if labelled_text(parts):
-        # tags outside stay, as they end the blocks inside
-        parts = [part for part in parts if part[0] is None or part[4]]
-        region = (0, len(parts))
-    else:
-        for k, (text, _, kind, chrome, _) in enumerate(parts):
-            if total <= 0:
-                total, start = 0.0, k
-            total += weights.score(text, kind, chrome)
-            if total > best:
-                best, region = total, (start, k + 1)
+    parts = list(read_page(page))
+    labelled = any(inside and not chrome and text is not None and kind.split(".")[0] not in HEADINGS
+                   for text, _, kind, chrome, inside in parts)
+    best, total, start, region = 0.0, 0.0, 0, (0, 0)
+    for k, (text, name, kind, chrome, inside) in enumerate(parts):
+        if total <= 0:
+            total, start = 0.0, k
+        total += weights.score(text, name, kind, chrome, inside if labelled else None)
+        if total > best:
+            best, region = total, (start, k + 1)
     blocks, now = [], []
-    for text, name, _, chrome, _ in [*parts[region[0]:region[1]], (None, "p", "p", False, False)]:
+    for text, name, _, chrome, inside in [*parts[region[0]:region[1]], (None, "p", "p", False, False)]:
         if text is not None:
-            if not chrome:
+            if not chrome and (inside or not labelled):
                 now.append(text)
         elif name == "br":
             now.append(" ")

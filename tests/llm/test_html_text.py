@@ -64,3 +64,25 @@ def test_omitted_end_tags(spark):
              "<article>One<iframe src=a /><br/><script>'</p>'</script><p>Two<form><table><td>Go</form></table></article>",
              "<article>One<svg><foreignObject><p>Fig</p></foreignObject></svg><dl><dt class=nav>Go<dd>Two</dl></article>"]
     assert texts(spark, pages) == ["One\nTwo"] * len(pages)
+
+
+def test_a_short_article_above_long_comments(spark):
+    # a made-up page whose reader comments are not marked as such
+    news = "<article><h1>Bridge closed</h1><p>The old bridge is closed until Monday</p></article>"
+    page = f"<body>{news}<section>{'<p>' + 'I never liked that bridge ' * 80 + '</p>'}</section></body>"
+    assert texts(spark, [page] * 3) == ["Bridge closed\nThe old bridge is closed until Monday"] * 3
+
+
+def test_quoted_attributes_and_comments_leave_nothing_behind(spark):
+    pages = ['<article><p>See <a title="a > b" href=x>this</a> and <img alt=\'1>0\'>that</p></article>',
+             "<article><p>foo<!-- c -->, ba<!--x-->r<script a='>'>1</script>s</p></article>",
+             "<article><p>It's <b class=\"x>5 o'clock</b> = noon</p></article>"]
+    assert texts(spark, pages) == ["See this and that", "foo, bars", "It's 5 o'clock = noon"]
+
+
+def test_a_very_long_page(spark):
+    # a made-up table of single words, and a million characters in one paragraph
+    cells = "".join(f"<tr><td>c{i}</td></tr>" for i in range(3000))
+    page = f"<nav><a>Home</a></nav><article><table>{cells}</table><p>{'long ' * 200_000}</p></article>"
+    text = texts(spark, [page])[0].split("\n")
+    assert text[:3000] == [f"c{i}" for i in range(3000)] and len(text[3000]) == 999_999 and len(text) == 3001
