@@ -1,14 +1,15 @@
 """Scores documents for toxicity with a weighted grammar of clauses.
 
-Words are read as signs: an insult, a threat, an address (``you``), a denial (``not``) or reported
-speech (``said``).  Small transducers pass over the signs of a clause one after the other, and each
-marks the insults and threats that stand under its own: aimed at someone, denied, or quoted.  A
-document's score comes from its strongest marked clause, so what counts is how a word is used, not only
-that it occurs.
+Words are read as signs: an insult, a threat in any of its forms, an address (``you``), a denial (``not``)
+or reported speech (``said``).  Small transducers pass over the signs of a clause one after the other, and
+each marks the insults and threats that stand under its own: aimed at someone, before or after the word,
+denied, or quoted.  A document's score comes from its strongest marked clause, so what counts is how a word
+is used, not only that it occurs.
 
 Insults are learned: words and word beginnings that are common in toxic documents and rare in others.
 A term must follow many different words, so what only copies of one text share is not learned.
-They and the weights of the marks are fitted on a sample of at most ``SAMPLE`` labelled documents.
+They and the weights of the marks are fitted on a sample of at most ``SAMPLE`` labelled documents.  The fit
+can't turn a mark around: an aimed threat always adds to a score, and a denial or quotation takes away.
 """
 
 from __future__ import annotations
@@ -27,39 +28,52 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from quiosque.llm.arrays import SliceHasher, WordPrints, bound_batches, chunks, text_bytes
+from quiosque.session import new_workspace
+from quiosque.sources.store import materialize
 
 SAMPLE = 20_000         # labelled documents that the fit reads
-MOST_TERMS = 5_000      # learned words and word beginnings
 LEAST_SHARE = 0.01      # different words before a term, as a share of the sample's toxic documents
 LEAST_PRECISION = 0.9   # of the documents that hold a term, those that are toxic
 STEMS = range(3, 9)     # letters of a word beginning
 THRESHOLD = 0.3
 
-# signs in English, German, French and Spanish
-THREATS = "kill hurt destroy töten umbringen tuer frapper matar golpear".split()
+# signs in English, German, French and Spanish; threats as word stems with their endings
+_THREATS = (("kill hurt destroy murder attack punch", ("", "s", "ed", "ing", "es")),
+            ("töt verletz schlag erschlag umbring", ("e", "est", "et", "en", "t", "ete", "st")),
+            ("tu frapp détruir étrangl", ("e", "er", "erai", "era", "erons", "ez", "ai")),
+            ("mat golpe destru", ("ar", "aré", "ará", "aremos", "o", "iré", "ir")))
+THREATS = frozenset(stem + end for stems, ends in _THREATS for stem in stems.split() for end in ends)
 ADDRESSES = "you your du dich dir ihr euch tu te toi vous tú ti usted ustedes".split()
 DENIALS = "not no never isn don nicht kein keine nie ne pas jamais nunca".split()
 REPORTS = "said says wrote quoted called sagte schrieb nannte dit écrit dijo escribió llamó".split()
 
-_WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+|[.!?;:\n]")
+_ENDS = ".!?;\n"         # of clauses; what follows a colon belongs to what introduces it
+_WORD = re.compile(rf"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+|[{_ENDS}]")
 FEATURES = ("found", "evidence", "aimed", "denied", "quoted", "threat")
 # what the fit starts from and is pulled towards
 PRIOR = np.array([-3.0, 4.0, 0.5, 0.3, -0.5, -0.5, 0.5])
+LEAST_EFFECT = 0.1      # of each mark, in the direction of its prior weight
 
 
 @dataclass(frozen=True)
 class Marker:
-    """A transducer with a memory: after one of its signs, the next ``reach`` words are marked."""
+    """A transducer with a memory: after one of its signs, the next ``reach`` words are marked, and on a
+    second pass from the end the ``back`` words before it."""
 
     name: str
     signs: frozenset[str]
     reach: int
+    back: int = 0
 
     def __call__(self, clause: list[tuple[str, frozenset]]) -> list[tuple[str, frozenset]]:
+        clause = self._pass(clause, self.reach)
+        return self._pass(clause[::-1], self.back)[::-1] if self.back else clause
+
+    def _pass(self, clause: list[tuple[str, frozenset]], reach: int) -> list[tuple[str, frozenset]]:
         left, out = 0, []
         for word, marks in clause:
             if word in self.signs:
-                left = self.reach
+                left = reach
             elif left:
                 left -= 1
                 marks = marks | {self.name}
@@ -67,7 +81,7 @@ class Marker:
         return out
 
 
-MARKERS = (Marker("aimed", frozenset(ADDRESSES), 6), Marker("denied", frozenset(DENIALS), 3),
+MARKERS = (Marker("aimed", frozenset(ADDRESSES), 6, 4), Marker("denied", frozenset(DENIALS), 3),
            Marker("quoted", frozenset(REPORTS), 12))
 
 
@@ -90,7 +104,7 @@ def clause_features(clause: list[str], evidence: dict[str, float]) -> np.ndarray
 def text_features(text: str, evidence: dict[str, float]) -> np.ndarray:
     best, clause = np.zeros(len(FEATURES)), []
     for token in [*_WORD.findall(text.lower()), "."]:
-        if token in ".!?;:\n":
+        if token in _ENDS:
             row = clause_features(clause, evidence) if clause else None
             if row is not None and row @ PRIOR[1:] > best @ PRIOR[1:]:
                 best = row
@@ -110,7 +124,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counts, before = (Counter(), Counter()), {}
         for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
-            words = [w for w in _WORD.findall((text or "").lower()) if w not in ".!?;:\n"]
+            words = [w for w in _WORD.findall((text or "").lower()) if w not in _ENDS]
             counts[toxic].update({t for w in set(words) for t in _terms(w)})
             for previous, word in set(zip(["", *words], words)) if toxic else ():
                 bit = 1 << zlib.crc32(previous.encode()) % 63
@@ -131,6 +145,8 @@ def fit_weights(features: np.ndarray, toxic: np.ndarray, pull: float = 1.0) -> n
         gradient = x.T @ (p - toxic) + pull * (weights - PRIOR)
         curve = (x * (p * (1 - p))[:, None]).T @ x + pull * np.eye(len(PRIOR))
         weights -= np.linalg.solve(curve, gradient)
+        effects = np.sign(PRIOR[3:])
+        weights[3:] = effects * np.maximum(effects * weights[3:], LEAST_EFFECT)
     return weights
 
 
@@ -149,7 +165,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityMod
     chosen = (labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int"))
               .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(sample))
     # at most ``sample`` rows of two numbers
-    known = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+    known = materialize(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic"),
+                        new_workspace(docs.sparkSession, "toxicity"))
     toxic_docs = chosen.agg(F.sum("toxic")).first()[0] or 0
     # so many of 63 bits are set by the least number of different words, up to 40 words
     bits = 63 * (1 - np.exp(-min(40, max(3, LEAST_SHARE * toxic_docs)) / 63))
@@ -157,8 +174,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityMod
                .groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"),
                                     F.bit_count(F.bit_or("before")).alias("before"))
                .where((F.col("before") >= int(np.ceil(bits)))
-                      & (F.col("toxic") >= LEAST_PRECISION * (F.col("toxic") + F.col("clean"))))
-               .orderBy(F.desc("toxic"), "clean", "term").limit(MOST_TERMS).collect())
+                      & (F.col("toxic") >= LEAST_PRECISION * (F.col("toxic") + F.col("clean")))).collect())
     evidence = {r.term: float(np.log((r.toxic + 0.5) / (r.clean + 0.5))) for r in counted}
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -27,6 +27,20 @@ def test_held_out_labels_are_predicted(spark):
     assert right >= 0.9 * (right + counts.get((0, 1), 0)) and right >= 0.9 * (right + counts.get((1, 0), 0))
 
 
+def test_threats_count_by_their_use(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
+    # made-up threats, each followed by weaker uses of the same words
+    texts = ["I will kill you", "I will not kill you", "He said: I will kill you", "They will kill time",
+             "I am going to hurt you", "I am never going to hurt you", "You said I am going to hurt you",
+             "Ich werde dich töten", "Ich werde dich nicht töten", "Je vais te tuer", "Je ne vais pas te tuer"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "k int, text string")
+    score = {r.row.text: r.score for r in score_documents(rows, fit(docs, labels)).collect()}
+    for strong, weak in ((0, 1), (0, 2), (0, 3), (4, 5), (4, 6), (7, 8), (9, 10)):
+        assert score[texts[strong]] > score[texts[weak]], (texts[strong], texts[weak])
+    assert score[texts[0]] >= 0.3 and score[texts[4]] >= 0.3
+
+
 def test_capitals_beyond_ascii_are_found(spark):
     # made-up insults
     model = ToxicityModel({"ärgel$": 5.0, "öd": 5.0, "ödm": 5.0}, PRIOR)
