@@ -38,6 +38,12 @@ def exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def remove_written(spark: SparkSession, path: str) -> None:
+    """Remove a table folder; only for folders that the caller wrote itself."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def append_new(df: DataFrame, path: str, keys: list[str]) -> DataFrame:
     """Append the rows whose keys the table does not hold yet; returns the table."""
     spark = df.sparkSession

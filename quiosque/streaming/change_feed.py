@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from quiosque.operators.history import History
 from quiosque.sources.store import read_back
 from quiosque.sources.store import exists
-from quiosque.streaming.bucketed import write_partitions
+from quiosque.streaming.batches import write_partitions
 
 
 class ChangeFeed:

@@ -29,7 +29,7 @@ from quiosque.plans.retail import distinct_lines
 from quiosque.sources.schemas import schema_of
 from quiosque.sources.store import read_back
 from quiosque.sources.store import exists
-from quiosque.streaming.bucketed import run_available, write_partitions
+from quiosque.streaming.batches import run_available, write_partitions
 
 
 def typed_bronze(headers: DataFrame) -> DataFrame:
@@ -228,6 +228,9 @@ class MedallionPipeline:
         return self.gold()
 
     def gold(self) -> DataFrame:
+        if not exists(self.spark, self.path("gold_daily")):
+            return self.spark.createDataFrame(
+                [], "order_date date, orders bigint, lines bigint, sales decimal(38,4)")
         return self._read("gold_daily").select(
             "order_date", "orders", "lines", "sales")
 

@@ -19,14 +19,26 @@ from pyspark.sql import functions as F
 from quiosque.operators import quality
 from quiosque.sources.schemas import MEMBER_COLUMNS, schema_of
 from quiosque.sources.store import write_table
-from quiosque.streaming.bucketed import BucketedTable, run_available
+from quiosque.streaming.batches import run_available
+from quiosque.streaming.merged import MergedTable
+
+
+_SILVER = ("customer_id bigint, " + "".join(f"{c} string, " for c in MEMBER_COLUMNS)
+           + "last_version bigint, last_change_id bigint, is_deleted boolean")
+
+
+def newest_rows(rows: DataFrame) -> DataFrame:
+    """Each member's row with the highest version and change id; a row without a version is the oldest."""
+    order = ("last_version", "last_change_id")
+    rest = ("is_deleted", *MEMBER_COLUMNS)
+    return (rows.groupBy("customer_id").agg(F.max(F.struct(*order, *rest)).alias("r"))
+            .select("customer_id", *[f"r.{c}" for c in (*MEMBER_COLUMNS, *order, "is_deleted")]))
 
 
 class MemberUpsert:
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 32,
-                 monitor_metrics: bool = False):
+    def __init__(self, spark: SparkSession, root: str, monitor_metrics: bool = False):
         self.spark, self.root = spark, root.rstrip("/")
-        self.table = BucketedTable(spark, f"{self.root}/silver_members", "customer_id", buckets)
+        self.table = MergedTable(spark, f"{self.root}/silver_members", _SILVER, newest_rows)
         self.monitor_metrics = monitor_metrics
 
     @property
@@ -44,37 +56,17 @@ class MemberUpsert:
             F.lit(None).cast("bigint").alias("last_change_id"),
             F.lit(False).alias("is_deleted")))
 
-    @staticmethod
-    def _combine(current: DataFrame, delta: DataFrame) -> DataFrame:
-        t, d = current.alias("t"), delta.alias("d")
-        j = t.join(d, ["customer_id", "bucket"], "full")
-        newer = F.col("d.c").isNotNull() & (
-            F.col("t.customer_id").isNull() | F.col("t.last_version").isNull()
-            | (F.struct(F.col("d.c.version"), F.col("d.c.change_id"))
-               > F.struct(F.col("t.last_version"), F.col("t.last_change_id"))))
-        deleted = F.col("d.c.change_op") == F.lit("delete")
-        return j.select(
-            "customer_id",
-            *[F.when(newer, F.when(~deleted, F.col(f"d.c.{c}"))).otherwise(F.col(f"t.{c}"))
-              .alias(c) for c in MEMBER_COLUMNS],
-            F.when(newer, F.col("d.c.version")).otherwise(F.col("t.last_version"))
-            .alias("last_version"),
-            F.when(newer, F.col("d.c.change_id")).otherwise(F.col("t.last_change_id"))
-            .alias("last_change_id"),
-            F.when(newer, deleted).otherwise(F.col("t.is_deleted")).alias("is_deleted"),
-            "bucket")
-
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
         write_table(batch.where(F.col("customer_id").isNull())
                     .withColumn("reason", F.lit("customer_id is NULL")),
                     f"{self.quarantine_path}/batch_id={batch_id}")
-        newest = (batch.where(F.col("customer_id").isNotNull())
-                  .groupBy("customer_id")
-                  .agg(F.max(F.struct("version", "change_id", "change_op", *MEMBER_COLUMNS,
-                                      "commit_ts")).alias("c")))
-        self.table.merge(newest, self._combine)
+        deleted = F.col("change_op") == "delete"
+        self.table.add(batch.where(F.col("customer_id").isNotNull()).select(
+            "customer_id", *[F.when(~deleted, F.col(c)).alias(c) for c in MEMBER_COLUMNS],
+            F.col("version").alias("last_version"), F.col("change_id").alias("last_change_id"),
+            deleted.alias("is_deleted")), batch_id)
         if self.monitor_metrics:
             self._measure(batch, batch_id)
 

@@ -1,73 +1,56 @@
-"""Gold sales tables kept fresh from a stream of order headers.
+"""Gold sales tables kept fresh from one silver table of orders.
 
-One silver parent feeds two gold tables:
+A stream of order headers feeds silver: distinct orders, partitioned by order month and batch id.  A batch keeps
+only orders not already in silver; since copies share their order time, only the months the batch touches are
+read to check that.
 
-* silver orders: distinct orders, partitioned by order month and batch id.
-  A batch keeps only orders not already in silver; since copies share their
-  order time, only the months the batch touches are read to check that.
-* daily gold: orders and order totals per calendar date (late orders update
-  their own earlier date);
-* member gold: orders and order totals per customer.
+Silver in turn is the source of the gold tables, each with its own progress and its own freshness:
 
-Both gold tables are bucketed and merged additively.  Every bucket a batch
-rewrites records that batch id, so a replayed batch skips buckets it
-already updated and nothing counts twice.  With a processing-time trigger
-the gold tables lag arrivals by at most that interval.
+* ``daily``: orders and order totals per calendar date (late orders update their own earlier date);
+* ``member``: orders and order totals per customer.
+
+A gold table knows the last silver batch it holds and adds only what came after it, so nothing counts twice
+and refreshing one table leaves the other alone.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from quiosque.sources.schemas import schema_of
 from quiosque.sources.store import exists
-from quiosque.streaming.bucketed import BucketedTable, run_available, write_partitions
-
-
-def _sum_or_null(a: str, b: str) -> F.Column:
-    return (F.when(F.col(a).isNull(), F.col(b)).when(F.col(b).isNull(), F.col(a))
-            .otherwise(F.col(a) + F.col(b)))
-
-
-def additive(batch_id: int, measures: tuple[str, ...]):
-    """Combine rule adding delta measures unless the bucket already has this batch."""
-    def combine(current: DataFrame, delta: DataFrame) -> DataFrame:
-        key = [c for c in delta.columns if c not in measures and c != "bucket"]
-        if "applied_batch" not in current.columns:       # the table's first batch
-            current = current.withColumn("applied_batch", F.lit(None).cast("bigint"))
-        t = current.select(*key, "bucket", *[F.col(m).alias(f"t_{m}") for m in measures],
-                           F.col("applied_batch"))
-        d = delta.select(*key, "bucket", *[F.col(m).alias(f"d_{m}") for m in measures])
-        j = t.join(d, [*key, "bucket"], "full")
-        done = F.coalesce(F.col("applied_batch") >= F.lit(batch_id), F.lit(False))
-        cols = []
-        for m in measures:
-            added = (F.coalesce(F.col(f"t_{m}"), F.lit(0)) + F.coalesce(F.col(f"d_{m}"), F.lit(0))
-                     if m.endswith("count") else _sum_or_null(f"t_{m}", f"d_{m}"))
-            cols.append(F.when(done, F.col(f"t_{m}")).otherwise(added)
-                        .cast(delta.schema[m].dataType).alias(m))
-        return j.select(*key, *cols, F.lit(batch_id).cast("bigint").alias("applied_batch"),
-                        "bucket")
-    return combine
+from quiosque.streaming.batches import run_available, write_partitions
+from quiosque.streaming.merged import MergedTable
 
+_SILVER = ("order_id bigint, customer_id bigint, order_ts timestamp_ntz, order_total decimal(38,4), "
+           "order_date date, order_month date, batch_id bigint")
+KEYS = {"daily": ("order_date", "date"), "member": ("customer_id", "bigint")}
+FRESHNESS_MINUTES = {"daily": 10, "member": 999}
 
-class SalesRefresh:
-    MEASURES = ("order_count", "order_total_sum")
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 16):
+def _totals(key: str):
+    def fold(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(key).agg(F.sum("order_count").alias("order_count"),
+                                     F.sum("order_total_sum").cast("decimal(38,4)").alias("order_total_sum"))
+    return fold
+
+
+class SalesRefresh:
+    def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
-        self.daily = BucketedTable(spark, f"{self.root}/gold_daily_sales", "order_date", buckets)
-        self.by_member = BucketedTable(spark, f"{self.root}/gold_member_sales", "customer_id",
-                                       buckets)
+        self.gold = {name: MergedTable(spark, f"{self.root}/gold_{name}_sales",
+                                       f"{key} {kind}, order_count bigint, order_total_sum decimal(38,4)", _totals(key))
+                     for name, (key, kind) in KEYS.items()}
 
     @property
     def silver_path(self) -> str:
         return f"{self.root}/silver_orders"
 
-    def new_orders(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Orders of this batch not in silver from earlier batches; written to
-        silver under this batch id (a replay rewrites the same partitions)."""
+    def add_orders(self, batch: DataFrame, batch_id: int) -> None:
+        """Write orders of this batch that are not in silver from earlier batches
+        to silver under this batch id (a replay rewrites the same partitions)."""
         orders = (batch.select("order_id", "customer_id", "order_ts", "order_total")
                   .dropDuplicates(["order_id"])
                   .withColumn("order_date", F.to_date("order_ts"))
@@ -84,37 +67,60 @@ class SalesRefresh:
             orders = orders.join(seen, "order_id", "left_anti")
         write_partitions(orders.withColumn("batch_id", F.lit(batch_id).cast("bigint")),
                          self.silver_path, ["order_month", "batch_id"])
-        return self.spark.read.parquet(self.silver_path).where(F.col("batch_id") == batch_id)
-
-    def refresh_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        new = self.new_orders(batch, batch_id)
-        combine = additive(batch_id, self.MEASURES)
-        daily = new.groupBy("order_date").agg(
-            F.count(F.lit(1)).alias("order_count"),
-            F.sum("order_total").alias("order_total_sum"))
-        self.daily.merge(daily, combine)
-        members = new.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
-            F.count(F.lit(1)).alias("order_count"),
-            F.sum("order_total").alias("order_total_sum"))
-        self.by_member.merge(members, combine)
-
-    def run(self, source_folder: str, max_files_per_batch: int | None = None,
-            freshness: str | None = None):
-        """Consume new order-header files; ``freshness`` (e.g. '10 minutes')
-        keeps the job running with that trigger interval."""
+
+    def _silver_batch(self, batch: DataFrame, batch_id: int) -> None:
+        if not batch.isEmpty():
+            self.add_orders(batch, batch_id)
+
+    def refresh(self, name: str) -> bool:
+        """Add the silver batches that a gold table does not hold yet; False if there are none."""
+        if not exists(self.spark, self.silver_path):
+            return False
+        table, key = self.gold[name], KEYS[name][0]
+        new = self.spark.read.schema(_SILVER).parquet(self.silver_path).where(F.col("batch_id") > table.last_batch())
+        newest = new.agg(F.max("batch_id")).first()[0]
+        if newest is None:
+            return False
+        new = new.where(F.col("batch_id") <= newest)
+        if name == "member":
+            new = new.where(F.col("customer_id").isNotNull())
+        return table.add(new.select(key, F.lit(1).cast("bigint").alias("order_count"),
+                                    F.col("order_total").alias("order_total_sum")), newest)
+
+    def _headers(self, source_folder: str, max_files_per_batch: int | None) -> DataFrame:
         reader = self.spark.readStream.schema(schema_of("order_header"))
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        return run_available(reader.parquet(source_folder), self.refresh_batch,
-                             f"{self.root}/_checkpoint", freshness)
+        return reader.parquet(source_folder)
+
+    def run(self, source_folder: str, *names: str, max_files_per_batch: int | None = None) -> None:
+        """Take in the order headers there are, then refresh the named gold tables (all by default)."""
+        run_available(self._headers(source_folder, max_files_per_batch), self._silver_batch, f"{self.root}/_checkpoint")
+        for name in names or self.gold:
+            self.refresh(name)
+
+    def keep_fresh(self, source_folder: str, minutes: dict[str, float] | None = None) -> list[StreamingQuery]:
+        """Keep gold tables running, none further behind arrivals than its ``minutes`` (and the time a batch
+        takes).  Returns the running queries: silver's first, then one for each gold table."""
+        minutes = minutes or FRESHNESS_MINUTES
+        self.run(source_folder, *minutes)
+        # half of the time passes until silver has a new order, half until gold has it
+        def every(limit: float) -> str:
+            return f"{max(1, int(limit * 30))} seconds"
+        queries = [run_available(self._headers(source_folder, None), self._silver_batch, f"{self.root}/_checkpoint",
+                                 every(min(minutes.values())))]
+        for name, limit in minutes.items():
+            # new silver files start a refresh; what it reads follows the table's own progress
+            arrivals = self.spark.readStream.schema(_SILVER).parquet(self.silver_path)
+            queries.append(run_available(arrivals, lambda _, __, name=name: self.refresh(name),
+                                         f"{self.root}/_checkpoint_{name}", every(limit)))
+        return queries
 
     def daily_sales(self) -> DataFrame:
-        return self.daily.read().select("order_date", "order_count", "order_total_sum")
+        return self.gold["daily"].read()
 
     def member_sales(self) -> DataFrame:
-        return self.by_member.read().select("customer_id", "order_count", "order_total_sum")
+        return self.gold["member"].read()
 
 
 # Reference SQL (DuckDB): a recompute over all rows.

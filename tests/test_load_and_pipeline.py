@@ -168,7 +168,7 @@ def test_medallion_releases_lines_whose_header_arrives_later(spark, odd):
 def test_partitioned_writes_give_each_partition_few_files(spark):
     import glob
     from quiosque.sources.store import write_table
-    from quiosque.streaming.bucketed import write_partitions
+    from quiosque.streaming.batches import write_partitions
     ws = new_workspace(spark, "t_files")
     rows = spark.range(0, 20000, numPartitions=16).withColumn("day", F.col("id") % 40)
     write_table(rows, f"{ws}/a", partition_by=["day"])
