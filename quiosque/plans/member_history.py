@@ -105,14 +105,54 @@ def pending_member_changes_job(spark: SparkSession, data_dir: str, offset: int =
 
 def change_fan_out_job(spark: SparkSession, data_dir: str, silver: int = 20, quality: int = 40,
                        audit: int = 60) -> DataFrame:
-    """Record each consumer's position, then report from those records."""
+    """What each consumer still has pending.
+
+    Each one first consumes the changes up to its position, in a step of its own that only runs if there are
+    any, and then stays where it is.
+    """
     from quiosque.streaming.change_feed import ChangeFeed
-    changes = Tables(spark, data_dir).loyalty_changes
-    feed = ChangeFeed(spark, changes, MEMBERS, f"{new_workspace(spark, 'fan_out')}/progress")
-    feed.set_offsets({"silver": silver, "quality": quality, "audit": audit})
+    changes, folder = Tables(spark, data_dir).loyalty_changes, f"{new_workspace(spark, 'fan_out')}"
+    feed = ChangeFeed(spark, changes, MEMBERS, f"{folder}/progress")
+    for consumer, position in {"silver": silver, "quality": quality, "audit": audit}.items():
+        feed.run_if_pending(consumer, lambda new, name=consumer: write_table(new, f"{folder}/{name}"), position)
+        feed.set_offset(consumer, position)
     return fan_out(changes, feed.consumers())
 
 
+def history_repair(members: DataFrame, changes: DataFrame) -> DataFrame:
+    """Change rows that bring the history's latest state back in line with the member table.
+
+    Both sides are compared in one outer join, with NULLs equal; the rows form one new version.
+    """
+    states = MEMBERS.state_at(changes).select("customer_id", F.struct(*MEMBERS.columns).alias("was"))
+    table = members.select("customer_id", F.struct(*MEMBERS.columns).alias("now"))
+    version = F.coalesce(changes.agg(F.max("version")).scalar(), F.lit(0)) + 1
+    op = (F.when(F.col("was").isNull(), "insert").when(F.col("now").isNull(), "delete")
+          .when(~F.col("was").eqNullSafe(F.col("now")), "update"))
+    return (table.join(states, "customer_id", "full").withColumn("change_op", op).where(F.col("change_op").isNotNull())
+            .select("customer_id", "change_op", *[F.col(f"now.{c}").alias(c) for c in MEMBERS.columns],
+                    version.cast("bigint").alias("version")))
+
+
+def append_repair(changes: DataFrame, repair: DataFrame, folder: str) -> DataFrame:
+    """Write the history with ``repair`` as its newest version; earlier versions stay as they were."""
+    last = F.coalesce(changes.agg(F.max("change_id")).scalar(), F.lit(0))
+    # one change a member, so the member's id keeps the new change ids apart
+    new = (repair.withColumn("change_id", last + 1 + F.col("customer_id") - F.lit(repair.agg(F.min("customer_id")).first()[0]))
+           .withColumn("commit_ts", F.localtimestamp())
+           .withColumn("statement_id", F.concat(F.lit("repair-"), "version")))
+    return materialize(changes.unionByName(new.select(*changes.columns)), folder)
+
+
+def member_history_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change rows, after appending them to a copy of the history."""
+    t = Tables(spark, data_dir)
+    folder = new_workspace(spark, "history_repair")
+    repair = materialize(history_repair(t.customer_loyalty, t.loyalty_changes), f"{folder}/repair")
+    append_repair(t.loyalty_changes, repair, f"{folder}/history")
+    return repair
+
+
 def member_changes_between_job(spark: SparkSession, data_dir: str, from_version: int = 30,
                                to_version: int = 60) -> DataFrame:
     return MEMBERS.diff(Tables(spark, data_dir).loyalty_changes, from_version, to_version)
@@ -200,3 +240,19 @@ WHERE cur.customer_id IS NULL OR res.customer_id IS NULL
    OR cur.city IS DISTINCT FROM res.city OR cur.e_mail IS DISTINCT FROM res.e_mail
    OR cur.phone_number IS DISTINCT FROM res.phone_number
 """.format(cur=MEMBER_STATE_AT_SQL, res=MEMBER_STATE_BEFORE_SQL)
+
+MEMBER_HISTORY_REPAIR_SQL = """
+WITH newest AS (
+    SELECT customer_id, max_by(c, (c.version, c.change_id)) AS c
+    FROM loyalty_changes c WHERE customer_id IS NOT NULL GROUP BY customer_id
+), was AS (
+    SELECT customer_id, {'a': c.first_name, 'b': c.last_name, 'c': c.city, 'd': c.e_mail, 'e': c.phone_number} AS s
+    FROM newest WHERE c.change_op <> 'delete'
+), now AS (
+    SELECT customer_id, {'a': first_name, 'b': last_name, 'c': city, 'd': e_mail, 'e': phone_number} AS s
+    FROM customer_loyalty
+)
+SELECT customer_id, CASE WHEN was.s IS NULL THEN 'insert' WHEN now.s IS NULL THEN 'delete' ELSE 'update' END,
+       now.s.a, now.s.b, now.s.c, now.s.d, now.s.e, (SELECT coalesce(max(version), 0) + 1 FROM loyalty_changes)
+FROM now FULL JOIN was USING (customer_id) WHERE now.s IS DISTINCT FROM was.s
+"""

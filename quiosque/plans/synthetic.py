@@ -1,4 +1,4 @@
-"""Synthetic Brazilian customers, generated as a distributed job.
+"""Synthetic Brazilian customers, generated as a distributed job, and enriched copies of members.
 
 Row ``i`` is a pure function of (seed, i): names and state come from hashes
 indexing small word lists, the taxpayer number (CPF) gets its two check
@@ -8,12 +8,11 @@ Output is identical at any partition count or cluster size.
 
 from __future__ import annotations
 
-import struct
-from decimal import Decimal
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import udtf
 
 from quiosque.functions.text import first_name_sql
 from quiosque.operators.sampling import sample_rows
@@ -22,16 +21,18 @@ from quiosque.sources.store import materialize
 from quiosque.sources.tables import Tables
 
 # Common Brazilian given names and surnames, and the 27 federative units.
-FIRST_NAMES = ("Ana", "Maria", "Joao", "Jose", "Pedro", "Lucas", "Gabriel", "Rafael", "Juliana",
+FIRST_NAMES = ("Ana", "Maria", "João", "José", "Pedro", "Lucas", "Gabriel", "Rafael", "Juliana",
                "Fernanda", "Camila", "Beatriz", "Larissa", "Mateus", "Felipe", "Bruno",
-               "Carolina", "Leticia", "Thiago", "Rodrigo", "Patricia", "Aline", "Vitoria",
+               "Carolina", "Letícia", "Thiago", "Rodrigo", "Patrícia", "Aline", "Vitória",
                "Gustavo", "Marcos", "Luiza", "Renata", "Eduardo", "Daniela", "Paulo")
 LAST_NAMES = ("Silva", "Santos", "Oliveira", "Souza", "Rodrigues", "Ferreira", "Alves",
               "Pereira", "Lima", "Gomes", "Costa", "Ribeiro", "Martins", "Carvalho", "Almeida",
               "Lopes", "Soares", "Fernandes", "Vieira", "Barbosa", "Rocha", "Dias", "Nascimento",
               "Andrade", "Moreira", "Nunes", "Marques", "Machado", "Mendes", "Freitas")
-STATES = ("AC", "AL", "AP", "AM", "BA", "CE", "DF", "ES", "GO", "MA", "MT", "MS", "MG", "PA",
-          "PB", "PR", "PE", "PI", "RJ", "RN", "RS", "RO", "RR", "SC", "SP", "SE", "TO")
+STATES = ("Acre", "Alagoas", "Amapá", "Amazonas", "Bahia", "Ceará", "Distrito Federal", "Espírito Santo",
+          "Goiás", "Maranhão", "Mato Grosso", "Mato Grosso do Sul", "Minas Gerais", "Pará", "Paraíba", "Paraná",
+          "Pernambuco", "Piauí", "Rio de Janeiro", "Rio Grande do Norte", "Rio Grande do Sul", "Rondônia",
+          "Roraima", "Santa Catarina", "São Paulo", "Sergipe", "Tocantins")
 
 FIRST_ID = 1001
 
@@ -53,8 +54,10 @@ def _check_digit(digits: list[Column]) -> Column:
 
 
 def cpf_digits(seed: int) -> Column:
-    """Eleven digits: nine drawn, then the two check digits."""
+    """Eleven digits, not all equal: nine drawn, then the two check digits."""
     base = [_draw(seed, 10 + k, 10) for k in range(9)]
+    same = reduce(and_, (d == base[0] for d in base[1:]))
+    base[8] = F.when(same, (base[8] + 1) % 10).otherwise(base[8])
     first = _check_digit(base)
     second = _check_digit(base + [first])
     return F.concat(*[d.cast("string") for d in base + [first, second]])
@@ -62,6 +65,7 @@ def cpf_digits(seed: int) -> Column:
 
 def generate_customers(spark: SparkSession, n: int, seed: int = 42,
                        partitions: int | None = None) -> DataFrame:
+    """``n`` invented customers, the same for the same ``seed`` at any number of partitions."""
     ids = spark.range(0, n, numPartitions=partitions) if partitions else spark.range(0, n)
     return ids.select(
         (F.col("id") + F.lit(FIRST_ID)).alias("custid"),
@@ -70,68 +74,12 @@ def generate_customers(spark: SparkSession, n: int, seed: int = 42,
         _pick(STATES, seed, 3).alias("estado"),
         cpf_digits(seed).alias("cpf"),
         ((_draw(seed, 4, 95001) + F.lit(5000)) / F.lit(100)).cast("decimal(10,2)")
-        .alias("SaldoDevedor"))
-
-
-# --- the same generator as a SQL table function -------------------------------
-#
-# For SQL users: ``customer_rows(start, count, seed)`` is a Python table
-# function yielding rows start..start+count-1, equal to the column generator
-# above.  Spark's xxhash64 hashes each value with the previous hash as seed
-# (4 bytes for an int, 8 for a long, little-endian), which xxhash reproduces.
-# It runs laterally over a range of chunks, so chunks spread over the
-# cluster; the column generator stays the faster path from Python.
-
-CUSTOMER_ROWS_SCHEMA = ("custid bigint, cname string, estado string, cpf string, "
-                        "SaldoDevedor decimal(10,2)")
-
-
-def _spark_hash(seed: int, salt: int, i: int) -> int:
-    """``xxhash64(lit(seed), lit(salt), id)`` as Spark computes it (hash seed 42;
-    seed and salt are ints, the id a long), as a signed 64-bit value."""
-    import xxhash
-    h = 42
-    for data in (struct.pack("<i", seed), struct.pack("<i", salt), struct.pack("<q", i)):
-        h = xxhash.xxh64_intdigest(data, seed=h)
-    return h - (1 << 64) if h >= (1 << 63) else h
-
-
-class CustomerRows:
-    """Table function: the customers numbered start .. start + count - 1."""
-
-    def eval(self, start: int, count: int, seed: int):
-        for i in range(start, start + count):
-            def draw(salt: int, modulus: int) -> int:
-                return _spark_hash(seed, salt, i) % modulus
-            base = [draw(10 + k, 10) for k in range(9)]
-            digits = base + [_cpf_check(base)]
-            digits.append(_cpf_check(digits))
-            yield (i + FIRST_ID,
-                   f"{FIRST_NAMES[draw(1, len(FIRST_NAMES))]} {LAST_NAMES[draw(2, len(LAST_NAMES))]}",
-                   STATES[draw(3, len(STATES))],
-                   "".join(map(str, digits)),
-                   (Decimal(draw(4, 95001) + 5000) / 100).quantize(Decimal("0.01")))
-
-
-def _cpf_check(digits: list[int]) -> int:
-    rest = sum(d * w for d, w in zip(digits, range(len(digits) + 1, 1, -1))) % 11
-    return 0 if rest < 2 else 11 - rest
-
-
-def register_customer_rows(spark: SparkSession) -> None:
-    """Register ``customer_rows(start, count, seed)`` for SQL."""
-    spark.udtf.register("customer_rows",
-                        udtf(CustomerRows, returnType=CUSTOMER_ROWS_SCHEMA, useArrow=True))
-
-
-def generate_customers_sql(spark: SparkSession, n: int, seed: int = 42,
-                           chunk: int = 10_000) -> DataFrame:
-    """The generator through SQL: one table-function call per chunk of ids."""
-    register_customer_rows(spark)
-    return spark.sql(
-        "SELECT c.* FROM range(0, :n, :chunk) r, "
-        "LATERAL customer_rows(r.id, CAST(least(:chunk, :n - r.id) AS INT), :seed) c",
-        args={"n": n, "chunk": chunk, "seed": seed})
+        .alias("saldodevedor"))
+
+
+def generate_customers_job(spark: SparkSession, data_dir: str, n: int | None = None, seed: int = 42) -> DataFrame:
+    """``n`` customers, or as many as there are loyalty members."""
+    return generate_customers(spark, Tables(spark, data_dir).customer_loyalty.count() if n is None else n, seed)
 
 
 def enrich(rows: DataFrame, name_column: str, as_of=None) -> DataFrame:

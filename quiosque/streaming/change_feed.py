@@ -48,9 +48,12 @@ class ChangeFeed:
     def pending(self, consumer: str) -> DataFrame:
         return self.history.pending(self.changes, self.offset(consumer))
 
-    def run_if_pending(self, consumer: str, step: Callable[[DataFrame], None]) -> bool:
-        """Run ``step`` on the consumer's pending changes, if any; True when it ran."""
+    def run_if_pending(self, consumer: str, step: Callable[[DataFrame], object], through: int | None = None) -> bool:
+        """Run ``step`` on the consumer's pending changes, if any, up to version ``through`` (all by default);
+        True when it ran."""
         pending = self.pending(consumer)
+        if through is not None:
+            pending = pending.where(F.col(self.history.version) <= through)
         top = pending.agg(F.max(self.history.version)).first()[0]
         if top is None:
             return False

@@ -3,6 +3,8 @@ from pyspark.sql import functions as F
 
 from quiosque.operators.mutate import MergeConflict
 from quiosque.plans import member_history as mh
+from quiosque.session import new_workspace
+from quiosque.sources.tables import Tables
 from tests.helpers import assert_same, rows_of
 
 FOLDERS = ["sf001", "odd"]
@@ -16,6 +18,7 @@ FOLDERS = ["sf001", "odd"]
     (mh.change_fan_out_job, mh.CHANGE_FAN_OUT_SQL),
     (mh.member_changes_between_job, mh.MEMBER_CHANGES_BETWEEN_SQL),
     (mh.member_restore_job, mh.MEMBER_RESTORE_SQL),
+    (mh.member_history_repair_job, mh.MEMBER_HISTORY_REPAIR_SQL),
 ])
 def test_matches_sql(spark, request, folder, job, sql):
     d = request.getfixturevalue(folder)
@@ -135,3 +138,21 @@ def test_a_datetime_means_the_same_as_its_text(spark, sf001, monkeypatch):
     finally:
         monkeypatch.undo()
         time.tzset()
+
+
+def test_repaired_history_equals_the_member_table(spark, odd):
+    t = Tables(spark, odd)
+    folder = new_workspace(spark, "t_repair")
+    repair = mh.history_repair(t.customer_loyalty, t.loyalty_changes)
+    after = mh.append_repair(t.loyalty_changes, repair, folder)
+    columns = ["customer_id", *mh.MEMBERS.columns]
+    assert sorted(rows_of(mh.MEMBERS.state_at(after).select(columns)), key=repr) == \
+        sorted(rows_of(t.customer_loyalty.select(columns)), key=repr)
+    assert mh.history_repair(t.customer_loyalty, after).count() == 0
+    top = t.loyalty_changes.agg({"version": "max"}).first()[0]
+    assert sorted(rows_of(mh.MEMBERS.state_before_version(after, top + 1)), key=repr) == \
+        sorted(rows_of(mh.MEMBERS.state_at(t.loyalty_changes)), key=repr)
+    new = after.where(f"version = {top + 1}")
+    assert new.select("change_id").distinct().count() == new.count()
+    assert {r[0] for r in mh.history_repair(t.customer_loyalty, t.loyalty_changes.limit(0))
+            .select("version").distinct().collect()} == {1}

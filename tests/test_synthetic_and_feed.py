@@ -26,12 +26,18 @@ def test_generated_customers_are_valid_and_partition_independent(spark):
     rows = a.collect()
     assert [r.custid for r in rows][:2] == [1001, 1002] and rows[-1].custid == 6000
     assert all(len(r.cpf) == 11 and _cpf_valid(r.cpf) for r in rows)
-    assert all(50 <= r.SaldoDevedor <= 1000 for r in rows)
+    assert all(len(set(r.cpf)) > 1 and 50 <= r.saldodevedor <= 1000 for r in rows)
     assert all(r.estado in synthetic.STATES for r in rows)
     c = synthetic.generate_customers(spark, 5000, seed=8)
     assert rows_of(a.orderBy("custid")) != rows_of(c.orderBy("custid"))
 
 
+def test_as_many_customers_as_members(spark, odd):
+    members = spark.read.parquet(f"{odd}/customer_loyalty.parquet").count()
+    assert synthetic.generate_customers_job(spark, odd).count() == members
+    assert synthetic.generate_customers_job(spark, odd, n=7).count() == 7
+
+
 def test_python_and_native_trimming_rules_agree(spark, odd):
     members = spark.read.parquet(f"{odd}/customer_loyalty.parquet")
     # made-up names for the test with unusual white space
@@ -59,12 +65,3 @@ def test_consumer_runs_only_when_pending(spark, odd):
     assert seen == [changes.dropDuplicates(["change_id"]).count()]
     first = rows_of(feed.pending("audit"))
     assert rows_of(feed.pending("audit")) == first          # looking consumes nothing
-
-
-def test_sql_table_function_equals_column_generator(spark):
-    via_sql = synthetic.generate_customers_sql(spark, 2345, seed=7, chunk=500)
-    native = synthetic.generate_customers(spark, 2345, seed=7)
-    assert via_sql.dtypes == native.dtypes
-    assert rows_of(via_sql.orderBy("custid")) == rows_of(native.orderBy("custid"))
-    empty = synthetic.generate_customers_sql(spark, 0, seed=7)
-    assert empty.count() == 0
