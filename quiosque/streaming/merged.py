@@ -64,6 +64,9 @@ class MergedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/{f}" for f in folders])
 
+    def exists(self) -> bool:
+        return bool(self._latest())
+
     def last_batch(self) -> int:
         return self._state()[1]
 

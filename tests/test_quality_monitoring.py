@@ -60,3 +60,23 @@ def test_a_second_run_stores_nothing_again(spark, sf001):
     first = qm.quality_monitoring_job(spark, sf001, folder).count()
     again = qm.quality_monitoring_job(spark, sf001, folder)
     assert first == again.count() == again.select("version", "metric_name").distinct().count()
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_runs_continue_from_stored_state(spark, request, folder, monkeypatch):
+    d = request.getfixturevalue(folder)
+    members = spark.read.parquet(f"{d}/customer_loyalty.parquet")
+    changes = spark.read.parquet(f"{d}/loyalty_changes.parquet")
+    monitor = qm.EmailMonitor(spark, new_workspace(spark, "t_monitor"))
+    monitor.start(members)
+    assert monitor.run(changes.where("version <= 20")) == 20
+    with monkeypatch.context() as patch:           # a run that stops before its last step
+        patch.setattr(monitor, "_store_values", lambda rows, top: 1 / 0 if top > 20 else None)
+        with pytest.raises(ZeroDivisionError):
+            monitor.run(changes.where("version <= 45"))
+    # measured versions are not read again, so their changes may be gone
+    monitor.run(changes.where("version > 20"))
+    assert monitor.run(changes) == 0
+    got = {(r.version, r.metric_name): r.value for r in monitor.history().collect()}
+    assert got == {(r.version, r.metric_name): r.value
+                   for r in qm.metrics_by_version(members, changes, "customer_loyalty").collect()}
