@@ -87,8 +87,7 @@ class SnapshotTable:
         earlier = self.before(statement_id)
         self.version += 1
         write_table(earlier, self.snapshot_path(self.version))
-        return self._record(f"CREATE OR REPLACE TABLE AS SELECT * BEFORE(STATEMENT => "
-                            f"'{statement_id}')", "CREATE_TABLE_AS_SELECT", None)
+        return self._record(f"state before {statement_id} restored", "CREATE_TABLE_AS_SELECT", None)
 
 
 def publish(spark: SparkSession, database: str, name: str, new_path: str,

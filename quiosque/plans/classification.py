@@ -79,19 +79,18 @@ def tag_report_job(spark: SparkSession, data_dir: str, table_name: str = "pos_lo
 
 # --- reference SQL (DuckDB) ---------------------------------------------------
 
-_PK = r"^[a-zA-Z0-9\d]{3}-[a-zA-Z0-9\d]{3,4}@[a-zA-Z0-9\d]{3}-[a-zA-Z0-9\d]{3}-.*$"
 _LOCATION_COLUMNS = ("location_id", "placekey", "location", "city", "region",
                      "iso_country_code", "country")
 
 PLACEKEY_CLASSIFICATION_SQL = "\nUNION ALL\n".join(
     f"""SELECT '{c}' AS column_name,
-       CAST(count(*) FILTER (WHERE regexp_full_match(CAST({c} AS VARCHAR), '{_PK}')) AS DOUBLE)
+       CAST(count(*) FILTER (WHERE regexp_full_match(CAST({c} AS VARCHAR), '{PLACEKEY_PATTERN}')) AS DOUBLE)
          / nullif(count({c}), 0) AS match_rate,
        CASE WHEN '{c}' ~* '^(PLACEKEY*)$' AND CAST(count(*) FILTER (WHERE regexp_full_match(
-              CAST({c} AS VARCHAR), '{_PK}')) AS DOUBLE) / nullif(count({c}), 0) >= 0.8
+              CAST({c} AS VARCHAR), '{PLACEKEY_PATTERN}')) AS DOUBLE) / nullif(count({c}), 0) >= 0.8
             THEN 'PLACEKEY' END AS semantic_category,
        CASE WHEN '{c}' ~* '^(PLACEKEY*)$' AND CAST(count(*) FILTER (WHERE regexp_full_match(
-              CAST({c} AS VARCHAR), '{_PK}')) AS DOUBLE) / nullif(count({c}), 0) >= 0.8
+              CAST({c} AS VARCHAR), '{PLACEKEY_PATTERN}')) AS DOUBLE) / nullif(count({c}), 0) >= 0.8
             THEN 'IDENTIFIER' END AS privacy_category
 FROM pos_location""" for c in _LOCATION_COLUMNS)
 

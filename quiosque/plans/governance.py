@@ -222,8 +222,7 @@ WHERE query_type = 'UPDATE' AND query_text LIKE '%SET truck_type =%'
 ORDER BY start_time DESC, query_id DESC LIMIT 1
 """
 
-PLACEKEY_MATCHES_SQL = """
+PLACEKEY_MATCHES_SQL = f"""
 SELECT location_id, placekey FROM pos_location
-WHERE regexp_full_match(placekey,
-  '^[a-zA-Z0-9\\d]{3}-[a-zA-Z0-9\\d]{3,4}@[a-zA-Z0-9\\d]{3}-[a-zA-Z0-9\\d]{3}-.*$')
+WHERE regexp_full_match(placekey, '{PLACEKEY_PATTERN}')
 """

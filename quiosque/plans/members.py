@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quiosque.functions.dates import as_of_date, year_difference
+from quiosque.functions.patterns import EMAIL_PATTERN
 from quiosque.functions.text import first_name_sql, first_name_trimmed
 from quiosque.operators import quality
 from quiosque.operators.sampling import sample_rows
@@ -115,9 +116,9 @@ CUSTOMERS_PER_CITY_SQL = """
 SELECT city, CAST(count(*) AS BIGINT) AS customer_count FROM customer_loyalty GROUP BY city
 """
 
-INVALID_EMAIL_COUNT_SQL = """
+INVALID_EMAIL_COUNT_SQL = f"""
 SELECT CAST(count(*) FILTER (WHERE e_mail IS NOT NULL AND NOT regexp_full_match(
-         e_mail, '[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\\.[A-Za-z]{2,4}')) AS BIGINT)
+         e_mail, '{EMAIL_PATTERN}')) AS BIGINT)
        AS invalid_email_count
 FROM customer_loyalty
 """
