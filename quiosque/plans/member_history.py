@@ -113,9 +113,10 @@ def change_fan_out_job(spark: SparkSession, data_dir: str, silver: int = 20, qua
     from quiosque.streaming.change_feed import ChangeFeed
     changes, folder = Tables(spark, data_dir).loyalty_changes, f"{new_workspace(spark, 'fan_out')}"
     feed = ChangeFeed(spark, changes, MEMBERS, f"{folder}/progress")
-    for consumer, position in {"silver": silver, "quality": quality, "audit": audit}.items():
+    positions = {"silver": silver, "quality": quality, "audit": audit}
+    for consumer, position in positions.items():
         feed.run_if_pending(consumer, lambda new, name=consumer: write_table(new, f"{folder}/{name}"), position)
-        feed.set_offset(consumer, position)
+    feed.set_offsets(positions)
     return fan_out(changes, feed.consumers())
 
 
