@@ -10,7 +10,11 @@
   the header;
 * gold: per order date, distinct orders, lines and sales from the lines.
 
-Every table is partitioned by order month and the id of the bronze or line
+Bronze is stored in buckets by hash of ``order_id``: each new batch of headers
+or lines is dealt out the same way and meets the earlier orders where they
+lie, so only the batch crosses the network, never bronze.
+
+The other tables are partitioned by order month and the id of the bronze or line
 batch that produced the rows (a month, not a day, keeps the number of
 folders per batch small when a batch spans years of orders).  A step reads
 only its parent's batches that it has not consumed (skipping the step when
@@ -22,15 +26,17 @@ months its new lines touch, reading only those months.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quiosque.plans.retail import distinct_lines
 from quiosque.sources.schemas import schema_of
-from quiosque.sources.store import read_back
 from quiosque.sources.store import exists
 from quiosque.streaming.batches import run_available, write_partitions
 
+BUCKETS = 64                # raise it with the cluster: one task joins one bucket
+
 
 def typed_bronze(headers: DataFrame) -> DataFrame:
     def as_decimal(c: str) -> F.Column:
@@ -54,8 +60,12 @@ def _among(column: str, values) -> F.Column:
 
 
 class MedallionPipeline:
-    def __init__(self, spark: SparkSession, root: str, members: DataFrame):
+    """The pipeline's tables below ``root``; ``buckets`` must stay the same for one root."""
+
+    def __init__(self, spark: SparkSession, root: str, members: DataFrame, buckets: int = BUCKETS):
         self.spark, self.root, self.members = spark, root.rstrip("/"), members
+        self.buckets = buckets
+        self.bronze_table = self._register_bronze()
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -64,18 +74,39 @@ class MedallionPipeline:
         # the pipeline's own tables keep one schema: no footer merging
         return self.spark.read.parquet(self.path(table))
 
+    def _register_bronze(self) -> str:
+        """Name the bronze table in the catalog, which is what tells Spark of its buckets."""
+        name = f"bronze_{hashlib.sha256(self.root.encode()).hexdigest()[:16]}"
+        if not self.spark.catalog.tableExists(name):
+            columns = typed_bronze(self.spark.createDataFrame([], schema_of("order_header"))).schema
+            declared = ", ".join(f"{c.name} {c.dataType.simpleString()}" for c in columns)
+            self.spark.sql(f"CREATE TABLE {name} ({declared}, batch_id BIGINT) USING parquet "
+                           "OPTIONS (partitionOverwriteMode 'dynamic') "     # a batch replaces only itself
+                           f"PARTITIONED BY (batch_id) CLUSTERED BY (order_id) INTO {self.buckets} BUCKETS "
+                           f"LOCATION '{self.path('bronze')}'")
+            if exists(self.spark, self.path("bronze")):                 # written by an earlier session
+                self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        return name
+
+    def bronze(self) -> DataFrame:
+        return self.spark.table(self.bronze_table)
+
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        """``rows`` dealt out by order as bronze is."""
+        return rows.repartition(self.buckets, "order_id")
+
     def _months(self, rows: DataFrame) -> list:
         """The order months ``rows`` touch: one value per calendar month."""
         return [r.m for r in rows.select(F.trunc("order_date", "month").alias("m"))
                 .distinct().collect()]
 
     # progress: one marker folder per (step, consumed parent batch)
-    def consumed(self, step: str) -> set[int]:
-        folder = self.path(f"_progress/{step}")
-        if not exists(self.spark, folder):
-            return set()
-        return {r.batch_id for r in read_back(self.spark, folder).select("batch_id")
-                .distinct().collect()}
+    def pending(self, parent: DataFrame, step: str) -> list[int]:
+        """Batches of ``parent`` that ``step`` has not used yet; only these reach the driver."""
+        ids, done = parent.select("batch_id").distinct(), self.path(f"_progress/{step}")
+        if exists(self.spark, done):
+            ids = ids.join(self.spark.read.parquet(done).select("batch_id"), "batch_id", "left_anti")
+        return sorted(r.batch_id for r in ids.collect())
 
     def mark(self, step: str, batch_ids: list[int]) -> None:
         if not batch_ids:
@@ -84,33 +115,23 @@ class MedallionPipeline:
         write_partitions(rows.withColumn("step", F.lit(step)), self.path(f"_progress/{step}"),
                          ["batch_id"])
 
-    def batches(self, table: str) -> set[int]:
-        if not exists(self.spark, self.path(table)):
-            return set()
-        return {r.batch_id for r in self._read(table).select("batch_id").distinct().collect()}
-
     def _write(self, df: DataFrame, table: str, batch_id: int | None = None) -> None:
         if batch_id is not None:
             df = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         df = df.withColumn("order_month", F.trunc("order_date", "month"))
         write_partitions(df, self.path(table), ["order_month", "batch_id"])
 
-    def _new_rows(self, rows: DataFrame, table: str, key: str, batch_id: int) -> DataFrame:
-        """Rows whose key is not in ``table`` from earlier batches, in the same months."""
-        if not exists(self.spark, self.path(table)):
-            return rows
-        seen = (self._read(table)
-                .where(_among("order_month", self._months(rows))
-                       & (F.col("batch_id") < batch_id))
-                .select(key))
-        return rows.join(seen, key, "left_anti")
-
     # bronze
+    def new_orders(self, headers: DataFrame, batch_id: int) -> DataFrame:
+        """Typed headers of orders that no earlier batch brought."""
+        earlier = self.bronze().where(F.col("batch_id") < batch_id).select("order_id")
+        return typed_bronze(self._dealt(headers)).join(earlier, "order_id", "left_anti")
+
     def _bronze_batch(self, batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        self._write(self._new_rows(typed_bronze(batch), "bronze", "order_id", batch_id),
-                    "bronze", batch_id)
+        rows = self.new_orders(batch, batch_id).withColumn("batch_id", F.lit(batch_id))
+        rows.select(self.bronze().columns).write.insertInto(self.bronze_table, overwrite=True)
 
     def bronze_step(self, header_folder: str) -> None:
         stream = self.spark.readStream.schema(schema_of("order_header")).parquet(header_folder)
@@ -118,11 +139,10 @@ class MedallionPipeline:
 
     # silver from bronze
     def order_silver_step(self) -> list[int]:
-        pending = sorted(self.batches("bronze") - self.consumed("silver_orders"))
+        pending = self.pending(self.bronze(), "silver_orders")
         if not pending:
             return []
-        bronze = (self._read("bronze").where(F.col("batch_id").isin(pending))
-                  .drop("order_month"))
+        bronze = self.bronze().where(F.col("batch_id").isin(pending))
         known = self.members.select("customer_id")
         self._write(bronze.join(known, "customer_id", "left_semi"), "silver_member_orders")
         self._write(bronze.where(F.col("customer_id").isNull()), "silver_anonymous_orders")
@@ -140,23 +160,25 @@ class MedallionPipeline:
         return rows.join(stored.select("order_detail_id"), "order_detail_id", "left_anti")
 
     # silver order lines from the staged detail files and bronze
+    def lines_with_orders(self, lines: DataFrame, how: str = "inner") -> DataFrame:
+        """Distinct lines joined with the bronze orders they belong to."""
+        # copies share their order, so removing them needs no further shuffle
+        return self._dealt(lines).distinct().join(
+            self.bronze().select("order_id", "order_date"), "order_id", how)
+
     def _lines_batch(self, batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        orders = self._read("bronze").select("order_id", "order_date")
-        lines = distinct_lines(batch)
-        matched = self._without_lines_in(lines.join(orders, "order_id"), "silver_order_lines",
+        matched = self._without_lines_in(self.lines_with_orders(batch), "silver_order_lines",
                                          F.col("batch_id") < batch_id)
         self._write(self._without_lines_in(matched, "silver_late_lines"),
                     "silver_order_lines", batch_id)
         # lines whose order header has not arrived yet wait for it
-        waiting = lines.join(orders.select("order_id"), "order_id", "left_anti")
+        waiting = self.lines_with_orders(batch, "left_anti")
         write_partitions(waiting.withColumn("batch_id", F.lit(batch_id).cast("bigint")),
                          self.path("waiting_lines"), ["batch_id"])
 
     def lines_step(self, detail_folder: str) -> None:
-        if not exists(self.spark, self.path("bronze")):
-            return
         stream = self.spark.readStream.schema(schema_of("order_detail")).parquet(detail_folder)
         run_available(stream, self._lines_batch, self.path("_checkpoints/lines"))
 
@@ -167,12 +189,12 @@ class MedallionPipeline:
         once, stored under that bronze batch's id; rerunning a batch rewrites
         the same partitions.
         """
-        pending = sorted(self.batches("bronze") - self.consumed("late_lines"))
+        pending = self.pending(self.bronze(), "late_lines")
         if not pending:
             return []
         if exists(self.spark, self.path("waiting_lines")):
             waiting = self._read("waiting_lines").drop("batch_id").distinct()
-            orders = (self._read("bronze")
+            orders = (self.bronze()
                       .where(F.col("batch_id").isin(pending))
                       .select("order_id", "order_date", "batch_id"))
             released = self._without_lines_in(waiting.join(orders, "order_id"),
@@ -183,9 +205,7 @@ class MedallionPipeline:
 
     def waiting_lines(self) -> DataFrame:
         """Distinct staged lines whose order header has not arrived yet."""
-        orders = self._read("bronze").select("order_id")
-        return (self._read("waiting_lines").drop("batch_id").distinct()
-                .join(orders, "order_id", "left_anti"))
+        return self.lines_with_orders(self._read("waiting_lines").drop("batch_id"), "left_anti")
 
     def _all_lines(self) -> DataFrame:
         tables = [self._read(t) for t in
@@ -197,8 +217,9 @@ class MedallionPipeline:
 
     # gold from the lines
     def gold_step(self) -> list[int]:
-        pending = sorted(self.batches("silver_order_lines") - self.consumed("gold"))
-        late = sorted(self.batches("silver_late_lines") - self.consumed("gold_late"))
+        pending, late = (
+            self.pending(self._read(table), step) if exists(self.spark, self.path(table)) else []
+            for table, step in (("silver_order_lines", "gold"), ("silver_late_lines", "gold_late")))
         if not pending and not late:
             return []
         months = set()
