@@ -25,6 +25,13 @@ from quiosque.sources.tables import Tables
 DEFAULT_ROLE = "ANALYST_SR"
 
 
+def _orders_in_sight(order_header: DataFrame, members: DataFrame, role: str) -> DataFrame:
+    """The orders that can count for ``role``: those of hidden members go before any work on them."""
+    if privacy.is_exempt(role):
+        return order_header
+    return order_header.join(members.select("customer_id"), "customer_id", "left_semi")
+
+
 def governed_postcode_report(order_header: DataFrame, customer_loyalty: DataFrame,
                              role_city_map: DataFrame, role: str,
                              min_group_size: int = privacy.DEFAULT_MIN_GROUP_SIZE) -> DataFrame:
@@ -35,7 +42,8 @@ def governed_postcode_report(order_header: DataFrame, customer_loyalty: DataFram
     """
     members = privacy.rows_for_role(customer_loyalty, role, role_city_map)
     members = privacy.mask_email(members, role)
-    groups = retail.postcode_groups(retail.member_order_totals(order_header, members))
+    groups = retail.postcode_groups(retail.member_order_totals(
+        _orders_in_sight(order_header, members, role), members))
     return privacy.fold_small_groups(groups, ["postal_code", "city"], "count_order",
                                      ["order_total"], role, min_group_size).orderBy(
         F.asc("is_remainder"), F.desc_nulls_last("order_total"),
@@ -53,8 +61,9 @@ def governed_customer_ranking(t: Tables, role: str,
     """
     members = privacy.rows_for_role(t.customer_loyalty, role, t.role_city_map)
     members = privacy.mask_by_tag(members, role, t.column_tags, "customer_loyalty")
-    ranking = retail.customer_ranking(t.order_detail, t.order_header, t.truck, t.menu,
-                                      t.franchise, t.pos_location, members)
+    ranking = retail.customer_ranking(
+        t.order_detail, _orders_in_sight(t.order_header, members, role), t.truck, t.menu,
+        t.franchise, t.pos_location, members)
     return privacy.fold_small_groups(ranking, ["customer_id", "name"], "order_count",
                                      ["total_sales"], role, min_group_size).orderBy(
         F.asc("is_remainder"), F.desc_nulls_last("order_count"), F.asc_nulls_last("customer_id"))

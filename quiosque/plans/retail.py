@@ -85,12 +85,10 @@ def orders_wide(order_detail: DataFrame, order_header: DataFrame, truck: DataFra
     f = franchise_d.select("franchise_id", F.col("first_name").alias("franchisee_first_name"),
                            F.col("last_name").alias("franchisee_last_name"))
     loc = location_d.select("location_id")
-    # Rows equal in their key are copies, so de-duplicating the used columns
-    # (key included) removes the same rows and the scans skip the rest.
-    h = distinct_orders(order_header.select(
+    h = order_header.select(
         "order_id", "truck_id", "order_ts", F.col("location_id").alias("header_location_id"),
         F.col("customer_id").alias("header_customer_id"), "order_amount", "order_tax_amount",
-        "order_discount_amount", "order_total"))
+        "order_discount_amount", "order_total")
     h = (h.join(t, "truck_id").join(f, "franchise_id")
           .join(loc, h["header_location_id"] == loc["location_id"].cast("double"))
           .drop("header_location_id"))
@@ -107,6 +105,9 @@ def orders_wide(order_detail: DataFrame, order_header: DataFrame, truck: DataFra
     h = (h.join(members, (h["header_customer_id"] == members["customer_id"])
                 & (h["_salt"] == members["_member_salt"]), "left")
          .drop("header_customer_id", "_salt", "_member_salt"))
+    # Rows equal in their key are copies.  They go last: the shuffle on order_id
+    # that removes them also serves the join with the lines.
+    h = distinct_orders(h)
     m = menu_d.select("menu_item_id", "truck_brand_name", "menu_type", "menu_item_name")
     lines = distinct_lines(order_detail.select(
         "order_id", "order_detail_id", "line_number", "menu_item_id", "quantity", "unit_price",

@@ -1,6 +1,8 @@
 """Plan checks: no Cartesian products, no Python evaluation, no data-sized
 unpartitioned windows, and filters and projections pushed into the scans."""
 
+import re
+
 import pytest
 
 from quiosque.plans import (
@@ -92,3 +94,13 @@ def test_orders_wide_reads_headers_once_and_salts_the_member_join(spark, sf001):
     assert len([ln for ln in plan.splitlines() if "order_header.parquet" in ln]) == 1
     member_join = [ln for ln in plan.splitlines() if "SortMergeJoin" in ln and "_salt" in ln]
     assert member_join and "LeftOuter" in member_join[0]
+
+
+def test_orders_wide_shuffles_headers_once_on_their_order(spark, sf001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(retail.orders_wide_job(spark, sf001))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    header_key = re.search(r"FileScan parquet \[(order_id#\d+L),truck_id", plan)[1]
+    assert plan.count(f"Exchange hashpartitioning({header_key},") == 1
