@@ -1,4 +1,4 @@
-"""Planning reports: which items sell together, and how many orders each city will see."""
+"""Planning reports: which items sell together, how many orders each city will see, and who will order again."""
 
 from __future__ import annotations
 
@@ -90,6 +90,33 @@ def city_order_forecast(order_header: DataFrame, truck: DataFrame, start: str =
                     F.coalesce("n", F.lit(0)).cast("bigint").alias("actual_orders")))
 
 
+def member_return_forecast(order_header: DataFrame, customer_loyalty: DataFrame, start: str = FORECAST_START,
+                           days: int = HORIZON_DAYS) -> DataFrame:
+    """For every member the chance of an order on one of ``days`` dates from ``start``, and whether one came.
+
+    Members order at steady rates of their own, which follow a gamma distribution (the negative binomial
+    model of repeat buying).  The mean and variance of the members' order counts before ``start`` fix that
+    distribution; each member's own count then gives the chance.  Without earlier orders it is 0.
+    """
+    age = F.datediff(F.lit(start).cast("date"), "order_ts")
+    orders = distinct_orders(order_header.where(F.col("customer_id").isNotNull())
+                             .select("order_id", "customer_id", age.alias("age")))
+    counts = orders.groupBy("customer_id").agg(
+        F.count_if(F.col("age") > 0).alias("n"), F.max(F.when(F.col("age") > 0, F.col("age"))).alias("longest"),
+        F.max(F.col("age").between(1 - days, 0)).alias("returned"))
+    members = (customer_loyalty.select("customer_id").join(counts, "customer_id", "left")
+               .select("customer_id", F.coalesce("n", F.lit(0)).alias("n"), "longest",
+                       F.coalesce("returned", F.lit(False)).alias("returned")))
+    all_members = members.agg(F.struct(F.avg("n").alias("mean"), F.var_pop("n").alias("variance"),
+                                       F.max("longest").alias("days")).alias("all")).scalar()
+    mean, past = F.col("all.mean"), F.col("all.days")
+    # counts no more spread than chance explains mean nearly equal rates
+    spread = F.nullif(F.greatest(F.col("all.variance") - mean, mean * mean * 1e-6), F.lit(0.0))
+    chance = 1 - F.exp(-(mean * mean / spread + F.col("n")) * F.log1p(days / (mean * past / spread + past)))
+    return members.withColumn("all", all_members).select(
+        "customer_id", F.coalesce(chance, F.lit(0.0)).alias("return_chance"), "returned")
+
+
 def items_bought_together_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return items_bought_together(Tables(spark, data_dir).order_detail)
 
@@ -99,6 +126,11 @@ def city_order_forecast_job(spark: SparkSession, data_dir: str, start: str = FOR
     return city_order_forecast(t.order_header, t.truck, start)
 
 
+def member_return_forecast_job(spark: SparkSession, data_dir: str, start: str = FORECAST_START) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return member_return_forecast(t.order_header, t.customer_loyalty, start)
+
+
 ITEMS_BOUGHT_TOGETHER_SQL = """
 WITH baskets AS (SELECT DISTINCT order_id, menu_item_id AS item FROM order_detail),
 holding AS (SELECT item, count(*) AS n FROM baskets GROUP BY item),
