@@ -5,8 +5,9 @@ a smaller id, or further left in the same one.  The work takes three passes:
 
 1. Every string of ``length`` bytes has an anchor, its short substring with the least fingerprint,
    so equal strings have equal anchors.  A count over all documents finds the anchors that repeat,
-   and those whose surroundings differ.  They are kept as bit fields of a fixed size; when these fill
-   up, more text than needed goes through the next pass, and the result stays the same.
+   and those whose surroundings differ.  They are kept as bit fields that grow with the repeated
+   anchors, up to 128 MB each; when these fill up, more text than needed goes through the next pass, and
+   the result stays the same.
 2. The text around repeated anchors is grouped by anchor.  Each group's different contexts go into a
    run-length compressed Burrows-Wheeler index (:mod:`quiosque.llm.run_index`), whose matching
    statistics mark the long matches.  Where all contexts are equal, their fingerprint says so.
@@ -36,13 +37,14 @@ from pyspark.sql.types import LongType, StructField, StructType
 from quiosque.llm import run_index
 from quiosque.llm.arrays import (
     CHUNK_BYTES, SliceHasher, binary_column, bound_batches, gather, sliding_min, text_bytes)
+from quiosque.llm.bit_fields import MOST_BITS
 
 LENGTH = 100
 ANCHOR = 32
 BUCKETS = 1 << 12           # groups of anchors that are counted together
 BUCKET_SHIFT = np.uint64(52)
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
-FILTER_BITS = 1 << 26       # size of each bit field, 8 MB
+FILTER_BITS = 1 << 26       # least size of each bit field, 8 MB
 CROWDED = 20_000            # batches that hold an anchor from which its strings are grouped whole
 INDEX_BYTES = 1 << 16       # text in one index, or one group if that is longer
 EMIT = 5_000                # contexts in one output batch
@@ -90,11 +92,9 @@ def _contexts(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[tu
         row = end
 
 
-def _cells(prints: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each fingerprint's bucket, and its bit in that bucket's share of the field."""
-    size = np.uint64(bits // BUCKETS)
-    return ((prints >> BUCKET_SHIFT).astype(np.int64),
-            ((prints >> np.uint64(8)) % size).astype(np.int64))
+def _cells(prints: np.ndarray, size: int) -> np.ndarray:
+    """Each fingerprint's bit in its bucket's share of a field, which has ``size`` bits."""
+    return ((prints >> np.uint64(8)) % np.uint64(size)).astype(np.int64)
 
 
 def _pack(anchors: np.ndarray, contexts: np.ndarray) -> np.ndarray:
@@ -142,8 +142,11 @@ def _repeated_bits(bits: int, crowded: int):
         heads = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1]))
         changes = np.append(False, (contexts[1:] != contexts[:-1]) & (anchors[1:] == anchors[:-1]))
         counts = np.diff(np.append(heads, len(anchors)))
-        _, cells = _cells(anchors[heads], bits)
-        fields = np.zeros((3, bits // BUCKETS), np.uint8)
+        # sixteen bits or more for each repeated anchor
+        size = max(bits // BUCKETS, 1 << int(16 * (counts > 1).sum()).bit_length())
+        size = min(size, MOST_BITS // BUCKETS)
+        cells = _cells(anchors[heads], size)
+        fields = np.zeros((3, size), np.uint8)
         fields[REPEATED, cells[counts > 1]] = 1
         fields[VARIED, cells[np.logical_or.reduceat(changes, heads)]] = 1
         fields[OFTEN, cells[counts >= crowded]] = 1
@@ -168,19 +171,23 @@ def _repeated_bits(bits: int, crowded: int):
 
 
 def _repeated_anchors(docs: DataFrame, length: int, bits: int, crowded: int):
-    """Bit fields of ``bits`` bits: the anchors that repeat, those in different contexts, and those
-    that repeat very often."""
+    """Bit fields of at least ``bits`` bits: the anchors that repeat, those in different contexts, and
+    those that repeat very often."""
     counted = docs.select("text").mapInArrow(_count_anchors(length), "bucket int, anchors binary")
     fields = (counted.repartition("bucket").sortWithinPartitions("bucket")
               .mapInArrow(_repeated_bits(bits, crowded), "bucket int, fields binary"))
-    result = np.zeros((3, BUCKETS, bits // BUCKETS // 8), np.uint8)
-    for row in fields.collect():
-        result[:, row.bucket] = np.frombuffer(row.fields, np.uint8).reshape(3, -1)
+    shares = fields.collect()
+    size = max((len(row.fields) // 3 for row in shares), default=1)
+    result = np.zeros((3, BUCKETS, size), np.uint8)
+    for row in shares:
+        # sizes are powers of two, so a smaller share repeats in a larger one
+        share = np.frombuffer(row.fields, np.uint8).reshape(3, -1)
+        result[:, row.bucket] = np.tile(share, size // share.shape[1])
     return result
 
 
-def _has(field: np.ndarray, prints: np.ndarray, bits: int) -> np.ndarray:
-    bucket, cell = _cells(prints, bits)
+def _has(field: np.ndarray, prints: np.ndarray) -> np.ndarray:
+    bucket, cell = (prints >> BUCKET_SHIFT).astype(np.int64), _cells(prints, 8 * field.shape[1])
     return (field[bucket, cell >> 3] >> (7 - (cell & 7)).astype(np.uint8)) & 1 == 1
 
 
@@ -203,7 +210,7 @@ def _marks(doc_ids, keys, starts, stops, anchors=None, context=None) -> pa.Recor
         "context": pa.nulls(n, pa.binary()) if context is None else context})
 
 
-def _mark_repeats(length: int, bits: int, fields):
+def _mark_repeats(length: int, fields):
     """Contexts of repeated anchors, and stretches that repeat within a batch."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         repeated, varied, often = fields.value
@@ -213,12 +220,12 @@ def _mark_repeats(length: int, bits: int, fields):
             order_ids = np.asarray(ids)
             found = []
             for prints, starts, stops, contexts in _contexts(data, offsets, length):
-                keep = np.flatnonzero(_has(repeated, prints, bits))
+                keep = np.flatnonzero(_has(repeated, prints))
                 found.append((prints[keep], starts[keep], stops[keep], contexts[keep]))
             if not found:
                 continue
             prints, starts, stops, contexts = map(np.concatenate, zip(*found))
-            crowd = np.flatnonzero(_has(often, prints, bits))
+            crowd = np.flatnonzero(_has(often, prints))
             if len(crowd):
                 # every string of these anchors becomes a context of its own
                 each = stops[crowd] - starts[crowd] - length + 1
@@ -248,7 +255,7 @@ def _mark_repeats(length: int, bits: int, fields):
                 take = pa.array(at)
                 yield _marks(ids.take(take), keys.take(take), a - at - offsets[at], b - at - offsets[at])
             firsts = by[~again | (again & ~later)]
-            same = ~_has(varied, prints[firsts], bits)
+            same = ~_has(varied, prints[firsts])
             for part in np.array_split(firsts[same], len(firsts) // EMIT + 1):
                 take = pa.array(row[part])
                 yield _marks(ids.take(take), keys.take(take), starts[part] - offsets[row[part]],
@@ -358,9 +365,9 @@ def repeated_stretches(docs: DataFrame, length: int = LENGTH, filter_bits: int =
                        crowded: int = CROWDED) -> DataFrame:
     """Stretches of ``docs`` (doc_id, text_key, text) that repeat earlier text; they may overlap."""
     spark = docs.sparkSession
-    # the bit fields have a fixed size, whatever the corpus
+    # the bit fields have a greatest size, whatever the corpus
     fields = spark.sparkContext.broadcast(_repeated_anchors(docs, length, filter_bits, crowded))
-    return (docs.mapInArrow(_mark_repeats(length, filter_bits, fields), _MARKS)
+    return (docs.mapInArrow(_mark_repeats(length, fields), _MARKS)
             .repartition("anchor").sortWithinPartitions("anchor")
             .mapInArrow(_match_contexts(length), from_arrow_schema(_STRETCHES)))
 

@@ -47,11 +47,11 @@ def invented_rows():
     return rows
 
 
-@pytest.mark.parametrize("crowded", [20_000, 3])
-def test_repeats_are_cut_as_by_brute_force(spark, crowded):
+@pytest.mark.parametrize("crowded, filter_bits", [(20_000, 1 << 26), (3, 1 << 26), (20_000, 1 << 15)])
+def test_repeats_are_cut_as_by_brute_force(spark, crowded, filter_bits):
     rows = invented_rows()
     docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(5)
-    got = remove_repeats(docs, crowded=crowded).select(
+    got = remove_repeats(docs, filter_bits=filter_bits, crowded=crowded).select(
         F.coalesce("row.doc_id", F.lit(-2 ** 63)), "n_bytes", "n_removed", "n_spans", "kept_sha256")
     assert sorted(map(tuple, got.collect())) == brute_force(rows, 100)
 
