@@ -42,6 +42,16 @@ MEMBER_WIDE_COLUMNS = ("customer_id", "first_name", "last_name", "e_mail", "phon
                        "children_count", "gender", "marital_status")
 
 
+def _by_order(df: DataFrame) -> DataFrame:
+    """``df`` hash-partitioned on ``order_id`` into as many parts as the session's shuffles have.
+
+    The steps that follow keep their rows in hash tables, which are many times larger than the
+    compressed rows that cross the network.  Adaptive execution merges parts by that smaller size
+    and so would fill a task's memory; it leaves parts of a given number as they are.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), "order_id")
+
+
 def distinct_orders(order_header: DataFrame) -> DataFrame:
     """Order headers with delivered copies removed, hash-partitioned on ``order_id``.
 
@@ -50,7 +60,7 @@ def distinct_orders(order_header: DataFrame) -> DataFrame:
     partitioning on ``order_id`` first satisfies the distinct and leaves the
     output ready for joins and aggregates on ``order_id``.
     """
-    return order_header.repartition("order_id").distinct()
+    return _by_order(order_header).distinct()
 
 
 def distinct_lines(order_detail: DataFrame) -> DataFrame:
@@ -60,7 +70,7 @@ def distinct_lines(order_detail: DataFrame) -> DataFrame:
     on ``order_id`` serves the de-duplication, the per-order aggregate and
     the join with order headers.
     """
-    return order_detail.repartition("order_id").distinct()
+    return _by_order(order_detail).distinct()
 
 
 def _dimensions(truck: DataFrame, franchise: DataFrame, pos_location: DataFrame,

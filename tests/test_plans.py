@@ -9,6 +9,7 @@ from quiosque.plans import (
     classification, governance, member_history, members, menu, quality_monitoring, retail,
     views)
 from quiosque.functions.text import first_name_sql, first_name_trimmed
+from quiosque.sources.schemas import schema_of
 from tests.helpers import assert_same
 
 JOBS = [
@@ -104,3 +105,23 @@ def test_orders_wide_shuffles_headers_once_on_their_order(spark, sf001):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     header_key = re.search(r"FileScan parquet \[(order_id#\d+L),truck_id", plan)[1]
     assert plan.count(f"Exchange hashpartitioning({header_key},") == 1
+
+
+@pytest.fixture(scope="module")
+def no_rows(spark, tmp_path_factory):
+    """A data folder whose tables are empty, for plans alone."""
+    folder = str(tmp_path_factory.mktemp("no_rows"))
+    for table in ("order_header", "order_detail", "truck", "franchise", "pos_location", "menu", "customer_loyalty",
+                  "role_city_map", "column_tags"):
+        spark.createDataFrame([], schema_of(table)).write.parquet(f"{folder}/{table}.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("job", [
+    governance.governed_customer_ranking_job,
+], ids=lambda j: j.__name__)
+def test_orders_and_lines_keep_the_number_of_parts(spark, no_rows, job):
+    """Merged by their compressed size, the parts would fill a task's memory with hash tables."""
+    by_order = re.findall(r"Exchange hashpartitioning\(order_id#\d+L?, (\d+)\), (\w+)", _plan(job(spark, no_rows)))
+    parts = spark.conf.get("spark.sql.shuffle.partitions")
+    assert by_order == [(parts, "REPARTITION_BY_NUM")] * 2
