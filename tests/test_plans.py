@@ -6,7 +6,7 @@ import re
 import pytest
 
 from quiosque.plans import (
-    classification, governance, member_history, members, menu, quality_monitoring, retail,
+    classification, governance, member_history, members, menu, order_audit, quality_monitoring, retail,
     views)
 from quiosque.functions.text import first_name_sql, first_name_trimmed
 from quiosque.sources.schemas import schema_of
@@ -118,7 +118,7 @@ def no_rows(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("job", [
-    governance.governed_customer_ranking_job,
+    governance.governed_customer_ranking_job, order_audit.order_reconciliation_job,
 ], ids=lambda j: j.__name__)
 def test_orders_and_lines_keep_the_number_of_parts(spark, no_rows, job):
     """Merged by their compressed size, the parts would fill a task's memory with hash tables."""
