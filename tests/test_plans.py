@@ -119,6 +119,7 @@ def no_rows(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("job", [
     governance.governed_customer_ranking_job, order_audit.order_reconciliation_job,
+    order_audit.franchise_monthly_profit_job,
 ], ids=lambda j: j.__name__)
 def test_orders_and_lines_keep_the_number_of_parts(spark, no_rows, job):
     """Merged by their compressed size, the parts would fill a task's memory with hash tables."""
