@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quiosque.plans.retail import distinct_lines, distinct_orders
+from quiosque.plans.retail import distinct_lines, distinct_orders, order_parts
 from quiosque.sources.tables import Tables
 
 
@@ -25,13 +25,14 @@ def order_reconciliation(order_header: DataFrame, order_detail: DataFrame, truck
 
     An outer join keeps what the sales views drop, and all issues of an order are found in one pass.
     """
-    lines = (distinct_lines(order_detail.select("order_id", "order_detail_id", "menu_item_id", "price"))
+    parts = order_parts(order_header, order_detail)
+    lines = (distinct_lines(order_detail.select("order_id", "order_detail_id", "menu_item_id", "price"), parts)
              .join(_known(menu, "menu_item_id", "item_known"), "menu_item_id", "left")
              .groupBy("order_id").agg(F.sum("price").cast("decimal(38,4)").alias("lines_amount"),
                                       F.max(F.col("item_known").isNull()).alias("unknown_item"))
              .withColumn("has_lines", F.lit(True)))
     locations = _known(pos_location.select(F.col("location_id").cast("double")), "location_id", "location_known")
-    headers = (distinct_orders(order_header.select("order_id", "truck_id", "location_id", "order_amount"))
+    headers = (distinct_orders(order_header.select("order_id", "truck_id", "location_id", "order_amount"), parts)
                .join(_known(truck, "truck_id", "truck_known", F.col("franchise_id")), "truck_id", "left")
                .join(_known(franchise, "franchise_id", "franchise_known"), "franchise_id", "left")
                .join(locations, "location_id", "left").withColumn("has_header", F.lit(True)))

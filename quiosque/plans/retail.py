@@ -38,21 +38,35 @@ WIDE_COLUMNS = (
 # salt values spreading orders without a customer over reducers in the member join
 NULL_KEY_SALTS = 256
 
+# orders and lines that one task keeps in hash tables while it removes copies
+ROWS_PER_PART = 500_000
+
 MEMBER_WIDE_COLUMNS = ("customer_id", "first_name", "last_name", "e_mail", "phone_number",
                        "children_count", "gender", "marital_status")
 
 
-def _by_order(df: DataFrame) -> DataFrame:
-    """``df`` hash-partitioned on ``order_id`` into as many parts as the session's shuffles have.
+def order_parts(*tables: DataFrame) -> int:
+    """The number of parts by ``order_id`` that leaves each at most about ``ROWS_PER_PART`` rows of ``tables``.
+
+    Pass every table that is dealt out by order in one job, so that all get the same number and
+    join without another shuffle.  Counting stored tables reads only their file footers.
+    """
+    spark = tables[0].sparkSession
+    rows = sum(table.count() for table in tables)
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // ROWS_PER_PART))
+
+
+def _by_order(df: DataFrame, parts: int | None) -> DataFrame:
+    """``df`` hash-partitioned on ``order_id`` into ``parts``, by default as many as the session's shuffles have.
 
     The steps that follow keep their rows in hash tables, which are many times larger than the
     compressed rows that cross the network.  Adaptive execution merges parts by that smaller size
     and so would fill a task's memory; it leaves parts of a given number as they are.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), "order_id")
+    return df.repartition(parts or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), "order_id")
 
 
-def distinct_orders(order_header: DataFrame) -> DataFrame:
+def distinct_orders(order_header: DataFrame, parts: int | None = None) -> DataFrame:
     """Order headers with delivered copies removed, hash-partitioned on ``order_id``.
 
     Copies are identical rows sharing their order_id, so a hash ``distinct``
@@ -60,17 +74,17 @@ def distinct_orders(order_header: DataFrame) -> DataFrame:
     partitioning on ``order_id`` first satisfies the distinct and leaves the
     output ready for joins and aggregates on ``order_id``.
     """
-    return _by_order(order_header).distinct()
+    return _by_order(order_header, parts).distinct()
 
 
-def distinct_lines(order_detail: DataFrame) -> DataFrame:
+def distinct_lines(order_detail: DataFrame, parts: int | None = None) -> DataFrame:
     """Order lines with copies removed, hash-partitioned on ``order_id``.
 
     Copies share their order_detail_id and so their order_id: one shuffle
     on ``order_id`` serves the de-duplication, the per-order aggregate and
     the join with order headers.
     """
-    return _by_order(order_detail).distinct()
+    return _by_order(order_detail, parts).distinct()
 
 
 def _dimensions(truck: DataFrame, franchise: DataFrame, pos_location: DataFrame,

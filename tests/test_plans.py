@@ -4,6 +4,7 @@ unpartitioned windows, and filters and projections pushed into the scans."""
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from quiosque.plans import (
     classification, governance, member_history, members, menu, order_audit, quality_monitoring, retail,
@@ -126,3 +127,26 @@ def test_orders_and_lines_keep_the_number_of_parts(spark, no_rows, job):
     by_order = re.findall(r"Exchange hashpartitioning\(order_id#\d+L?, (\d+)\), (\w+)", _plan(job(spark, no_rows)))
     parts = spark.conf.get("spark.sql.shuffle.partitions")
     assert by_order == [(parts, "REPARTITION_BY_NUM")] * 2
+
+
+@pytest.fixture(scope="module")
+def few_orders(spark, tmp_path_factory):
+    """A data folder with 30 orders of 3 lines each; the other tables are empty."""
+    folder = str(tmp_path_factory.mktemp("few_orders"))
+    keys = {"order_header": {"order_id": F.col("id")},
+            "order_detail": {"order_id": F.col("id") % 30, "order_detail_id": F.col("id")}}
+    for table in ("order_header", "order_detail", "truck", "franchise", "pos_location", "menu", "customer_loyalty",
+                  "role_city_map", "column_tags"):
+        known = keys.get(table, {})
+        rows = spark.range({"order_header": 30, "order_detail": 90}.get(table, 0))
+        rows.select([known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema_of(table).fields]
+                    ).write.parquet(f"{folder}/{table}.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("job", [order_audit.order_reconciliation_job], ids=lambda j: j.__name__)
+def test_more_orders_and_lines_get_more_parts(spark, few_orders, monkeypatch, job):
+    """With few shuffle partitions, a fixed number of parts would let a task's memory grow with the tables."""
+    monkeypatch.setattr(retail, "ROWS_PER_PART", 10)
+    by_order = re.findall(r"Exchange hashpartitioning\(order_id#\d+L?, (\d+)\), (\w+)", _plan(job(spark, few_orders)))
+    assert by_order == [("12", "REPARTITION_BY_NUM")] * 2
