@@ -43,7 +43,7 @@ def governed_postcode_report(order_header: DataFrame, customer_loyalty: DataFram
     members = privacy.rows_for_role(customer_loyalty, role, role_city_map)
     members = privacy.mask_email(members, role)
     groups = retail.postcode_groups(retail.member_order_totals(
-        _orders_in_sight(order_header, members, role), members))
+        _orders_in_sight(order_header, members, role), members, parts=retail.order_parts(order_header)))
     return privacy.fold_small_groups(groups, ["postal_code", "city"], "count_order",
                                      ["order_total"], role, min_group_size).orderBy(
         F.asc("is_remainder"), F.desc_nulls_last("order_total"),
@@ -63,7 +63,7 @@ def governed_customer_ranking(t: Tables, role: str,
     members = privacy.mask_by_tag(members, role, t.column_tags, "customer_loyalty")
     ranking = retail.customer_ranking(
         t.order_detail, _orders_in_sight(t.order_header, members, role), t.truck, t.menu,
-        t.franchise, t.pos_location, members)
+        t.franchise, t.pos_location, members, retail.order_parts(t.order_header, t.order_detail))
     return privacy.fold_small_groups(ranking, ["customer_id", "name"], "order_count",
                                      ["total_sales"], role, min_group_size).orderBy(
         F.asc("is_remainder"), F.desc_nulls_last("order_count"), F.asc_nulls_last("customer_id"))

@@ -61,12 +61,14 @@ def franchise_monthly_profit(order_detail: DataFrame, order_header: DataFrame, t
     trucks = (truck.select("truck_id", "franchise_id")
               .join(franchise.select("franchise_id"), "franchise_id", "left_semi"))
     locations = pos_location.select(F.col("location_id").cast("double").alias("known_location"))
-    headers = distinct_orders(order_header.select("order_id", "truck_id", "location_id", "order_ts"))
+    parts = order_parts(order_header, order_detail)
+    headers = distinct_orders(order_header.select("order_id", "truck_id", "location_id", "order_ts"), parts)
     headers = (headers.join(trucks, "truck_id")
                .join(locations, F.col("location_id") == F.col("known_location"), "left_semi")
                .select("order_id", "franchise_id", F.trunc("order_ts", "month").alias("order_month")))
     items = menu.groupBy("menu_item_id").agg(F.min_by("cost_of_goods_usd", "menu_id").alias("item_cost"))
-    lines = (distinct_lines(order_detail.select("order_id", "order_detail_id", "menu_item_id", "quantity", "price"))
+    lines = (distinct_lines(order_detail.select("order_id", "order_detail_id", "menu_item_id", "quantity", "price"),
+                            parts)
              .join(items, "menu_item_id")
              .withColumn("line_cost", (F.col("quantity") * F.col("item_cost")).cast("decimal(38,4)")))
     whole = F.col("price").isNotNull() & F.col("line_cost").isNotNull()

@@ -56,17 +56,17 @@ def order_parts(*tables: DataFrame) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // ROWS_PER_PART))
 
 
-def _by_order(df: DataFrame, parts: int | None) -> DataFrame:
-    """``df`` hash-partitioned on ``order_id`` into ``parts``, by default as many as the session's shuffles have.
+def _by_order(df: DataFrame, parts: int) -> DataFrame:
+    """``df`` hash-partitioned on ``order_id`` into ``parts`` (see :func:`order_parts`).
 
     The steps that follow keep their rows in hash tables, which are many times larger than the
     compressed rows that cross the network.  Adaptive execution merges parts by that smaller size
     and so would fill a task's memory; it leaves parts of a given number as they are.
     """
-    return df.repartition(parts or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), "order_id")
+    return df.repartition(parts, "order_id")
 
 
-def distinct_orders(order_header: DataFrame, parts: int | None = None) -> DataFrame:
+def distinct_orders(order_header: DataFrame, parts: int) -> DataFrame:
     """Order headers with delivered copies removed, hash-partitioned on ``order_id``.
 
     Copies are identical rows sharing their order_id, so a hash ``distinct``
@@ -77,7 +77,7 @@ def distinct_orders(order_header: DataFrame, parts: int | None = None) -> DataFr
     return _by_order(order_header, parts).distinct()
 
 
-def distinct_lines(order_detail: DataFrame, parts: int | None = None) -> DataFrame:
+def distinct_lines(order_detail: DataFrame, parts: int) -> DataFrame:
     """Order lines with copies removed, hash-partitioned on ``order_id``.
 
     Copies share their order_detail_id and so their order_id: one shuffle
@@ -131,11 +131,12 @@ def orders_wide(order_detail: DataFrame, order_header: DataFrame, truck: DataFra
          .drop("header_customer_id", "_salt", "_member_salt"))
     # Rows equal in their key are copies.  They go last: the shuffle on order_id
     # that removes them also serves the join with the lines.
-    h = distinct_orders(h)
+    parts = order_parts(order_header, order_detail)
+    h = distinct_orders(h, parts)
     m = menu_d.select("menu_item_id", "truck_brand_name", "menu_type", "menu_item_name")
     lines = distinct_lines(order_detail.select(
         "order_id", "order_detail_id", "line_number", "menu_item_id", "quantity", "unit_price",
-        "price")).join(m, "menu_item_id")
+        "price"), parts).join(m, "menu_item_id")
     return lines.join(h, "order_id").select(*WIDE_COLUMNS)
 
 
@@ -149,7 +150,7 @@ def loyalty_metrics(customer_loyalty: DataFrame, order_header: DataFrame) -> Dat
     per_customer = (
         distinct_orders(order_header.select("order_id", "customer_id", "order_total",
                                             "location_id")
-                        .where(F.col("customer_id").isNotNull()))
+                        .where(F.col("customer_id").isNotNull()), order_parts(order_header))
         .groupBy("customer_id")
         .agg(F.sum("order_total").alias("total_sales"),
              # bounded: at most the number of distinct selling locations
@@ -163,7 +164,7 @@ def loyalty_metrics(customer_loyalty: DataFrame, order_header: DataFrame) -> Dat
 
 def customer_ranking(order_detail: DataFrame, order_header: DataFrame, truck: DataFrame,
                      menu: DataFrame, franchise: DataFrame, pos_location: DataFrame,
-                     customer_loyalty: DataFrame) -> DataFrame:
+                     customer_loyalty: DataFrame, parts: int | None = None) -> DataFrame:
     """Members ranked by distinct orders, with full name and sales from line prices.
 
     Same rows as joining the analytics order lines to ``loyalty_metrics`` on
@@ -171,6 +172,9 @@ def customer_ranking(order_detail: DataFrame, order_header: DataFrame, truck: Da
     a metrics row.  The plan aggregates lines per order, orders per customer
     (partial aggregation absorbs hot customers), and joins members last, one
     row per customer on each side.
+
+    Without ``parts`` (see :func:`order_parts`), the given orders and lines are counted.  Callers that
+    join or filter a stored table first pass the parts of that table, which is cheaper to count.
     """
     # Existence checks only: semi-joins never repeat rows, so the dimensions
     # need no de-duplication here.
@@ -181,10 +185,11 @@ def customer_ranking(order_detail: DataFrame, order_header: DataFrame, truck: Da
                .where(F.col("customer_id").isNotNull())
                .join(trucks_ok, "truck_id", "left_semi")
                .join(loc, F.col("location_id") == F.col("loc_key"), "left_semi"))
-    headers = distinct_orders(headers.select("order_id", "customer_id"))
+    parts = parts or order_parts(order_header, order_detail)
+    headers = distinct_orders(headers.select("order_id", "customer_id"), parts)
     lines = order_detail.select("order_id", "order_detail_id", "menu_item_id", "price").join(
         menu.select("menu_item_id"), "menu_item_id", "left_semi")
-    per_order = distinct_lines(lines).groupBy("order_id").agg(F.sum("price").alias("order_sales"))
+    per_order = distinct_lines(lines, parts).groupBy("order_id").agg(F.sum("price").alias("order_sales"))
     per_customer = (per_order.join(headers, "order_id")
                     .groupBy("customer_id")
                     .agg(F.count(F.lit(1)).alias("order_count"),
@@ -209,15 +214,15 @@ def customer_ranking_from_views(analytics: DataFrame, metrics: DataFrame) -> Dat
 
 
 def member_order_totals(order_header: DataFrame, customer_loyalty: DataFrame,
-                        city: str | None = None) -> DataFrame:
+                        city: str | None = None, parts: int | None = None) -> DataFrame:
     """Per member: distinct order count and sum of order_amount, with postal code and city.
 
     Orders are pre-aggregated per customer before the member join, so a hot
-    customer costs one row per map task in the shuffle.
+    customer costs one row per map task in the shuffle.  ``parts`` is as in :func:`customer_ranking`.
     """
     per_customer = (
         distinct_orders(order_header.select("order_id", "customer_id", "order_amount")
-                        .where(F.col("customer_id").isNotNull()))
+                        .where(F.col("customer_id").isNotNull()), parts or order_parts(order_header))
         .groupBy("customer_id")
         .agg(F.count(F.lit(1)).alias("count_order"), F.sum("order_amount").alias("order_total")))
     members = customer_loyalty.select("customer_id", "postal_code", "city")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quiosque.plans.retail import distinct_orders
+from quiosque.plans.retail import distinct_orders, order_parts
 from quiosque.sources.tables import Tables
 
 BASKET_PART = 64            # items of a basket that one row pairs with those after them
@@ -63,7 +63,8 @@ def city_order_forecast(order_header: DataFrame, truck: DataFrame, start: str =
     """
     first = F.lit(start).cast("date")
     cities = truck.where(F.col("primary_city").isNotNull()).select("truck_id", F.col("primary_city").alias("city"))
-    daily = (distinct_orders(order_header.select("order_id", "truck_id", "order_ts")).join(cities, "truck_id")
+    daily = (distinct_orders(order_header.select("order_id", "truck_id", "order_ts"), order_parts(order_header))
+             .join(cities, "truck_id")
              .groupBy("city", F.to_date("order_ts").alias("order_date")).agg(F.count("*").alias("n")))
 
     half = 0.5 ** (1 / HALF_LIFE_WEEKS)
@@ -100,7 +101,7 @@ def member_return_forecast(order_header: DataFrame, customer_loyalty: DataFrame,
     """
     age = F.datediff(F.lit(start).cast("date"), "order_ts")
     orders = distinct_orders(order_header.where(F.col("customer_id").isNotNull())
-                             .select("order_id", "customer_id", age.alias("age")))
+                             .select("order_id", "customer_id", age.alias("age")), order_parts(order_header))
     counts = orders.groupBy("customer_id").agg(
         F.count_if(F.col("age") > 0).alias("n"), F.max(F.when(F.col("age") > 0, F.col("age"))).alias("longest"),
         F.max(F.col("age").between(1 - days, 0)).alias("returned"))

@@ -144,7 +144,10 @@ def few_orders(spark, tmp_path_factory):
     return folder
 
 
-@pytest.mark.parametrize("job", [order_audit.order_reconciliation_job], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [
+    order_audit.order_reconciliation_job, order_audit.franchise_monthly_profit_job, retail.orders_wide_job,
+    governance.governed_customer_ranking_job,
+], ids=lambda j: j.__name__)
 def test_more_orders_and_lines_get_more_parts(spark, few_orders, monkeypatch, job):
     """With few shuffle partitions, a fixed number of parts would let a task's memory grow with the tables."""
     monkeypatch.setattr(retail, "ROWS_PER_PART", 10)
