@@ -28,6 +28,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,10 +101,17 @@ class MedallionPipeline:
         return [r.m for r in rows.select(F.trunc("order_date", "month").alias("m"))
                 .distinct().collect()]
 
+    def partitions(self, table: str) -> DataFrame:
+        """The partition values of a table's files: one row per file, of which nothing is read."""
+        return self.spark.read.format("binaryFile").load(self.path(table)).drop(
+            "path", "modificationTime", "length", "content")
+
     # progress: one marker folder per (step, consumed parent batch)
-    def pending(self, parent: DataFrame, step: str) -> list[int]:
-        """Batches of ``parent`` that ``step`` has not used yet; only these reach the driver."""
-        ids, done = parent.select("batch_id").distinct(), self.path(f"_progress/{step}")
+    def pending(self, parent: str, step: str) -> list[int]:
+        """Batches of table ``parent`` that ``step`` has not used yet; only these reach the driver."""
+        if not exists(self.spark, self.path(parent)):
+            return []
+        ids, done = self.partitions(parent).select("batch_id").distinct(), self.path(f"_progress/{step}")
         if exists(self.spark, done):
             ids = ids.join(self.spark.read.parquet(done).select("batch_id"), "batch_id", "left_anti")
         return sorted(r.batch_id for r in ids.collect())
@@ -139,7 +147,7 @@ class MedallionPipeline:
 
     # silver from bronze
     def order_silver_step(self) -> list[int]:
-        pending = self.pending(self.bronze(), "silver_orders")
+        pending = self.pending("bronze", "silver_orders")
         if not pending:
             return []
         bronze = self.bronze().where(F.col("batch_id").isin(pending))
@@ -161,22 +169,28 @@ class MedallionPipeline:
 
     # silver order lines from the staged detail files and bronze
     def lines_with_orders(self, lines: DataFrame, how: str = "inner") -> DataFrame:
-        """Distinct lines joined with the bronze orders they belong to."""
+        """Distinct lines joined with the bronze orders they belong to; a left join
+        leaves ``has_order`` empty where the order has not arrived yet."""
+        orders = self.bronze().select("order_id", "order_date", F.lit(True).alias("has_order"))
         # copies share their order, so removing them needs no further shuffle
-        return self._dealt(lines).distinct().join(
-            self.bronze().select("order_id", "order_date"), "order_id", how)
+        return self._dealt(lines).distinct().join(orders, "order_id", how)
 
     def _lines_batch(self, batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        matched = self._without_lines_in(self.lines_with_orders(batch), "silver_order_lines",
-                                         F.col("batch_id") < batch_id)
-        self._write(self._without_lines_in(matched, "silver_late_lines"),
-                    "silver_order_lines", batch_id)
-        # lines whose order header has not arrived yet wait for it
-        waiting = self.lines_with_orders(batch, "left_anti")
-        write_partitions(waiting.withColumn("batch_id", F.lit(batch_id).cast("bigint")),
-                         self.path("waiting_lines"), ["batch_id"])
+        # both tables and the months they touch come from these rows; on disk they take no memory
+        lines = self.lines_with_orders(batch, "left").persist(StorageLevel.DISK_ONLY)
+        try:
+            matched = self._without_lines_in(lines.where("has_order").drop("has_order"), "silver_order_lines",
+                                             F.col("batch_id") < batch_id)
+            self._write(self._without_lines_in(matched, "silver_late_lines"),
+                        "silver_order_lines", batch_id)
+            # lines whose order header has not arrived yet wait for it
+            waiting = lines.where("has_order IS NULL").drop("has_order", "order_date")
+            write_partitions(waiting.withColumn("batch_id", F.lit(batch_id).cast("bigint")),
+                             self.path("waiting_lines"), ["batch_id"])
+        finally:
+            lines.unpersist()
 
     def lines_step(self, detail_folder: str) -> None:
         stream = self.spark.readStream.schema(schema_of("order_detail")).parquet(detail_folder)
@@ -189,7 +203,7 @@ class MedallionPipeline:
         once, stored under that bronze batch's id; rerunning a batch rewrites
         the same partitions.
         """
-        pending = self.pending(self.bronze(), "late_lines")
+        pending = self.pending("bronze", "late_lines")
         if not pending:
             return []
         if exists(self.spark, self.path("waiting_lines")):
@@ -217,16 +231,15 @@ class MedallionPipeline:
 
     # gold from the lines
     def gold_step(self) -> list[int]:
-        pending, late = (
-            self.pending(self._read(table), step) if exists(self.spark, self.path(table)) else []
-            for table, step in (("silver_order_lines", "gold"), ("silver_late_lines", "gold_late")))
+        pending = self.pending("silver_order_lines", "gold")
+        late = self.pending("silver_late_lines", "gold_late")
         if not pending and not late:
             return []
         months = set()
         for table, batch_ids in (("silver_order_lines", pending), ("silver_late_lines", late)):
             if batch_ids:
-                # partition values only: one per touched month
-                months |= {r.order_month for r in self._read(table)
+                # one value per touched month
+                months |= {r.order_month for r in self.partitions(table)
                            .where(F.col("batch_id").isin(batch_ids))
                            .select("order_month").distinct().collect()}
         gold = (self._all_lines().where(_among("order_month", months))
