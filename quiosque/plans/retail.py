analytics_orders: join trucks and franchises after the orders are shuffled

Symptom: The wide order lines shuffled six times as much data as they read.
Evidence: Orders cross the network twice, for the member and for the lines, and carried the texts of their truck and franchise both times: 121 and 145 MB of the 357 MB in all.
Fix: Trucks and franchises, which Spark broadcasts while they are small, are joined to the finished lines. Repeated truck rows are removed first, so they still count once.
Effect: at 1 GB of input CPU 808 -> 815 s, shuffle 3.66 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 224 -> 224 MB; at 6 GB of input CPU 3520 -> 3224 s, shuffle 22.06 -> 14.56 GB, spill 0.00 -> 0.00 GB, read 2.94 -> 2.94 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 739 -> 738 MB; with hot keys, at 1 GB of input CPU 826 -> 783 s, shuffle 3.56 -> 2.32 GB, spill 0.06 -> 0.06 GB, read 0.49 -> 0.49 GB, longest task 61 -> 61 s, peak JVM execution memory of a task 2892 -> 2892 MB.

@@ -105,7 +105,7 @@ def orders_wide(order_detail: DataFrame, order_header: DataFrame, truck: DataFra
     location and menu item; the loyalty member is optional."""
     truck_d, franchise_d, location_d, menu_d = _dimensions(truck, franchise, pos_location, menu)
     t = truck_d.select("truck_id", "primary_city", "region", "country", "franchise_flag",
-                       "franchise_id")
+                       "franchise_id").distinct()
     f = franchise_d.select("franchise_id", F.col("first_name").alias("franchisee_first_name"),
                            F.col("last_name").alias("franchisee_last_name"))
     loc = location_d.select("location_id")
@@ -113,8 +113,7 @@ def orders_wide(order_detail: DataFrame, order_header: DataFrame, truck: DataFra
         "order_id", "truck_id", "order_ts", F.col("location_id").alias("header_location_id"),
         F.col("customer_id").alias("header_customer_id"), "order_amount", "order_tax_amount",
         "order_discount_amount", "order_total")
-    h = (h.join(t, "truck_id").join(f, "franchise_id")
-          .join(loc, h["header_location_id"] == loc["location_id"].cast("double"))
+    h = (h.join(loc, h["header_location_id"] == loc["location_id"].cast("double"))
           .drop("header_location_id"))
     # Anonymous orders (most of them) have a NULL customer key, which alone
     # would send them all to one reducer of a shuffled join.  Joining on
@@ -137,7 +136,8 @@ def orders_wide(order_detail: DataFrame, order_header: DataFrame, truck: DataFra
     lines = distinct_lines(order_detail.select(
         "order_id", "order_detail_id", "line_number", "menu_item_id", "quantity", "unit_price",
         "price"), parts).join(m, "menu_item_id")
-    return lines.join(h, "order_id").select(*WIDE_COLUMNS)
+    # Trucks and franchises go last: their texts would cross the network with every order, twice.
+    return lines.join(h, "order_id").join(t, "truck_id").join(f, "franchise_id").select(*WIDE_COLUMNS)
 
 
 def analytics_orders(wide: DataFrame) -> DataFrame:

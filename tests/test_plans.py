@@ -108,6 +108,21 @@ def test_orders_wide_shuffles_headers_once_on_their_order(spark, sf001):
     assert plan.count(f"Exchange hashpartitioning({header_key},") == 1
 
 
+def test_orders_wide_shuffles_orders_without_truck_and_franchise_texts(spark, sf001):
+    lines = _plan(retail.orders_wide_job(spark, sf001)).splitlines()
+    depth = [len(re.match(r"[\s:+-]*", ln)[0]) for ln in lines]
+    orders_moved = 0
+    for i, ln in enumerate(lines):
+        if "Exchange hashpartitioning(" not in ln:
+            continue
+        end = next((j for j in range(i + 1, len(lines)) if depth[j] <= depth[i]), len(lines))
+        below = "\n".join(lines[i:end])
+        if "order_header.parquet" in below:
+            orders_moved += 1
+            assert "truck.parquet" not in below and "franchise.parquet" not in below
+    assert orders_moved
+
+
 @pytest.fixture(scope="module")
 def no_rows(spark, tmp_path_factory):
     """A data folder whose tables are empty, for plans alone."""

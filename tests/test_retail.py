@@ -1,6 +1,8 @@
 import pytest
+from pyspark.sql import functions as F
 
 from quiosque.plans import retail
+from quiosque.sources.tables import Tables
 from tests.helpers import assert_same, rows_of
 
 
@@ -24,6 +26,17 @@ def test_orders_wide_matches_sql(spark, folder, request):
     assert_same(retail.orders_wide_job(spark, d), retail.ORDERS_WIDE_SQL, d)
 
 
+def test_orders_wide_counts_repeated_trucks_and_franchises_once(spark, odd):
+    tables = retail._wide_inputs(Tables(spark, odd))
+    once = rows_of(retail.orders_wide(**tables))
+    twice = {name: tables[name].union(tables[name]) for name in ("truck", "franchise")}
+    assert sorted(rows_of(retail.orders_wide(**tables | twice)), key=repr) == sorted(once, key=repr) != []
+    # a truck listed with two cities gives its lines once for each
+    moved = tables["truck"].withColumn("primary_city", F.lit("Elsewhere"))
+    both = retail.orders_wide(**tables | {"truck": tables["truck"].union(moved)})
+    assert both.where("primary_city = 'Elsewhere'").count() == len(once) == both.count() / 2
+
+
 def test_analytics_orders_matches_sql(spark, odd):
     assert_same(retail.analytics_orders_job(spark, odd), retail.ANALYTICS_ORDERS_SQL, odd)
 
@@ -48,7 +61,6 @@ def test_sales_by_postcode_city_filter_is_exact(spark, odd):
 
 def test_new_accessor_sees_files_added_to_a_table(spark, sf001):
     from quiosque.session import new_workspace
-    from quiosque.sources.tables import Tables
     folder = new_workspace(spark, "t_tables")
     truck = spark.read.parquet(f"{sf001}/truck.parquet")
     truck.write.parquet(f"{folder}/truck.parquet")
