op10_inner_products: score open blocks as matrices instead of pair by pair

Symptom: The exact vector search spent most of its CPU time in Python, in the comparison of one block with another.
Evidence: A profile of one block of 12,821 vectors and 513 queries took 7.6 s, nearly all of it gathering both vectors of every pair; where the first axes hold little of the length, their bound leaves nearly all pairs open.
Fix: Queries and vectors that the bound leaves open are multiplied as matrices. Only pairs that can still be among the best are then computed in integers and ranked, as before.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 169 -> 134 s, shuffle 0.05 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.05 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 5748 -> 434 s, shuffle 1.08 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.52 GB, longest task 480 -> 23 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 0.6 GB of input CPU 162 -> 89 s, shuffle 0.04 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.05 GB, longest task 10 -> 2 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -3,8 +3,9 @@
 Queries and candidates are dealt into blocks, and each task compares a block of queries with a block of
 candidates.  Within it the longest candidates come first, so good results are found early.  Vectors are
 rotated to the principal axes of the candidates; a partial sum over the first axes, plus the product of
-what is left of both lengths (Cauchy-Schwarz), bounds each score from above.  Only pairs whose bound
-reaches a query's k-th best score so far are computed in full, in integers.
+what is left of both lengths (Cauchy-Schwarz), bounds each score from above.  Queries and candidates with
+a bound that reaches the query's k-th best score so far are multiplied as matrices, and only the pairs that
+can be among the best are then computed in integers.
 """
 
 from __future__ import annotations
@@ -45,10 +46,15 @@ def top_scores(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vect
         if not len(open_queries):
             break
         bound = query_part[open_queries] @ part[cut].T + np.outer(query_rest[open_queries], rest[cut])
-        q, c = np.nonzero(bound + slack[open_queries, None] >= best[open_queries, None])
-        q, c = open_queries[q], c + low
-        other = query_ids[q] != ids[c]
-        q, c = q[other], c[other]
+        near = bound + slack[open_queries, None] >= best[open_queries, None]
+        rows, columns = open_queries[near.any(1)], low + np.flatnonzero(near.any(0))
+        products = queries[rows] @ vectors[columns].T
+        products[query_ids[rows, None] == ids[columns]] = -np.inf
+        reach = best[rows]
+        if len(columns) > k:
+            reach = np.maximum(reach, np.partition(products, -k, axis=1)[:, -k])
+        q, c = np.nonzero((products > -np.inf) & (products + slack[rows, None] >= reach[:, None]))
+        q, c = rows[q], columns[c]
         scores = np.concatenate([(queries[q[i:i + 65536]] * vectors[c[i:i + 65536]]).sum(1)
                                  for i in range(0, len(q), 65536)] or [np.empty(0)]).astype(np.int64)
         found = [np.concatenate(x) for x in zip(found, (q, ids[c], scores))]

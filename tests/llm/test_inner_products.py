@@ -21,3 +21,21 @@ def test_equals_brute_force(spark, monkeypatch):
         want += [(q, r + 1, i, scores[i]) for r, i in enumerate(order)]
     assert got == want
     assert inner_products.top_products(df.limit(0), F.col("vec_id") % 100 == 0).count() == 0
+
+
+def test_only_pairs_that_can_be_among_the_best_are_ranked(monkeypatch):
+    rng = np.random.default_rng(1)
+    vectors = np.floor(rng.normal(size=(3000, 32)) * 1024)
+    vectors[40:60] = vectors[7]                                     # ties
+    ids = np.arange(3000)
+    ids[100:110] = 7                                                # one id with several vectors
+    ranked, lexsort = [], np.lexsort
+    monkeypatch.setattr(inner_products.np, "lexsort", lambda keys: (ranked.append(len(keys[0])), lexsort(keys))[1])
+    got = inner_products.top_scores(ids[:50], vectors[:50], ids, vectors)
+    want = []
+    for q in range(50):
+        scores = (vectors @ vectors[q]).astype(int)
+        best = sorted((-s, i) for s, i in zip(scores.tolist(), ids.tolist()) if i != ids[q])[:10]
+        want += [(q, i, -s) for s, i in best]
+    assert list(zip(*(x.tolist() for x in got))) == want
+    assert max(ranked) < 50 * 3 * 10                                # of 50 * 1024 pairs in a step
