op10_inner_products: hand each block of vectors over as one Arrow table

Symptom: After the comparison itself became cheap, most of the vector search's Python time went into reading its input.
Evidence: Every component was turned into a Python number and back into bytes. For one block of 12,821 vectors this took 1.3 s, against under 1 ms for reading the Arrow column as an array.
Fix: Spark groups the rows by block and passes each group as an Arrow table, whose vectors are used as they lie. This also replaces the code that found the blocks' edges row by row.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 169 -> 134 s, shuffle 0.05 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.05 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 5748 -> 434 s, shuffle 1.08 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.52 GB, longest task 480 -> 23 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 0.6 GB of input CPU 162 -> 89 s, shuffle 0.04 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.05 GB, longest task 10 -> 2 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -10,10 +10,11 @@ can be among the best are then computed in integers.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -67,30 +68,15 @@ def top_scores(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vect
     return query_ids[found[0]], found[1], found[2]
 
 
-def _compare(k: int):
-    def flush(rows: list[tuple]) -> tuple:
-        ids = np.array([r[0] for r in rows], np.int64)
-        values = np.frombuffer(b"".join(r[2] for r in rows), np.float64).reshape(len(rows), -1)
-        query = np.array([r[1] for r in rows])
-        if query.all() or not query.any():
-            return ((),) * 3
-        return top_scores(ids[query], values[query], ids[~query], values[~query], k)
-
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, rows = None, []
-
-        def done() -> pa.RecordBatch:
-            return pa.record_batch([pa.array(c, pa.int64()) for c in flush(rows)], ["query_id", "vec_id", "score"])
-        for batch in batches:
-            for size, a, b, vec_id, is_query, values in zip(*(c.to_pylist() for c in batch.columns)):
-                if (size, a, b) != now:
-                    if rows:
-                        yield done()
-                    now, rows = (size, a, b), []
-                rows.append((vec_id, is_query, np.array(values, np.float64).tobytes()))
-        if rows:
-            yield done()
-    return task
+def _compare(k: int) -> Callable[[pa.Table], pa.Table]:
+    def block(rows: pa.Table) -> pa.Table:
+        ids, query = rows["vec_id"].to_numpy(), rows["is_query"].to_numpy()
+        found = ((),) * 3
+        if query.any() and not query.all():
+            values = pc.list_flatten(rows["values"]).to_numpy().reshape(len(ids), -1)
+            found = top_scores(ids[query], values[query], ids[~query], values[~query], k)
+        return pa.table([pa.array(c, pa.int64()) for c in found], ["query_id", "vec_id", "score"])
+    return block
 
 
 def top_products(vectors: DataFrame, is_query: Column, k: int = K) -> DataFrame:
@@ -121,8 +107,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = K) -> DataFrame:
         deal(rows, each(query_blocks),
              F.pmod(own, F.lit(blocks)), False))
     keys = ["size", "query_block", "block"]
-    found = pairs.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(
-        _compare(k), "query_id bigint, vec_id bigint, score bigint")
+    found = pairs.groupBy(*keys).applyInArrow(_compare(k), "query_id bigint, vec_id bigint, score bigint")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

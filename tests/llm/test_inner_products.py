@@ -39,3 +39,12 @@ def test_only_pairs_that_can_be_among_the_best_are_ranked(monkeypatch):
         want += [(q, i, -s) for s, i in best]
     assert list(zip(*(x.tolist() for x in got))) == want
     assert max(ranked) < 50 * 3 * 10                                # of 50 * 1024 pairs in a step
+
+
+def test_a_block_is_read_as_columns(spark):
+    rows = [(i, [float(i % 7), 1.0]) for i in range(30)] + [(i, [1.0, 2.0, 3.0]) for i in (101, 102)]  # no query of size 3
+    vectors = spark.createDataFrame(rows + [(200, [1.0])], "vec_id bigint, embedding array<double>")   # no candidate
+    top = inner_products.top_products(vectors, F.col("vec_id") % 100 == 0, 3)
+    assert [tuple(r) for r in top.orderBy("rank").collect()] == [
+        (0, 1, 1, 1024 ** 2), (0, 2, 2, 1024 ** 2), (0, 3, 3, 1024 ** 2)]
+    assert "FlatMapGroupsInArrow" in top._jdf.queryExecution().executedPlan().toString()
