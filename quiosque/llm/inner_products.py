op10_inner_products: size the blocks from the ids alone

Symptom: The vector search read, rounded and shuffled all vectors once only to count them.
Evidence: The count, which just sets the number of blocks, came after the removal of copies. It caused one of three scans of the vectors and 11 of the 35 MB of shuffled data.
Fix: The given rows are counted before copies are removed, which reads no vectors. With copies the blocks are smaller than before, never larger, and the results are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 169 -> 134 s, shuffle 0.05 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.05 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 5748 -> 434 s, shuffle 1.08 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.52 GB, longest task 480 -> 23 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 0.6 GB of input CPU 162 -> 89 s, shuffle 0.04 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.05 GB, longest task 10 -> 2 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -91,7 +91,8 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = K) -> DataFrame:
     rows = (vectors.where(F.col("vec_id").isNotNull() & F.coalesce(fine, F.lit(False)))
             .select("vec_id", whole.alias("values"), F.coalesce(is_query, F.lit(False)).alias("is_query"))
             .where(F.size("values") > 0).distinct())
-    n, n_queries = rows.agg(F.count("*"), F.count_if("is_query")).first()
+    # copies count here, which only makes the blocks smaller and needs no look at the vectors
+    n, n_queries = vectors.agg(F.count("vec_id"), F.count_if(is_query)).first()
     blocks, query_blocks = n // BLOCK + 1, n_queries // QUERY_BLOCK + 1
     own = F.xxhash64("vec_id")
 

@@ -48,3 +48,15 @@ def test_a_block_is_read_as_columns(spark):
     assert [tuple(r) for r in top.orderBy("rank").collect()] == [
         (0, 1, 1, 1024 ** 2), (0, 2, 2, 1024 ** 2), (0, 3, 3, 1024 ** 2)]
     assert "FlatMapGroupsInArrow" in top._jdf.queryExecution().executedPlan().toString()
+
+
+def test_blocks_are_sized_without_reading_the_vectors(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<float>")
+    def vector(i):
+        seen.add(1)
+        return [float(i), 1.0]
+    vectors = spark.range(40).select(F.col("id").alias("vec_id"), vector("id").alias("embedding"))
+    top = inner_products.top_products(vectors, F.col("vec_id") % 100 == 0)
+    assert seen.value == 0 and top.count() == 10
